@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.operators.ordering import number_within
 from forklens.sources.tables import commit_keys
 
 
@@ -18,33 +19,51 @@ def diff_edges(commit_parents: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def changed_paths(edges: DataFrame, snaps: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def compare_trees(roles: DataFrame, tree_entries: DataFrame, keys: list[str], role_names: list[str]) -> DataFrame:
+    """Line up several trees path by path in one aggregation.
+
+    ``roles`` has ``keys`` (which include repo_id), ``sha`` and ``role``: one
+    row per tree to compare, tagged with its role.  The result has ``keys``,
+    ``path`` and one blob column per role name (null when the path is absent
+    from that tree), one row per path present in any of the trees.
+
+    The trees are joined to their entries and grouped once by (keys, path),
+    with a conditional max per role.  Repeated snapshot rows are copies, so
+    the max absorbs them: no separate de-duplication shuffle of the snapshot
+    table is needed.
+    """
+    entries = roles.join(tree_entries.select("repo_id", "sha", "path", "blob_id"), ["repo_id", "sha"])
+    blobs = [F.max(F.when(F.col("role") == r, F.col("blob_id"))).alias(r) for r in role_names]
+    return entries.groupBy(*keys, "path").agg(*blobs)
+
+
+def diff_kind(old: str, new: str) -> F.Column:
+    return F.when(F.col(old).isNull(), "added").when(F.col(new).isNull(), "deleted").otherwise("modified")
+
+
+def changed_paths(edges: DataFrame, tree_entries: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Paths added, deleted or modified along each edge.
 
-    ``edges`` (repo_id, sha, parent_idx, parent_sha); ``snaps`` distinct
-    (repo_id, sha, path, blob_id).  ``paths`` (repo_id, path), when given,
-    restricts the diff to those paths before any shuffle of snapshots: a
-    path's change depends only on its own two entries, so the restricted
-    diff is exact for them.  Mode is not compared.
+    ``edges`` (repo_id, sha, parent_idx, parent_sha).  ``paths`` (repo_id,
+    path), when given, restricts the diff to those paths before the
+    snapshot shuffle: a path's change depends only on its own two entries,
+    so the restricted diff is exact for them.  Mode is not compared.
     """
     if paths is not None:
-        snaps = snaps.join(paths, ["repo_id", "path"], "left_semi")
-    child = edges.join(snaps.select("repo_id", "sha", "path", F.col("blob_id").alias("new_blob")), ["repo_id", "sha"])
-    parent = edges.join(
-        snaps.select(
-            "repo_id", F.col("sha").alias("parent_sha"), "path", F.col("blob_id").alias("old_blob")
-        ),
-        ["repo_id", "parent_sha"],
-    )
-    keys = ["repo_id", "sha", "parent_idx", "path"]
-    both = child.select(*keys, "new_blob").join(parent.select(*keys, "old_blob"), keys, "full_outer")
-    kind = (
-        F.when(F.col("old_blob").isNull(), "added")
-        .when(F.col("new_blob").isNull(), "deleted")
-        .otherwise("modified")
+        tree_entries = tree_entries.join(paths, ["repo_id", "path"], "left_semi")
+    e = edges.select("repo_id", F.col("sha").alias("child"), "parent_idx", "parent_sha")
+    roles = e.select("repo_id", "child", "parent_idx", F.col("child").alias("sha"), F.lit("new_blob").alias("role")).unionByName(
+        e.select("repo_id", "child", "parent_idx", F.col("parent_sha").alias("sha"), F.lit("old_blob").alias("role"))
     )
+    both = compare_trees(roles, tree_entries, ["repo_id", "child", "parent_idx"], ["old_blob", "new_blob"])
     return both.filter(~F.col("old_blob").eqNullSafe(F.col("new_blob"))).select(
-        *keys, kind.alias("kind"), "old_blob", "new_blob"
+        "repo_id",
+        F.col("child").alias("sha"),
+        "parent_idx",
+        "path",
+        diff_kind("old_blob", "new_blob").alias("kind"),
+        "old_blob",
+        "new_blob",
     )
 
 
@@ -81,8 +100,9 @@ def exact_renames(changes: DataFrame) -> DataFrame:
     """Pair deleted and added paths of identical content within one diff.
 
     Per (diff, blob) the k-th deleted path (byte order) pairs with the k-th
-    added one; surplus paths stay unpaired.  The windows are keyed by diff
-    and blob, a group no larger than the copies of one file in one commit.
+    added one; surplus paths stay unpaired.  The ranks come from the
+    skew-safe numbering, so a blob copied a million times in one commit (an
+    empty file, say) is still ranked by many tasks.
     """
     diff = ["repo_id", "sha", "parent_idx"]
     gone = changes.filter(F.col("kind") == "deleted").select(
@@ -91,24 +111,6 @@ def exact_renames(changes: DataFrame) -> DataFrame:
     new = changes.filter(F.col("kind") == "added").select(
         *diff, F.col("new_blob").alias("blob_id"), F.col("path").alias("new_path")
     )
-    wg = Window.partitionBy(*diff, "blob_id").orderBy("old_path")
-    wn = Window.partitionBy(*diff, "blob_id").orderBy("new_path")
-    gone = gone.withColumn("k", F.row_number().over(wg))
-    new = new.withColumn("k", F.row_number().over(wn))
+    gone = number_within(gone, [*diff, "blob_id"], ["old_path"], "k")
+    new = number_within(new, [*diff, "blob_id"], ["new_path"], "k")
     return gone.join(new, [*diff, "blob_id", "k"]).select(*diff, "old_path", "new_path", "blob_id")
-
-
-def tree_diff(a: DataFrame, b: DataFrame, keys: list[str], a_name: str, b_name: str) -> DataFrame:
-    """Full outer diff of two keyed path->blob tables: kind added (b only),
-    deleted (a only) or modified."""
-    j = a.select(*keys, "path", F.col("blob_id").alias(a_name)).join(
-        b.select(*keys, "path", F.col("blob_id").alias(b_name)), [*keys, "path"], "full_outer"
-    )
-    kind = (
-        F.when(F.col(a_name).isNull(), "added")
-        .when(F.col(b_name).isNull(), "deleted")
-        .otherwise("modified")
-    )
-    return j.filter(~F.col(a_name).eqNullSafe(F.col(b_name))).select(
-        *keys, "path", kind.alias("kind"), a_name, b_name
-    )

@@ -178,3 +178,20 @@ def fork_staleness(forks: DataFrame, pending: DataFrame, commits: DataFrame) ->
         "fork_id", "fork_tip_ts", "upstream_tip_ts", "behind_since",
         floor_div(micros, 86_400_000_000).alias("lag_days"),
     )
+
+
+def restrict_to_tag(index: ReachIndex, forks: DataFrame, flags: DataFrame) -> DataFrame:
+    """Flagged pending commits that the fork's tag reaches, pos renumbered from 1.
+
+    The tag's ancestor set is intersected with the pending set on segment
+    bounds, so only the intersection is expanded to commits.
+    """
+    tagged = forks.filter(F.col("tag_sha").isNotNull())
+    pend = pending_bounds(index, tagged)
+    tag = tip_bounds(index, tagged, "tag_sha").select("fork_id", "repo_id", "seg", F.col("hi").alias("hi_t"))
+    both = pend.join(tag, ["fork_id", "repo_id", "seg"]).select(
+        "fork_id", "repo_id", "seg", F.least("hi", "hi_t").alias("hi"), "lo"
+    ).filter(F.col("hi") > F.col("lo"))
+    keep = index.expand(both, lo_col="lo")
+    rows = flags.join(keep, ["fork_id", "repo_id", "sha"], "left_semi").drop("pos")
+    return number_within(rows, ["fork_id"], ["commit_ts", "sha"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.operators.changes import compare_trees
 from forklens.operators.reach import ReachIndex
 
 
@@ -39,30 +40,31 @@ def merge_base(index: ReachIndex, pairs: DataFrame, keys: list[str], commits: Da
     )
 
 
-def three_way(pairs_with_base: DataFrame, keys: list[str], snaps: DataFrame) -> DataFrame:
-    """(keys.., path, base_blob, ours_blob, theirs_blob, outcome, kind).
+TRIPLE = ["repo_id", "ours_sha", "theirs_sha", "base_key"]
+
+
+def three_way(pairs_with_base: DataFrame, keys: list[str], tree_entries: DataFrame) -> DataFrame:
+    """(keys.., repo_id, path, base_blob, ours_blob, theirs_blob, outcome, kind).
 
     ``pairs_with_base`` carries repo_id, ours_sha, theirs_sha and base_sha
-    (null: empty base tree).  One row per path present in any of the three
-    trees.
+    (null: empty base tree).  One row per pair and path present in any of
+    the three trees.  Trees are compared once per distinct (ours, theirs,
+    base) triple: forks sitting at the same tip, or gates shared by forks,
+    reuse one comparison, which is then fanned out to the pairs.
     """
-    roles = pairs_with_base.select(
-        *keys,
-        "repo_id",
+    pairs = pairs_with_base.withColumn("base_key", F.coalesce(F.col("base_sha"), F.lit("")))
+    triples = pairs.select(*TRIPLE, "base_sha").distinct()
+    roles = triples.select(
+        *TRIPLE,
         F.explode(
             F.array(
-                F.struct(F.lit("b").alias("role"), F.col("base_sha").alias("sha")),
-                F.struct(F.lit("o").alias("role"), F.col("ours_sha").alias("sha")),
-                F.struct(F.lit("t").alias("role"), F.col("theirs_sha").alias("sha")),
+                F.struct(F.lit("base_blob").alias("role"), F.col("base_sha").alias("sha")),
+                F.struct(F.lit("ours_blob").alias("role"), F.col("ours_sha").alias("sha")),
+                F.struct(F.lit("theirs_blob").alias("role"), F.col("theirs_sha").alias("sha")),
             )
         ).alias("r"),
-    ).select(*keys, "repo_id", "r.role", "r.sha").filter(F.col("sha").isNotNull())
-    entries = roles.join(snaps, ["repo_id", "sha"])
-    trees = entries.groupBy(*keys, "path").agg(
-        F.max(F.when(F.col("role") == "b", F.col("blob_id"))).alias("base_blob"),
-        F.max(F.when(F.col("role") == "o", F.col("blob_id"))).alias("ours_blob"),
-        F.max(F.when(F.col("role") == "t", F.col("blob_id"))).alias("theirs_blob"),
-    )
+    ).select(*TRIPLE, "r.role", "r.sha").filter(F.col("sha").isNotNull())
+    trees = compare_trees(roles, tree_entries, TRIPLE, ["base_blob", "ours_blob", "theirs_blob"])
     b, o, t = F.col("base_blob"), F.col("ours_blob"), F.col("theirs_blob")
     outcome = (
         F.when(o.eqNullSafe(t), "same")
@@ -77,7 +79,9 @@ def three_way(pairs_with_base: DataFrame, keys: list[str], snaps: DataFrame) ->
         .when(t.isNull(), "modify_delete")
         .otherwise("modify_modify"),
     )
-    return trees.select(*keys, "path", "base_blob", "ours_blob", "theirs_blob", outcome.alias("outcome"), kind.alias("kind"))
+    labelled = trees.select(*TRIPLE, "path", "base_blob", "ours_blob", "theirs_blob", outcome.alias("outcome"), kind.alias("kind"))
+    fanned = pairs.select(*keys, *TRIPLE).join(labelled, TRIPLE)
+    return fanned.select(*keys, "repo_id", "path", "base_blob", "ours_blob", "theirs_blob", "outcome", "kind")
 
 
 def conflict_policy(three: DataFrame, keys: list[str], watch: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@ lookahead window and merge batches, and the batch status walk."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.operators.checks import latest_runs
+from forklens.operators.ordering import running_totals
+
 
 def first_watched(flags: DataFrame, forks: DataFrame) -> DataFrame:
     """(fork_id, first_sha, first_pos) for every resolved fork; nulls without a hit."""
@@ -40,10 +43,9 @@ def lookahead(pending: DataFrame, n: int = 2000) -> DataFrame:
 
 
 def batch_numbers(flags: DataFrame) -> DataFrame:
-    """Add batch_no = 1 + number of hits with lower pos."""
-    w = Window.partitionBy("fork_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.col("hit").cast("int")).over(w), F.lit(0))
-    return flags.withColumn("batch_no", (before + 1).cast("int"))
+    """Add batch_no = 1 + number of hits with lower pos (a skew-safe running count)."""
+    counted = running_totals(flags, ["fork_id"], ["pos"], {"_before": F.col("hit").cast("int")}, inclusive=False)
+    return counted.withColumn("batch_no", (F.col("_before") + 1).cast("int")).drop("_before")
 
 
 def merge_plan(flags: DataFrame) -> DataFrame:
@@ -63,16 +65,6 @@ def merge_plan(flags: DataFrame) -> DataFrame:
     return plan.withColumn("swept", F.col("gate_sha").isNotNull() & (F.col("n_clean") == 0))
 
 
-def latest_runs(check_runs: DataFrame, suite: str) -> DataFrame:
-    """(fork_id, gate_sha, run_id, exit_code): the highest run_id per fork, commit for ``suite``."""
-    return (
-        check_runs.filter(F.col("suite") == F.lit(suite))
-        .groupBy("fork_id", "sha")
-        .agg(F.max_by(F.struct("run_id", "exit_code"), "run_id").alias("r"))
-        .select("fork_id", F.col("sha").alias("gate_sha"), "r.run_id", "r.exit_code")
-    )
-
-
 def merge_progress(plan: DataFrame, conflicted: DataFrame, check_runs: DataFrame, suite: str = "unit") -> DataFrame:
     """(fork_id, batch_no, gate_sha, status, run_id).
 

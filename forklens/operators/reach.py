@@ -38,9 +38,11 @@ appear at merges and branch points, not per commit).
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +154,10 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
 
 LOCAL_LIMIT = 200_000
 
+# The grouped pandas step runs in Python workers.  Pickling this module's
+# functions by value lets executors run it without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _LOCAL_SCHEMA = (
     "repo_id bigint, part string, sha string, seg string, rank bigint, seg_len bigint, "
     "anc string, anc_len bigint, w bigint"

@@ -4,7 +4,10 @@
 derived DataFrames (resolved refs, the reachability index, pending commits,
 their changes and hit flags) so composite jobs reuse one plan instead of
 rebuilding it.  DataFrames stay lazy except the reachability index, which is
-materialized in the checkpoint folder while it is built.
+materialized in the checkpoint folder while it is built, and the shared
+intermediate results (pending commits, their changes, hit flags and the
+merge plan), which are checkpointed on first use: they feed many jobs, and
+cutting their lineage keeps every downstream plan small.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forklens.operators import changes as ch
-from forklens.operators import graph
+from forklens.operators import graph, planning
 from forklens.operators.reach import ReachIndex
 from forklens.operators.refs import branch_error, resolve_fork_refs
 from forklens.sources.path_lists import parse_path_lists, watch_lists
-from forklens.sources.tables import distinct_commits, read_table, snapshots
+from forklens.session import cut_lineage
+from forklens.sources.tables import distinct_commits, read_table
 
 
 class History:
@@ -27,6 +31,7 @@ class History:
         self.spark = spark
         self.data_dir = data_dir
         self._tables = dict(tables or {})
+        self._memo: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -40,8 +45,10 @@ class History:
         return distinct_commits(self.table("commits"))
 
     @cached_property
-    def snaps(self) -> DataFrame:
-        return snapshots(self.table("tree_entries"))
+    def trees(self) -> DataFrame:
+        """Snapshot rows (repo_id, sha, path, blob_id); repeated rows are
+        absorbed by the tree comparisons, which aggregate per path."""
+        return self.table("tree_entries").select("repo_id", "sha", "path", "blob_id")
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -78,17 +85,17 @@ class History:
     @cached_property
     def pending(self) -> DataFrame:
         """(fork_id, repo_id, pos, sha, commit_ts)."""
-        return graph.pending_commits(self.index, self.forks, self.commits)
+        return cut_lineage(graph.pending_commits(self.index, self.forks, self.commits))
 
     # -- changes -------------------------------------------------------------------
     def changes_of(self, commits: DataFrame, paths: DataFrame | None = None) -> DataFrame:
         """changed_paths for the distinct (repo_id, sha) in ``commits`` only."""
         keys = commits.select("repo_id", "sha").distinct()
-        return ch.changed_paths(self.edges.join(keys, ["repo_id", "sha"], "left_semi"), self.snaps, paths)
+        return ch.changed_paths(self.edges.join(keys, ["repo_id", "sha"], "left_semi"), self.trees, paths)
 
     @cached_property
     def pending_changes(self) -> DataFrame:
-        return self.changes_of(self.pending)
+        return cut_lineage(self.changes_of(self.pending))
 
     @cached_property
     def watched_paths(self) -> DataFrame:
@@ -98,12 +105,23 @@ class History:
     def watched(self) -> DataFrame:
         """watched_changes: (fork_id, sha, path, ord)."""
         pend_changes = self.changes_of(self.pending, self.watched_paths)
-        return ch.watched_changes(self.pending, pend_changes, self.watch)
+        return cut_lineage(ch.watched_changes(self.pending, pend_changes, self.watch))
 
     @cached_property
     def flags(self) -> DataFrame:
         """(fork_id, repo_id, pos, sha, commit_ts, hit)."""
-        return ch.flag_watched(self.pending, self.watched)
+        return cut_lineage(ch.flag_watched(self.pending, self.watched))
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        """merge_plan of the flagged backlog."""
+        return cut_lineage(planning.merge_plan(self.flags))
+
+    def memo(self, key: str, build) -> DataFrame:
+        """A derived DataFrame built once per History and shared by jobs."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def fork_meta(self) -> DataFrame:
         return self.table("forks").select("fork_id", "repo_id")

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forklens.operators import changes as ch
-from forklens.operators import graph, planning
+from forklens.operators import graph, planning, watch
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
+from forklens.sources.path_lists import write_path_table
+from forklens.sources.reports import output_dir
 
 _HISTORIES: dict[tuple[str, str], History] = {}
 
@@ -128,11 +130,16 @@ def fork_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     h = history(spark, data_dir)
-    return ch.changed_paths(h.edges, h.snaps)
+    return ch.changed_paths(h.edges, h.trees)
 
 
-def watch_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history(spark, data_dir).path_lists
+def watch_list_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the newest watch and ignore list per fork into ordered path rows,
+    write the parsed table and return it as written."""
+    h = history(spark, data_dir)
+    target = output_dir(spark, "watch_list_load", out_dir)
+    write_path_table(h.path_lists, target)
+    return spark.read.parquet(target).select("fork_id", "kind", "ord", "path")
 
 
 def watched_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +162,7 @@ def alert_path_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     h = history(spark, data_dir)
-    return ch.exact_renames(ch.changed_paths(h.edges, h.snaps))
+    return ch.exact_renames(ch.changed_paths(h.edges, h.trees))
 
 
 # -- planning ---------------------------------------------------------------------
@@ -174,7 +181,7 @@ def clean_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.merge_plan(history(spark, data_dir).flags)
+    return history(spark, data_dir).plan
 
 
 def fork_divergence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,3 +193,45 @@ def fork_divergence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.join(behind, "fork_id", "left").join(first, "fork_id", "left").select(
         "fork_id", "error", "commits_behind", "first_watched_sha"
     )
+
+
+def tag_catch_up_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """merge_plan over the pending commits that the fork's target tag reaches."""
+    h = history(spark, data_dir)
+    flags = graph.restrict_to_tag(h.index, h.forks, h.flags)
+    return planning.merge_plan(flags)
+
+
+# -- watch lists ------------------------------------------------------------------
+
+def watched_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return watch.watched_file_drift(h.forks, h.trees, h.watch)
+
+
+def fork_upstream_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return watch.fork_upstream_diff(h.forks, h.trees)
+
+
+def watch_list_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return watch.watch_list_hygiene(h.forks, h.trees, h.watch)
+
+
+def watched_path_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    return watch.watched_path_churn(h.watched, h.pending)
+
+
+def watched_path_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    renames = ch.exact_renames(h.pending_changes.filter(F.col("parent_idx") == 0))
+    return watch.watched_path_renames(h.watch, h.pending, renames)
+
+
+def first_tag_containing(spark: SparkSession, data_dir: str) -> DataFrame:
+    h = history(spark, data_dir)
+    hits = h.flags.filter("hit").select("fork_id", "repo_id", "sha")
+    tags = h.table("refs").filter(F.col("kind") == "tag").select("repo_id", "name", "sha")
+    return watch.first_tag_containing(h.index, hits, tags, h.commits)
