@@ -3,12 +3,14 @@
 Iterative graph operators (pointer jumping, closure squaring) grow their
 logical plans every round.  They cut lineage with ``DataFrame.checkpoint()``,
 which writes to the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir``.  The folder is read from the session; a library
-never invents one.
+``spark.checkpoint.dir``.  The folder is read from the session; on a
+cluster the library never invents one.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  AQE re-plans joins from measured shuffle
@@ -33,19 +35,26 @@ def builder_with_defaults(builder: SparkSession.Builder) -> SparkSession.Builder
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session names none: on a cluster it must be a shared
-    file system path, so it is the deployment's choice, not the library's.
+    Taken from the session (``spark.checkpoint.dir`` or a folder already set
+    on the context).  On a cluster it must be a shared file system path, so
+    it is the deployment's choice and its absence is an error.  Only a
+    single-machine session (master ``local``) without one gets a fresh
+    temporary folder, since there every task shares the machine's disk.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="forklens-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared path "
-        "(iterative graph operators cut lineage there)"
+        "(iterative graph operators and shared results cut lineage there)"
     )
 
 
