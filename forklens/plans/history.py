@@ -117,6 +117,16 @@ class History:
         """merge_plan of the flagged backlog."""
         return cut_lineage(planning.merge_plan(self.flags))
 
+    def derive(self, **tables: DataFrame) -> "History":
+        """A History over the same folder with some tables replaced.
+
+        The reachability index is shared when commits and edges are kept.
+        """
+        other = History(self.spark, self.data_dir, {**self._tables, **tables})
+        if not {"commits", "commit_parents"} & set(tables):
+            other.__dict__["index"] = self.index
+        return other
+
     def memo(self, key: str, build) -> DataFrame:
         """A derived DataFrame built once per History and shared by jobs."""
         if key not in self._memo:

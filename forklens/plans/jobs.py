@@ -14,6 +14,7 @@ from forklens.operators import changes as ch
 from forklens.operators import graph, planning, watch
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
+from forklens.sources.history_load import load_history
 from forklens.sources.path_lists import write_path_table
 from forklens.sources.reports import output_dir
 
@@ -235,3 +236,11 @@ def first_tag_containing(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = h.flags.filter("hit").select("fork_id", "repo_id", "sha")
     tags = h.table("refs").filter(F.col("kind") == "tag").select("repo_id", "name", "sha")
     return watch.first_tag_containing(h.index, hits, tags, h.commits)
+
+
+# -- loading ------------------------------------------------------------------------
+
+def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate commits, edges, snapshots and refs, write clean and
+    quarantined rows, and return the quarantine counts per table and reason."""
+    return load_history(spark, data_dir, output_dir(spark, "history_load", out_dir))
