@@ -501,6 +501,38 @@ t AS (SELECT *, rpad(regexp_replace(one, '\\s+$', ''), 40, ' ') AS subject FROM
 SELECT fork_id, pos, sha, local_time, subject,
   chr(9) || local_time || ' ' || substr(sha, 1, 6) || ' ' || subject AS line FROM t"""
 
+
+HISTORY_LOAD = """WITH ck AS (SELECT DISTINCT repo_id, sha FROM commits),
+c_good AS (SELECT * FROM commits WHERE coalesce(regexp_full_match(sha, '[0-9a-f]{40}'), false)),
+p_good AS (SELECT * FROM commit_parents
+           WHERE coalesce(regexp_full_match(sha, '[0-9a-f]{40}') AND regexp_full_match(parent_sha, '[0-9a-f]{40}'), false)),
+p_first AS (SELECT DISTINCT ON (repo_id, sha, parent_idx) * FROM p_good),
+t_good AS (SELECT * FROM tree_entries WHERE coalesce(regexp_full_match(sha, '[0-9a-f]{40}'), false)),
+t_first AS (SELECT DISTINCT ON (repo_id, sha, path) * FROM t_good),
+r_good AS (SELECT * FROM refs WHERE coalesce(regexp_full_match(sha, '[0-9a-f]{40}'), false)),
+r_first AS (SELECT DISTINCT * FROM r_good),
+counts AS (
+  SELECT 'commits' AS t, 'bad_sha' AS r, (SELECT count(*) FROM commits) - (SELECT count(*) FROM c_good) AS n
+  UNION ALL SELECT 'commits', 'repeat', (SELECT count(*) FROM c_good) - (SELECT count(*) FROM (SELECT DISTINCT repo_id, sha FROM c_good))
+  UNION ALL SELECT 'commit_parents', 'bad_sha', (SELECT count(*) FROM commit_parents) - (SELECT count(*) FROM p_good)
+  UNION ALL SELECT 'commit_parents', 'repeat', (SELECT count(*) FROM p_good) - (SELECT count(*) FROM p_first)
+  UNION ALL SELECT 'commit_parents', 'missing_parent', (SELECT count(*) FROM p_first p
+    WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = p.repo_id AND ck.sha = p.parent_sha))
+  UNION ALL SELECT 'commit_parents', 'orphan', (SELECT count(*) FROM p_first p
+    WHERE EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = p.repo_id AND ck.sha = p.parent_sha)
+      AND NOT EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = p.repo_id AND ck.sha = p.sha))
+  UNION ALL SELECT 'tree_entries', 'bad_sha', (SELECT count(*) FROM tree_entries) - (SELECT count(*) FROM t_good)
+  UNION ALL SELECT 'tree_entries', 'repeat', (SELECT count(*) FROM t_good) - (SELECT count(*) FROM t_first)
+  UNION ALL SELECT 'tree_entries', 'orphan', (SELECT count(*) FROM t_first t
+    WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = t.repo_id AND ck.sha = t.sha))
+  UNION ALL SELECT 'refs', 'bad_sha', (SELECT count(*) FROM refs) - (SELECT count(*) FROM r_good)
+  UNION ALL SELECT 'refs', 'repeat', (SELECT count(*) FROM r_good) - (SELECT count(*) FROM r_first)
+  UNION ALL SELECT 'refs', 'orphan', (SELECT count(*) FROM r_first t
+    WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = t.repo_id AND ck.sha = t.sha)))
+SELECT t AS table_name, r AS reason, CAST(n AS BIGINT) AS n_rows FROM counts WHERE n > 0"""
+
+LATEST_CHECK_STATUS_FROM_STREAM = LATEST_CHECK_STATUS
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -546,4 +578,6 @@ BY_JOB: dict[str, str] = {
     "repo_divergence_rollup": REPO_DIVERGENCE_ROLLUP,
     "check_coverage": CHECK_COVERAGE,
     "commit_log_lines": COMMIT_LOG_LINES,
+    "history_load": HISTORY_LOAD,
+    "check_status_stream": LATEST_CHECK_STATUS_FROM_STREAM,
 }
