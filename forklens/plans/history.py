@@ -5,8 +5,9 @@ derived DataFrames (resolved refs, the reachability index, pending commits,
 their changes and hit flags) so composite jobs reuse one plan instead of
 rebuilding it.  DataFrames stay lazy except the reachability index, which is
 materialized in the checkpoint folder while it is built, and the shared
-intermediate results (pending commits, their changes, hit flags and the
-merge plan), which are checkpointed on first use: they feed many jobs, and
+intermediate results (one row per commit, resolved refs, pending commits,
+their changes, hit flags and the merge plan), which are checkpointed on
+first use: they feed many jobs, and
 cutting their lineage keeps every downstream plan small.
 """
 
@@ -42,7 +43,7 @@ class History:
     @cached_property
     def commits(self) -> DataFrame:
         """One row per (repo_id, sha), attributes of the earliest sighting."""
-        return distinct_commits(self.table("commits"))
+        return cut_lineage(distinct_commits(self.table("commits")))
 
     @cached_property
     def trees(self) -> DataFrame:
@@ -70,7 +71,7 @@ class History:
     # -- refs and reachability -------------------------------------------------------
     @cached_property
     def resolved(self) -> DataFrame:
-        return resolve_fork_refs(self.table("forks"), self.table("refs"))
+        return cut_lineage(resolve_fork_refs(self.table("forks"), self.table("refs")))
 
     @cached_property
     def forks(self) -> DataFrame:

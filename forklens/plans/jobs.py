@@ -14,6 +14,7 @@ from forklens.operators import changes as ch
 from forklens.operators import graph, planning, watch
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
+from forklens.session import cut_lineage
 from forklens.sources.history_load import load_history
 from forklens.sources.path_lists import write_path_table
 from forklens.sources.reports import output_dir
@@ -61,7 +62,10 @@ def ahead_behind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _oldest_merge(h: History) -> DataFrame:
-    return graph.oldest_pending_merge(h.pending, graph.merge_commits(h.table("commit_parents")), h.forks)
+    return h.memo(
+        "oldest_merge",
+        lambda: cut_lineage(graph.oldest_pending_merge(h.pending, graph.merge_commits(h.table("commit_parents")), h.forks)),
+    )
 
 
 def oldest_pending_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ def oldest_pending_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _after_merge(h: History) -> DataFrame:
-    return graph.commits_after_merge(h.index, h.forks, _oldest_merge(h), h.commits)
+    return h.memo("after_merge", lambda: cut_lineage(graph.commits_after_merge(h.index, h.forks, _oldest_merge(h), h.commits)))
 
 
 def commits_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
