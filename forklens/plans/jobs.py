@@ -142,7 +142,7 @@ def watch_list_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Parse the newest watch and ignore list per fork into ordered path rows,
     write the parsed table and return it as written."""
     h = history(spark, data_dir)
-    target = output_dir(spark, "watch_list_load", out_dir)
+    target = output_dir(spark, "watch_list_load", out_dir, data_dir)
     write_path_table(h.path_lists, target)
     return spark.read.parquet(target).select("fork_id", "kind", "ord", "path")
 
@@ -247,4 +247,4 @@ def first_tag_containing(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate commits, edges, snapshots and refs, write clean and
     quarantined rows, and return the quarantine counts per table and reason."""
-    return load_history(spark, data_dir, output_dir(spark, "history_load", out_dir))
+    return load_history(spark, data_dir, output_dir(spark, "history_load", out_dir, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,21 @@ from forklens.session import checkpoint_dir
 OUTPUT_CONF = "spark.forklens.output.dir"
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where ``job`` writes: ``out_dir`` when given, else ``<base>/<job>``.
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str = "") -> str:
+    """Where ``job`` writes: ``out_dir`` when given, else
+    ``<base>/<job>/<input key>``.
 
     The base is the session setting ``spark.forklens.output.dir``, or an
-    ``outputs`` folder under the shared checkpoint folder.  Both are shared
-    file system paths on a cluster.
+    ``outputs`` folder under the shared checkpoint folder; both are shared
+    file system paths on a cluster.  The input key is a digest of the input
+    folder, so a job over other tables never resumes a stream checkpoint or
+    a progress record that belongs to different input.
     """
     if out_dir:
         return out_dir
     base = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
-    return f"{base.rstrip('/')}/{job}"
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{job}/{key}"
 
 
 def write_fork_lines(lines: DataFrame, out_dir: str) -> None:

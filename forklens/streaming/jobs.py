@@ -39,7 +39,7 @@ def first_sightings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 def commit_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per commit with its first sighting, upserted from the crawl stream."""
-    return first_sightings(spark, data_dir, output_dir(spark, "commit_ingest_stream", out_dir))
+    return first_sightings(spark, data_dir, output_dir(spark, "commit_ingest_stream", out_dir, data_dir))
 
 
 LATE_AFTER_DAYS = 7
@@ -52,7 +52,7 @@ def daily_commit_counts_stream(spark: SparkSession, data_dir: str, out_dir: str
     the end of its commit day.  Late commits are counted apart, never
     dropped.
     """
-    seen = first_sightings(spark, data_dir, output_dir(spark, "daily_commit_counts_stream", out_dir))
+    seen = first_sightings(spark, data_dir, output_dir(spark, "daily_commit_counts_stream", out_dir, data_dir))
     day = F.to_date("commit_ts")
     deadline = F.date_add(day, 1 + LATE_AFTER_DAYS).cast("timestamp_ntz")
     late = F.col("first_seen_ts") > deadline
@@ -83,7 +83,7 @@ def ref_update_stream_classify(spark: SparkSession, data_dir: str, out_dir: str
     from forklens.plans.jobs import history
 
     h = history(spark, data_dir)
-    updates = first_deliveries(spark, data_dir, output_dir(spark, "ref_update_stream_classify", out_dir))
+    updates = first_deliveries(spark, data_dir, output_dir(spark, "ref_update_stream_classify", out_dir, data_dir))
     known = h.commits.select("repo_id", "sha")
     j = (
         updates.join(known.select("repo_id", F.col("sha").alias("old_sha"), F.lit(True).alias("_o")), ["repo_id", "old_sha"], "left")
@@ -114,7 +114,7 @@ def check_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     agg = runs.groupBy("fork_id", "sha", "suite").agg(
         F.max(F.struct("run_id", "exit_code")).alias("r"), F.count(F.lit(1)).alias("n_runs")
     )
-    target = output_dir(spark, "check_status_stream", out_dir)
+    target = output_dir(spark, "check_status_stream", out_dir, data_dir)
     run_to_log(agg, target)
     cur = read_log(spark, target, ["fork_id", "sha", "suite"], STATUS_SCHEMA)
     return cur.select(
@@ -143,7 +143,7 @@ def fork_behind_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str
 
     pushes = stream_table(spark, data_dir, "ref_updates")
     agg = pushes.groupBy("repo_id", "ref_name").agg(F.max(F.struct("pushed_ts", "update_id", "new_sha")).alias("last"))
-    target = output_dir(spark, "fork_behind_monitor_stream", out_dir)
+    target = output_dir(spark, "fork_behind_monitor_stream", out_dir, data_dir)
     run_to_log(agg, target)
     last = read_log(spark, target, ["repo_id", "ref_name"], BRANCH_SCHEMA)
     h = history(spark, data_dir)
