@@ -153,6 +153,7 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
 
 
 LOCAL_LIMIT = 200_000
+RANK_BUCKET = 1024
 
 # The grouped pandas step runs in Python workers.  Pickling this module's
 # functions by value lets executors run it without the package installed.
@@ -295,14 +296,24 @@ class ReachIndex:
         return own.unionByName(beyond)
 
     def expand(self, bounds: DataFrame, lo_col: str | None = None) -> DataFrame:
-        """Commits of (.., repo_id, seg, hi[, lo]) bound rows: lo < rank <= hi."""
+        """Commits of (.., repo_id, seg, hi[, lo]) bound rows: lo < rank <= hi.
+
+        A rank range inside a long segment is a range join.  Ranks are cut
+        into buckets of RANK_BUCKET; each bound lists the buckets it spans
+        and meets only the members of those buckets, so the work follows the
+        output size (plus one bucket per end), not the segment length times
+        the number of bounds.
+        """
         keys = [c for c in bounds.columns if c not in ("seg", "hi", lo_col)]
-        joined = bounds.join(
-            self.members.select("repo_id", "seg", "sha", "rank"), ["repo_id", "seg"]
+        lo = F.col(lo_col) if lo_col is not None else F.lit(-1)
+        first = F.floor((lo + 1) / RANK_BUCKET).cast("bigint")
+        last = F.floor(F.col("hi") / RANK_BUCKET).cast("bigint")
+        spans = bounds.select("*", lo.alias("_lo"), F.explode(F.sequence(first, last)).alias("_bucket"))
+        members = self.members.select(
+            "repo_id", "seg", "sha", "rank", F.floor(F.col("rank") / RANK_BUCKET).cast("bigint").alias("_bucket")
         )
-        cond = F.col("rank") <= F.col("hi")
-        if lo_col is not None:
-            cond = cond & (F.col("rank") > F.col(lo_col))
+        joined = spans.join(members, ["repo_id", "seg", "_bucket"])
+        cond = (F.col("rank") <= F.col("hi")) & (F.col("rank") > F.col("_lo"))
         return joined.filter(cond).select(*keys, "sha")
 
     def ancestors(self, sources: DataFrame, sha_col: str = "sha") -> DataFrame:

@@ -18,27 +18,35 @@ _EDGE_WS = r"(?U)^\s+|\s+$"
 def tip_trees(forks: DataFrame, tree_entries: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """(fork_id, repo_id, path, fork_blob, upstream_blob): both tip trees lined up.
 
-    ``paths`` (fork_id, path), when given, restricts the comparison to the
-    fork's own paths (joined in before the snapshot shuffle).
+    Trees are compared once per distinct (fork tip, upstream tip) pair:
+    forks sitting at the same commits share one comparison, which is then
+    fanned out to them.  ``paths`` (fork_id, path), when given, restricts
+    the comparison to paths some fork of the repository asks for (joined in
+    before the snapshot shuffle) and each fork to its own paths.
     """
-    roles = forks.select(
-        "fork_id",
+    pairs = forks.select("fork_id", "repo_id", "fork_sha", "upstream_sha")
+    tips = pairs.select("repo_id", "fork_sha", "upstream_sha").distinct()
+    roles = tips.select(
         "repo_id",
+        "fork_sha",
+        "upstream_sha",
         F.explode(
             F.array(
                 F.struct(F.lit("fork_blob").alias("role"), F.col("fork_sha").alias("sha")),
                 F.struct(F.lit("upstream_blob").alias("role"), F.col("upstream_sha").alias("sha")),
             )
         ).alias("r"),
-    ).select("fork_id", "repo_id", "r.role", "r.sha")
+    ).select("repo_id", "fork_sha", "upstream_sha", "r.role", "r.sha")
     entries = tree_entries
     if paths is not None:
-        wanted = paths.join(forks.select("fork_id", "repo_id"), "fork_id").select("repo_id", "path").distinct()
+        wanted = paths.join(pairs.select("fork_id", "repo_id"), "fork_id").select("repo_id", "path").distinct()
         entries = entries.join(wanted, ["repo_id", "path"], "left_semi")
-    trees = compare_trees(roles, entries, ["fork_id", "repo_id"], ["fork_blob", "upstream_blob"])
+    keys = ["repo_id", "fork_sha", "upstream_sha"]
+    trees = compare_trees(roles, entries, keys, ["fork_blob", "upstream_blob"])
+    fanned = pairs.join(trees, keys).select("fork_id", "repo_id", "path", "fork_blob", "upstream_blob")
     if paths is not None:
-        trees = trees.join(paths.select("fork_id", "path").distinct(), ["fork_id", "path"], "left_semi")
-    return trees
+        fanned = fanned.join(paths.select("fork_id", "path").distinct(), ["fork_id", "path"], "left_semi")
+    return fanned
 
 
 def fork_upstream_diff(forks: DataFrame, tree_entries: DataFrame) -> DataFrame:
@@ -70,28 +78,35 @@ def watched_file_drift(forks: DataFrame, tree_entries: DataFrame, watch: DataFra
 
 def watch_list_hygiene(forks: DataFrame, tree_entries: DataFrame, watch: DataFrame) -> DataFrame:
     """(fork_id, ord, line, problem, suggestion) for watch lines that name no
-    path of the upstream tip tree exactly."""
-    lines = watch.join(forks.select("fork_id", "repo_id", "upstream_sha"), "fork_id").select(
-        "fork_id", "repo_id", "upstream_sha", "ord", F.col("path").alias("line")
-    )
-    tree = (
-        forks.select("fork_id", "repo_id", F.col("upstream_sha").alias("sha"))
-        .join(tree_entries.select("repo_id", "sha", "path"), ["repo_id", "sha"])
-        .select("fork_id", "path")
-        .distinct()
-    )
-    missing = lines.join(tree.withColumnRenamed("path", "line"), ["fork_id", "line"], "left_anti")
-    missing = cut_lineage(
-        missing.withColumn("trimmed", F.regexp_replace("line", _EDGE_WS, "")).withColumn("low", F.lower("line"))
-    )
-    ws = tree.select("fork_id", F.col("path").alias("trimmed"), F.col("path").alias("ws_match"))
-    lowered = tree.groupBy("fork_id", F.lower("path").alias("low")).agg(F.min("path").alias("case_match"))
+    path of the upstream tip tree exactly.
+
+    The tree side is never expanded per fork: tree rows are matched against
+    the lines' exact, trimmed and lower-cased forms by (repo_id, upstream
+    tip), so only paths that some line could name leave the scan.
+    """
+    tip = ["repo_id", "upstream_sha"]
+    lines = watch.join(forks.select("fork_id", *tip), "fork_id").select(
+        "fork_id", *tip, "ord", F.col("path").alias("line"),
+        F.regexp_replace("path", _EDGE_WS, "").alias("trimmed"), F.lower("path").alias("low"),
+    )
+    lines = cut_lineage(lines)
+    tree = tree_entries.select("repo_id", F.col("sha").alias("upstream_sha"), "path")
+    tree = tree.join(forks.select(*tip).distinct(), tip, "left_semi")
+    exact = tree.join(lines.select(*tip, F.col("line").alias("path")).distinct(), [*tip, "path"], "left_semi")
+    ws = tree.join(lines.select(*tip, F.col("trimmed").alias("path")).distinct(), [*tip, "path"], "left_semi")
+    lowered = (
+        tree.withColumn("low", F.lower("path"))
+        .join(lines.select(*tip, "low").distinct(), [*tip, "low"], "left_semi")
+        .groupBy(*tip, "low")
+        .agg(F.min("path").alias("case_match"))
+    )
     # Duplicates are judged against every earlier line, matched or not.
-    all_first = lines.groupBy("fork_id", "line").agg(F.min("ord").alias("first_any"))
+    first_seen = lines.groupBy("fork_id", "line").agg(F.min("ord").alias("first_any"))
     j = (
-        missing.join(ws, ["fork_id", "trimmed"], "left")
-        .join(lowered, ["fork_id", "low"], "left")
-        .join(all_first, ["fork_id", "line"], "left")
+        lines.join(exact.select(*tip, F.col("path").alias("line")).distinct(), [*tip, "line"], "left_anti")
+        .join(ws.select(*tip, F.col("path").alias("trimmed"), F.col("path").alias("ws_match")).distinct(), [*tip, "trimmed"], "left")
+        .join(lowered, [*tip, "low"], "left")
+        .join(first_seen, ["fork_id", "line"], "left")
     )
     problem = (
         F.when(F.col("line").rlike(_WS_ONLY), "blank")
