@@ -27,9 +27,11 @@ spread over many tasks.  Rounds cut lineage through the session's checkpoint
 folder.
 
 Small repositories take a shortcut: when a repository's graph (commits plus
-edges) is below ``local_limit`` rows, a checked bound, one grouped pandas task
-builds its segments and closure in a single pass.  Repositories above the
-bound go through the distributed rounds.  Both produce the same tables.
+edges) is below ``local_limit`` rows and it has at most ``local_segments``
+segments (both checked before the choice; the second bounds the task's
+closure), one grouped pandas task builds its segments and closure in a single
+pass.  Other repositories go through the distributed rounds.  Both produce
+the same tables.
 
 Cost note: the closure holds one row per (segment, ancestor segment) pair, so
 it grows with the square of the number of segments per repository (segments
@@ -153,6 +155,7 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
 
 
 LOCAL_LIMIT = 200_000
+LOCAL_SEGMENTS = 3_000
 RANK_BUCKET = 1024
 
 # The grouped pandas step runs in Python workers.  Pickling this module's
@@ -250,17 +253,45 @@ class ReachIndex:
     steps: DataFrame
 
     @classmethod
-    def build(cls, commits: DataFrame, commit_parents: DataFrame, local_limit: int = LOCAL_LIMIT) -> "ReachIndex":
-        """Index a history.  Repositories with at most ``local_limit`` graph
-        rows are indexed one task each; the rest in distributed rounds."""
+    def build(
+        cls,
+        commits: DataFrame,
+        commit_parents: DataFrame,
+        local_limit: int = LOCAL_LIMIT,
+        local_segments: int = LOCAL_SEGMENTS,
+    ) -> "ReachIndex":
+        """Index a history.
+
+        A repository is indexed in one grouped task when both checked bounds
+        hold: at most ``local_limit`` graph rows (commits plus edges) and at
+        most ``local_segments`` segments, which bounds the task's closure at
+        ``local_segments`` squared pairs.  Every other repository goes
+        through the distributed rounds, whose closure is spread over the
+        cluster.
+        """
         keys = cut_lineage(commit_keys(commits))
         edges = cut_lineage(known_edges(commit_parents, commits))
         sizes = (
             keys.select("repo_id").unionAll(edges.select("repo_id"))
             .groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"))
         )
-        small = sizes.filter(F.col("n") <= local_limit).select("repo_id")
-        large = cut_lineage(sizes.filter(F.col("n") > local_limit).select("repo_id"))
+        # Segments = commits - links, where a link is an edge whose child has
+        # one parent and whose parent has one child.
+        n_parents = edges.groupBy("repo_id", "sha").agg(F.count(F.lit(1)).alias("np"))
+        n_children = edges.groupBy("repo_id", "parent_sha").agg(F.count(F.lit(1)).alias("nc"))
+        n_links = (
+            edges.join(n_parents.filter("np = 1"), ["repo_id", "sha"], "left_semi")
+            .join(n_children.filter("nc = 1"), ["repo_id", "parent_sha"], "left_semi")
+            .groupBy("repo_id").agg(F.count(F.lit(1)).alias("links"))
+        )
+        n_commits = keys.groupBy("repo_id").agg(F.count(F.lit(1)).alias("commits"))
+        shape = cut_lineage(
+            sizes.join(n_commits, "repo_id").join(n_links, "repo_id", "left")
+            .select("repo_id", "n", (F.col("commits") - F.coalesce("links", F.lit(0))).alias("segments"))
+        )
+        fits = (F.col("n") <= local_limit) & (F.col("segments") <= local_segments)
+        small = shape.filter(fits).select("repo_id")
+        large = shape.filter(~fits).select("repo_id")
         parts = [
             _local_index(keys.join(small, "repo_id", "left_semi"), edges.join(small, "repo_id", "left_semi"))
         ]
