@@ -111,6 +111,11 @@ def exact_renames(changes: DataFrame) -> DataFrame:
     new = changes.filter(F.col("kind") == "added").select(
         *diff, F.col("new_blob").alias("blob_id"), F.col("path").alias("new_path")
     )
+    # Only blobs present on both sides of one diff can pair; keep just those
+    # before ranking, which is most of the work saved (renames are rare).
+    pair_keys = [*diff, "blob_id"]
+    gone = gone.join(new.select(*pair_keys).distinct(), pair_keys, "left_semi")
+    new = new.join(gone.select(*pair_keys).distinct(), pair_keys, "left_semi")
     gone = number_within(gone, [*diff, "blob_id"], ["old_path"], "k")
     new = number_within(new, [*diff, "blob_id"], ["new_path"], "k")
     return gone.join(new, [*diff, "blob_id", "k"]).select(*diff, "old_path", "new_path", "blob_id")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from forklens.plans import jobs, report_jobs
+from forklens.sources.history_load import clean_table
 from forklens.sources.reports import read_fork_lines
 from forklens.sources.tables import read_table
 
@@ -63,10 +64,10 @@ def test_history_load_writes_clean_and_quarantine(spark, odd, tmp_path):
     counts = {(r.table_name, r.reason): r.n_rows for r in jobs.history_load(spark, odd, out_dir=out).collect()}
     for t in ("commits", "commit_parents", "tree_entries", "refs"):
         raw = read_table(spark, odd, t).count()
-        clean = spark.read.parquet(f"{out}/clean/{t}").count()
+        clean = clean_table(spark, out, t).count()
         bad = sum(n for (name, _), n in counts.items() if name == t)
         assert clean + bad == raw
-    assert os.path.isdir(f"{out}/quarantine/commits")
+    assert os.path.isdir(f"{out}/commits/status=repeat")
     again = {(r.table_name, r.reason): r.n_rows for r in jobs.history_load(spark, odd, out_dir=out).collect()}
     assert again == counts
 
