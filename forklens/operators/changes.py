@@ -51,10 +51,18 @@ def changed_paths(edges: DataFrame, tree_entries: DataFrame, paths: DataFrame |
     """
     if paths is not None:
         tree_entries = tree_entries.join(paths, ["repo_id", "path"], "left_semi")
-    e = edges.select("repo_id", F.col("sha").alias("child"), "parent_idx", "parent_sha")
-    roles = e.select("repo_id", "child", "parent_idx", F.col("child").alias("sha"), F.lit("new_blob").alias("role")).unionByName(
-        e.select("repo_id", "child", "parent_idx", F.col("parent_sha").alias("sha"), F.lit("old_blob").alias("role"))
-    )
+    # One pass over the edges lists both trees of each edge.
+    roles = edges.select(
+        "repo_id",
+        F.col("sha").alias("child"),
+        "parent_idx",
+        F.explode(
+            F.array(
+                F.struct(F.lit("new_blob").alias("role"), F.col("sha").alias("sha")),
+                F.struct(F.lit("old_blob").alias("role"), F.col("parent_sha").alias("sha")),
+            )
+        ).alias("r"),
+    ).select("repo_id", "child", "parent_idx", "r.role", "r.sha")
     both = compare_trees(roles, tree_entries, ["repo_id", "child", "parent_idx"], ["old_blob", "new_blob"])
     return both.filter(~F.col("old_blob").eqNullSafe(F.col("new_blob"))).select(
         "repo_id",
