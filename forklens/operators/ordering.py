@@ -6,7 +6,8 @@ commits, or a check run with millions of output lines, would then be sorted
 and numbered by a single task.  Here the rows are range-partitioned on
 (group, order) instead, so a large group is split over many tasks in order:
 
-1. ``repartitionByRange`` on the group and order columns (sampled bounds).
+1. ``repartitionByRange`` on the group and order columns (sampled bounds),
+   materialized once in the checkpoint folder.
 2. Running totals within each (partition, group) slice: a window over a
    slice, whose size is bounded by the range partition, never the group.
 3. Per (partition, group) totals, a small table, give each slice its offset:
@@ -22,6 +23,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forklens.session import cut_lineage
+
+
+def _ranged(df: DataFrame, by: list[str], order_cols: list[Column]) -> DataFrame:
+    """``df`` range-partitioned on (by, order), materialized once, with ``_pid``.
+
+    Both the per-slice windows and the slice totals read these rows.  The
+    reliable checkpoint evaluates the input once, fixes every row's
+    partition, and survives the loss of the executors that computed it.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*[F.col(c) for c in by], *order_cols))
+    return ranged.withColumn("_pid", F.spark_partition_id())
+
 
 def running_totals(
     df: DataFrame,
@@ -36,9 +50,7 @@ def running_totals(
     bigint."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tmp = df.select("*", *[v.cast("bigint").alias(f"_v_{k}") for k, v in values.items()])
-    ranged = tmp.repartitionByRange(*[F.col(c) for c in by], *order_cols).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = _ranged(tmp, by, order_cols)
     slice_w = (
         Window.partitionBy("_pid", *by)
         .orderBy(*order_cols)
@@ -71,9 +83,25 @@ def running_totals(
 def number_within(
     df: DataFrame, by: list[str], order: list[str | Column], name: str = "pos"
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... per ``by`` group in ``order`` (ascending), as int."""
-    numbered = running_totals(df, by, order, {name: F.lit(1)})
-    return numbered.withColumn(name, F.col(name).cast("int"))
+    """Add ``name`` = 1, 2, ... per ``by`` group in ``order`` (ascending), as int.
+
+    Numbering needs no window: the range-partitioned rows are sorted within
+    their partition and materialized, so a row's place inside its
+    (partition, group) slice is its row id minus the slice's first row id
+    (row ids of a materialized partition are fixed).  Only the small table
+    of slice sizes is aggregated, so no second shuffle of the rows is needed.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    by_cols = [F.col(c) for c in by]
+    ranged = cut_lineage(df.repartitionByRange(*by_cols, *order_cols).sortWithinPartitions(*by_cols, *order_cols))
+    rows = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_rid", F.monotonically_increasing_id())
+    slices = rows.groupBy("_pid", *by).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("_pid", *by, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o"))
+    joined = rows.join(offsets, ["_pid", *by])
+    pos = (F.col("_o") + F.col("_rid") - F.col("_first") + 1).cast("int")
+    keep = [c for c in df.columns if c != name]
+    return joined.select(*keep, pos.alias(name))
 
 
 def running_min(
@@ -90,9 +118,7 @@ def running_min(
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tmp = df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
-    ranged = tmp.repartitionByRange(*[F.col(c) for c in by], *order_cols).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = _ranged(tmp, by, order_cols)
     slice_w = (
         Window.partitionBy("_pid", *by)
         .orderBy(*order_cols)
