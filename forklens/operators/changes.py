@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forklens.operators.ordering import number_within
+from forklens.session import cut_lineage
 from forklens.sources.tables import commit_keys
 
 
@@ -108,22 +109,24 @@ def exact_renames(changes: DataFrame) -> DataFrame:
     """Pair deleted and added paths of identical content within one diff.
 
     Per (diff, blob) the k-th deleted path (byte order) pairs with the k-th
-    added one; surplus paths stay unpaired.  The ranks come from the
-    skew-safe numbering, so a blob copied a million times in one commit (an
-    empty file, say) is still ranked by many tasks.
+    added one; surplus paths stay unpaired.  Only blobs present on both
+    sides of one diff can pair, so the added and deleted rows are kept once
+    (materialized, since they are read three times) and cut down to those
+    blobs before ranking.  The ranks come from the skew-safe numbering, so a
+    blob copied a million times in one commit (an empty file, say) is still
+    ranked by many tasks.
     """
     diff = ["repo_id", "sha", "parent_idx"]
-    gone = changes.filter(F.col("kind") == "deleted").select(
-        *diff, F.col("old_blob").alias("blob_id"), F.col("path").alias("old_path")
+    moved = cut_lineage(
+        changes.filter(F.col("kind").isin("added", "deleted")).select(
+            *diff, "kind", "path", F.coalesce("old_blob", "new_blob").alias("blob_id")
+        )
     )
-    new = changes.filter(F.col("kind") == "added").select(
-        *diff, F.col("new_blob").alias("blob_id"), F.col("path").alias("new_path")
-    )
-    # Only blobs present on both sides of one diff can pair; keep just those
-    # before ranking, which is most of the work saved (renames are rare).
     pair_keys = [*diff, "blob_id"]
-    gone = gone.join(new.select(*pair_keys).distinct(), pair_keys, "left_semi")
-    new = new.join(gone.select(*pair_keys).distinct(), pair_keys, "left_semi")
-    gone = number_within(gone, [*diff, "blob_id"], ["old_path"], "k")
-    new = number_within(new, [*diff, "blob_id"], ["new_path"], "k")
-    return gone.join(new, [*diff, "blob_id", "k"]).select(*diff, "old_path", "new_path", "blob_id")
+    both = moved.groupBy(*pair_keys).agg(F.count_distinct("kind").alias("_sides")).filter(F.col("_sides") == 2)
+    candidates = moved.join(both.select(*pair_keys), pair_keys, "left_semi")
+    gone = candidates.filter(F.col("kind") == "deleted").select(*pair_keys, F.col("path").alias("old_path"))
+    new = candidates.filter(F.col("kind") == "added").select(*pair_keys, F.col("path").alias("new_path"))
+    gone = number_within(gone, pair_keys, ["old_path"], "k")
+    new = number_within(new, pair_keys, ["new_path"], "k")
+    return gone.join(new, [*pair_keys, "k"]).select(*diff, "old_path", "new_path", "blob_id")
