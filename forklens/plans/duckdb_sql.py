@@ -531,7 +531,13 @@ counts AS (
     WHERE NOT EXISTS (SELECT 1 FROM ck WHERE ck.repo_id = t.repo_id AND ck.sha = t.sha)))
 SELECT t AS table_name, r AS reason, CAST(n AS BIGINT) AS n_rows FROM counts WHERE n > 0"""
 
-LATEST_CHECK_STATUS_FROM_STREAM = LATEST_CHECK_STATUS
+GATE_CHECK_LATENCY = _with("plan", "c1") + """, r AS (SELECT fork_id, sha, min(started_ts) AS first_run_ts, count(*) AS n_runs
+  FROM check_runs GROUP BY fork_id, sha)
+SELECT p.fork_id, p.batch_no, p.gate_sha, r.first_run_ts,
+  CAST(floor(epoch_us(r.first_run_ts - c.commit_ts) / 1000000.0) AS BIGINT) AS latency_seconds, CAST(r.n_runs AS BIGINT) AS n_runs
+FROM plan p JOIN r ON r.fork_id = p.fork_id AND r.sha = p.gate_sha
+JOIN forks f ON f.fork_id = p.fork_id
+LEFT JOIN c1 c ON c.repo_id = f.repo_id AND c.sha = p.gate_sha"""
 
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
@@ -579,5 +585,6 @@ BY_JOB: dict[str, str] = {
     "check_coverage": CHECK_COVERAGE,
     "commit_log_lines": COMMIT_LOG_LINES,
     "history_load": HISTORY_LOAD,
-    "check_status_stream": LATEST_CHECK_STATUS_FROM_STREAM,
+    "check_status_stream": LATEST_CHECK_STATUS,
+    "gate_check_latency": GATE_CHECK_LATENCY,
 }

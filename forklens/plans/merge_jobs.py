@@ -164,3 +164,23 @@ def merge_progress(spark: SparkSession, data_dir: str, suite: str = "unit") -> D
 def check_coverage(spark: SparkSession, data_dir: str, suite: str = "unit") -> DataFrame:
     h = history(spark, data_dir)
     return checks.check_coverage(h.plan, h.table("check_runs"), suite)
+
+
+def conflict_repeat_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths predicted to conflict at two or more of a fork's gates: the files
+    a fork keeps fighting over as it catches up.
+
+    (fork_id, path, n_gates, first_batch, last_batch), from the gate merge
+    predictions; one aggregate keyed by (fork_id, path).
+    """
+    h = history(spark, data_dir)
+    conflicts = three_way(h, "gates").filter(F.col("outcome") == "conflict")
+    return (
+        conflicts.groupBy("fork_id", "path")
+        .agg(
+            F.count_distinct("batch_no").alias("n_gates"),
+            F.min("batch_no").alias("first_batch"),
+            F.max("batch_no").alias("last_batch"),
+        )
+        .filter(F.col("n_gates") >= 2)
+    )

@@ -42,3 +42,15 @@ def test_upstream_refresh(spark, which, request, tmp_path):
     again = {tuple(r) for r in refresh_jobs.upstream_refresh(spark, folder, t0, hi, out_dir=out).collect()}
     assert again == got
     assert spark.read.parquet(f"{out}/history/commits").count() > 0
+
+
+def test_conflict_repeat_paths_from_gate_previews(spark, sf01):
+    from forklens.plans import merge_jobs
+
+    preview = merge_jobs.gate_merge_preview(spark, sf01).filter("outcome = 'conflict'").collect()
+    per: dict = {}
+    for r in preview:
+        per.setdefault((r.fork_id, r.path), set()).add(r.batch_no)
+    expected = {(f, p, len(b), min(b), max(b)) for (f, p), b in per.items() if len(b) >= 2}
+    got = {tuple(r) for r in merge_jobs.conflict_repeat_paths(spark, sf01).collect()}
+    assert got == expected
