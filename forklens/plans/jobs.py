@@ -17,7 +17,7 @@ from forklens.plans.history import History
 from forklens.session import cut_lineage
 from forklens.sources.history_load import load_history
 from forklens.sources.path_lists import write_path_table
-from forklens.sources.reports import output_dir
+from forklens.sources.reports import mark_complete, new_run, output_dir
 
 _HISTORIES: dict[tuple[str, str], History] = {}
 
@@ -140,11 +140,13 @@ def changed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_list_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the newest watch and ignore list per fork into ordered path rows,
-    write the parsed table and return it as written."""
+    write the parsed table as a new run under the output folder and return
+    it as written."""
     h = history(spark, data_dir)
-    target = output_dir(spark, "watch_list_load", out_dir, data_dir)
-    write_path_table(h.path_lists, target)
-    return spark.read.parquet(target).select("fork_id", "kind", "ord", "path")
+    run = new_run(output_dir(spark, "watch_list_load", out_dir, data_dir))
+    write_path_table(h.path_lists, run)
+    mark_complete(spark, run)
+    return spark.read.parquet(run).select("fork_id", "kind", "ord", "path")
 
 
 def watched_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,5 +248,9 @@ def first_tag_containing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate commits, edges, snapshots and refs, write clean and
-    quarantined rows, and return the quarantine counts per table and reason."""
-    return load_history(spark, data_dir, output_dir(spark, "history_load", out_dir, data_dir))
+    quarantined rows as a new run under the output folder, and return the
+    quarantine counts per table and reason."""
+    run = new_run(output_dir(spark, "history_load", out_dir, data_dir))
+    counts = load_history(spark, data_dir, run)
+    mark_complete(spark, run)
+    return counts

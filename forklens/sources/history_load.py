@@ -13,7 +13,7 @@ Each row gets the first reason that applies, in this order:
 
 Rows are identified by their file and position in it (``_metadata``), which
 is stable when a lost task is recomputed, so a rerun over the same input
-writes the same output.  Each table is written once, partitioned by status
+writes the same rows.  Each table is written once, partitioned by status
 (``clean`` or the reason), so clean and quarantined rows come from one pass.  The first row of a key is found with an aggregate
 (partial aggregation map-side, so a key repeated millions of times costs one
 row per task), then joined back; AQE splits a hot key on the big side of
@@ -88,7 +88,8 @@ def tag_reasons(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def load_history(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate the four history tables of ``data_dir`` and write each once,
+    """Validate the four history tables of ``data_dir`` and write each once
+    into ``out_dir`` (a new folder),
     partitioned by ``status``: ``out_dir/<table>/status=clean`` holds the
     clean table, every other ``status=<reason>`` folder its quarantined rows.
     Returns (table_name, reason, n_rows) for the quarantined rows, counted
@@ -97,9 +98,7 @@ def load_history(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     counts = None
     for name, df in tag_reasons(tables).items():
         status = F.coalesce(F.col("reason"), F.lit(CLEAN))
-        df.select("*", status.alias("status")).drop("reason").write.mode("overwrite").partitionBy("status").parquet(
-            f"{out_dir}/{name}"
-        )
+        df.select("*", status.alias("status")).drop("reason").write.partitionBy("status").parquet(f"{out_dir}/{name}")
         written = spark.read.parquet(f"{out_dir}/{name}").filter(F.col("status") != CLEAN)
         q = written.groupBy(F.col("status").alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
         q = q.select(F.lit(name).alias("table_name"), "reason", "n_rows")
@@ -108,5 +107,5 @@ def load_history(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The clean rows of one table written by :func:`load_history`."""
+    """The clean rows of one table written by :func:`load_history` into ``out_dir``."""
     return spark.read.parquet(f"{out_dir}/{name}/status={CLEAN}")

@@ -41,5 +41,5 @@ def watch_lists(parsed: DataFrame) -> DataFrame:
 
 
 def write_path_table(parsed: DataFrame, out_dir: str) -> None:
-    """Write the parsed path table, replacing an earlier run's output."""
-    parsed.write.mode("overwrite").parquet(out_dir)
+    """Write the parsed path table into ``out_dir``, a new folder."""
+    parsed.write.parquet(out_dir)

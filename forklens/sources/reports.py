@@ -1,8 +1,17 @@
-"""Sinks: ordered per-fork text outputs and output folders."""
+"""Sinks: output folders, versioned runs and ordered per-fork text outputs.
+
+Outputs are never overwritten in place.  Each run of a writing job gets its
+own folder ``<base>/run=<time>-<random>`` and, when everything is written, a
+``_COMPLETE`` marker; readers take the newest complete run.  A rerun thus
+replaces what readers see without the library deleting anything, and a run
+that dies half-way is simply never marked complete.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,27 +38,68 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_d
     return f"{base.rstrip('/')}/{job}/{key}"
 
 
+COMPLETE = "_COMPLETE"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_run(base: str) -> str:
+    """A fresh run folder under ``base`` (names sort by start time)."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Mark a run folder as fully written."""
+    p, fs = _fs(spark, f"{run}/{COMPLETE}")
+    fs.create(p, True).close()
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest complete run folder under ``base``, or None."""
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return None
+    runs = sorted(
+        (s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("run=")),
+        reverse=True,
+    )
+    for run in runs:
+        marker, _ = _fs(spark, f"{run}/{COMPLETE}")
+        if fs.exists(marker):
+            return run
+    return None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def write_fork_lines(lines: DataFrame, out_dir: str) -> None:
     """Write (fork_id, line_no, line) as text, one folder ``fork_id=<id>`` per fork.
 
     Rows are range-partitioned on (fork_id, line_no), so a fork with many
     lines is written by several tasks; its part files, read in name order,
-    hold its lines in line_no order, one per text line.  The folder is
-    replaced on every run.
+    hold its lines in line_no order, one per text line.  ``out_dir`` must
+    be a new folder (a run folder from :func:`new_run`).
     """
     (
         lines.select("fork_id", "line_no", "line")
         .repartitionByRange("fork_id", "line_no")
         .sortWithinPartitions("fork_id", "line_no")
         .select("fork_id", F.coalesce("line", F.lit("")).alias("value"))
-        .write.mode("overwrite")
-        .partitionBy("fork_id")
+        .write.partitionBy("fork_id")
         .text(out_dir)
     )
 
 
 def read_fork_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """(fork_id, file, value) of a folder written by :func:`write_fork_lines`."""
-    return spark.read.text(out_dir).select(
+    return spark.read.text(out_dir.rstrip("/")).select(
         F.col("fork_id").cast("bigint").alias("fork_id"), F.col("_metadata.file_path").alias("file"), "value"
     )

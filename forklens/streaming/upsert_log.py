@@ -2,9 +2,10 @@
 
 A keyed streaming aggregation in ``update`` mode emits, per micro-batch, the
 full current aggregate of every key that changed.  Each batch is written to
-its own folder ``log/batch=<id>``, replacing that folder, so a batch that
-is replayed after a failure rewrites the same files instead of appending
-twice.  Readers resolve the table by taking, per key, the row of the
+its own folder ``log/batch=<id>``.  A batch replayed after a failure is
+skipped when its folder was committed; a replay of a batch that died while
+writing appends the same rows again, which readers absorb because every row
+of a key in one batch carries the same aggregate.  Readers resolve the table by taking, per key, the row of the
 highest batch id (merge on read); a periodic compaction may rewrite the log
 as one folder without changing what readers see.
 
@@ -20,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forklens.sources.reports import exists
 from forklens.sources.tables import SCHEMAS, table_path
 
 
@@ -47,7 +49,10 @@ def run_to_log(aggregated: DataFrame, out_dir: str) -> None:
     log_dir = f"{out_dir}/log"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        target = f"{log_dir}/batch={batch_id}"
+        if exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
+        batch.write.mode("append").parquet(target)
 
     query = (
         aggregated.writeStream.outputMode("update")

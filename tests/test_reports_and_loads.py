@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forklens.plans import jobs, report_jobs
 from forklens.sources.history_load import clean_table
-from forklens.sources.reports import read_fork_lines
+from forklens.sources.reports import latest_run, read_fork_lines
 from forklens.sources.tables import read_table
 
 
@@ -16,16 +16,19 @@ def test_fork_reports_round_trip(spark, sf01, tmp_path):
     out = str(tmp_path / "reports")
     summary = {r.fork_id: (r.n_lines, r.last_line) for r in report_jobs.write_fork_reports(spark, sf01, out_dir=out).collect()}
     assert summary
-    files = read_fork_lines(spark, out).collect()
+    first_run = latest_run(spark, out)
+    files = read_fork_lines(spark, first_run).collect()
     by_fork: dict = {}
     for r in files:
         by_fork.setdefault(r.fork_id, {}).setdefault(r.file, []).append(r.value)
     for fork, parts in by_fork.items():
         lines = [line for f in sorted(parts) for line in parts[f]]
         assert summary[fork] == (len(lines), lines[-1])
-    # A second run replaces the output rather than adding to it.
+    # A second run becomes the output readers see, with the same lines.
     report_jobs.write_fork_reports(spark, sf01, out_dir=out)
-    assert read_fork_lines(spark, out).count() == len(files)
+    second_run = latest_run(spark, out)
+    assert second_run != first_run
+    assert sorted(r.value for r in read_fork_lines(spark, second_run).collect()) == sorted(r.value for r in files)
 
 
 def test_file_order_within_a_fork_follows_line_numbers(spark, sf01, tmp_path):
@@ -35,7 +38,7 @@ def test_file_order_within_a_fork_follows_line_numbers(spark, sf01, tmp_path):
     for r in lines.orderBy("fork_id", "line_no").collect():
         expected.setdefault(r.fork_id, []).append(r.line)
     got: dict = {}
-    for r in read_fork_lines(spark, out).collect():
+    for r in read_fork_lines(spark, latest_run(spark, out)).collect():
         got.setdefault(r.fork_id, {}).setdefault(r.file, []).append(r.value)
     assert {f: [x for k in sorted(p) for x in p[k]] for f, p in got.items()} == expected
 
@@ -64,10 +67,10 @@ def test_history_load_writes_clean_and_quarantine(spark, odd, tmp_path):
     counts = {(r.table_name, r.reason): r.n_rows for r in jobs.history_load(spark, odd, out_dir=out).collect()}
     for t in ("commits", "commit_parents", "tree_entries", "refs"):
         raw = read_table(spark, odd, t).count()
-        clean = clean_table(spark, out, t).count()
+        clean = clean_table(spark, latest_run(spark, out), t).count()
         bad = sum(n for (name, _), n in counts.items() if name == t)
         assert clean + bad == raw
-    assert os.path.isdir(f"{out}/commits/status=repeat")
+    assert os.path.isdir(f"{latest_run(spark, out).removeprefix('file:')}/commits/status=repeat")
     again = {(r.table_name, r.reason): r.n_rows for r in jobs.history_load(spark, odd, out_dir=out).collect()}
     assert again == counts
 
@@ -75,4 +78,4 @@ def test_history_load_writes_clean_and_quarantine(spark, odd, tmp_path):
 def test_watch_list_load_writes_table(spark, sf01, tmp_path):
     out = str(tmp_path / "lists")
     got = jobs.watch_list_load(spark, sf01, out_dir=out)
-    assert spark.read.parquet(out).count() == got.count() > 0
+    assert spark.read.parquet(latest_run(spark, out)).count() == got.count() > 0

@@ -41,7 +41,9 @@ def test_upstream_refresh(spark, which, request, tmp_path):
     # Rerunning the recorded window returns the same rows without redoing the work.
     again = {tuple(r) for r in refresh_jobs.upstream_refresh(spark, folder, t0, hi, out_dir=out).collect()}
     assert again == got
-    assert spark.read.parquet(f"{out}/history/commits").count() > 0
+    from forklens.sources.reports import latest_run
+
+    assert spark.read.parquet(f"{latest_run(spark, out)}/history/commits").count() > 0
 
 
 def test_conflict_repeat_paths_from_gate_previews(spark, sf01):
