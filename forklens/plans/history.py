@@ -24,7 +24,8 @@ from forklens.operators.reach import ReachIndex
 from forklens.operators.refs import branch_error, resolve_fork_refs
 from forklens.sources.path_lists import parse_path_lists, watch_lists
 from forklens.session import cut_lineage
-from forklens.sources.tables import distinct_commits, read_table
+from forklens.sources.reports import exists
+from forklens.sources.tables import distinct_commits, read_table, table_path
 
 
 class History:
@@ -89,9 +90,34 @@ class History:
         return cut_lineage(graph.pending_commits(self.index, self.forks, self.commits))
 
     # -- changes -------------------------------------------------------------------
+    @cached_property
+    def exported_changes(self) -> DataFrame | None:
+        """A ready-made per-edge ``changes`` table in the folder, if any.
+
+        Diffing full snapshots is the most expensive step over a large
+        export; when the export ships the changes themselves they are read
+        instead (repeated rows once, edges to unexported parents left out,
+        as in a computed diff).
+        """
+        if "changes" not in self._tables and not exists(self.spark, table_path(self.data_dir, "changes")):
+            return None
+        changes = self.table("changes").dropDuplicates(["repo_id", "sha", "parent_idx", "path"])
+        parents = self.edges.select("repo_id", "sha", "parent_idx")
+        return changes.join(parents, ["repo_id", "sha", "parent_idx"], "left_semi")
+
+    @cached_property
+    def all_changes(self) -> DataFrame:
+        """Changed paths of every edge: the exported table, else computed."""
+        given = self.exported_changes
+        return given if given is not None else ch.changed_paths(self.edges, self.trees)
+
     def changes_of(self, commits: DataFrame, paths: DataFrame | None = None) -> DataFrame:
         """changed_paths for the distinct (repo_id, sha) in ``commits`` only."""
         keys = commits.select("repo_id", "sha").distinct()
+        given = self.exported_changes
+        if given is not None:
+            rows = given.join(keys, ["repo_id", "sha"], "left_semi")
+            return rows if paths is None else rows.join(paths, ["repo_id", "path"], "left_semi")
         return ch.changed_paths(self.edges.join(keys, ["repo_id", "sha"], "left_semi"), self.trees, paths)
 
     @cached_property

@@ -169,7 +169,7 @@ def alert_path_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     h = history(spark, data_dir)
-    return ch.exact_renames(ch.changed_paths(h.edges, h.trees))
+    return ch.exact_renames(h.all_changes)
 
 
 # -- planning ---------------------------------------------------------------------

@@ -33,6 +33,11 @@ SCHEMAS: dict[str, str] = {
         "uploaded_ts timestamp_ntz"
     ),
     "path_rules": "fork_id bigint, path string, rule string",
+    # Optional: per-edge changed paths, when the export ships them.
+    "changes": (
+        "repo_id bigint, sha string, parent_idx int, path string, kind string, "
+        "old_blob string, new_blob string"
+    ),
     "check_runs": (
         "run_id bigint, fork_id bigint, sha string, suite string, exit_code int, "
         "started_ts timestamp_ntz, duration_ms bigint"

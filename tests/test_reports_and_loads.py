@@ -79,3 +79,17 @@ def test_watch_list_load_writes_table(spark, sf01, tmp_path):
     out = str(tmp_path / "lists")
     got = jobs.watch_list_load(spark, sf01, out_dir=out)
     assert spark.read.parquet(latest_run(spark, out)).count() == got.count() > 0
+
+
+def test_exported_changes_replace_computed_diffs(spark, sf001, tmp_path):
+    import shutil
+
+    from forklens.plans import approx_jobs, jobs as j
+
+    folder = tmp_path / "with_changes"
+    folder.mkdir()
+    for name in os.listdir(sf001):
+        shutil.copy(os.path.join(sf001, name), folder / name)
+    j.changed_paths(spark, sf001).write.parquet(str(folder / "changes.parquet"))
+    for job in (j.flag_watched_commits, j.exact_renames, j.watched_changes, approx_jobs.approx_hot_paths):
+        assert sorted(job(spark, str(folder)).collect()) == sorted(job(spark, sf001).collect())
