@@ -44,10 +44,20 @@ def merge_bases(h: History, kind: str) -> DataFrame:
 
 
 def three_way(h: History, kind: str) -> DataFrame:
+    """Three-way rows per pair kind, memoized.
+
+    For gates only the paths that are not 'same' are kept: every consumer
+    (previews, batch statuses, repeated conflicts) asks about differences,
+    and a gate's unchanged paths are most of its tree.
+    """
+
     def build() -> DataFrame:
         pairs, keys = _pairs(h, kind)
         with_base = pairs.join(merge_bases(h, kind), keys)
-        return cut_lineage(merge.three_way(with_base, keys, h.trees))
+        rows = merge.three_way(with_base, keys, h.trees)
+        if kind == "gates":
+            rows = rows.filter(F.col("outcome") != "same")
+        return cut_lineage(rows)
 
     return h.memo(f"three:{kind}", build)
 

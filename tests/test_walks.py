@@ -56,3 +56,42 @@ def test_conflict_repeat_paths_from_gate_previews(spark, sf01):
     expected = {(f, p, len(b), min(b), max(b)) for (f, p), b in per.items() if len(b) >= 2}
     got = {tuple(r) for r in merge_jobs.conflict_repeat_paths(spark, sf01).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_merge_progress_walk(spark, which, request):
+    from forklens.plans import merge_jobs
+    from forklens.sources.tables import read_table
+
+    folder = request.getfixturevalue(which)
+    plan = jobs.merge_plan(spark, folder).collect()
+    conflicts = {(r.fork_id, r.batch_no) for r in merge_jobs.gate_merge_preview(spark, folder).filter("outcome = 'conflict'").collect()}
+    latest: dict = {}
+    for r in read_table(spark, folder, "check_runs").filter("suite = 'unit'").collect():
+        k = (r.fork_id, r.sha)
+        if k not in latest or r.run_id > latest[k][0]:
+            latest[k] = (r.run_id, r.exit_code)
+    expected = set()
+    by_fork: dict = {}
+    for r in plan:
+        by_fork.setdefault(r.fork_id, []).append(r)
+    for fork, batches in by_fork.items():
+        blocked = False
+        for b in sorted(batches, key=lambda x: x.batch_no):
+            run = None
+            if blocked:
+                status = "not_reached"
+            elif b.gate_sha is None:
+                status = "accepted"
+            elif (fork, b.batch_no) in conflicts:
+                status = "conflict"
+            elif (fork, b.gate_sha) not in latest:
+                status = "unchecked"
+            elif latest[(fork, b.gate_sha)][1] != 0:
+                status, run = "check_failed", latest[(fork, b.gate_sha)][0]
+            else:
+                status, run = "accepted", latest[(fork, b.gate_sha)][0]
+            blocked = blocked or status != "accepted"
+            expected.add((fork, b.batch_no, b.gate_sha, status, run))
+    got = {tuple(r) for r in merge_jobs.merge_progress(spark, folder).collect()}
+    assert got == expected
