@@ -539,6 +539,35 @@ FROM plan p JOIN r ON r.fork_id = p.fork_id AND r.sha = p.gate_sha
 JOIN forks f ON f.fork_id = p.fork_id
 LEFT JOIN c1 c ON c.repo_id = f.repo_id AND c.sha = p.gate_sha"""
 
+FILE_LOG_LINES = _with("pending", "changes", "watch") + """, j AS (
+  SELECT p.fork_id, p.sha, c.parent_idx, c.path,
+    EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = p.fork_id AND w.path = c.path) AS watched
+  FROM pending p JOIN changes c ON c.repo_id = p.repo_id AND c.sha = p.sha)
+SELECT fork_id, sha, parent_idx, path, watched,
+  (CASE WHEN watched THEN '*' ELSE '' END) || chr(9) || chr(9) || path AS line FROM j"""
+
+CONFLICT_HOTSPOTS_TOP = _with("three") + """, cnt AS (
+  SELECT o.repo_id, t.path, count(DISTINCT t.fork_id) AS n FROM three t JOIN ok o USING (fork_id)
+  WHERE t.outcome = 'conflict' GROUP BY o.repo_id, t.path),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY n DESC, path) AS r FROM cnt)
+SELECT repo_id, CAST(r AS INTEGER) AS rank, path, CAST(n AS BIGINT) AS n_forks FROM ranked WHERE r <= 10"""
+
+TAG_CATCH_UP_PLAN = _with("flags") + """, tf AS (
+  SELECT f.fork_id, f.sha, f.hit,
+    row_number() OVER (PARTITION BY f.fork_id ORDER BY f.commit_ts, f.sha) AS pos
+  FROM flags f JOIN ok o USING (fork_id)
+  JOIN anc a ON a.repo_id = o.repo_id AND a.tip = o.tag_sha AND a.sha = f.sha
+  WHERE o.tag_sha IS NOT NULL),
+tb AS (SELECT tf.*, CAST(1 + coalesce(sum(CASE WHEN hit THEN 1 ELSE 0 END) OVER (
+    PARTITION BY fork_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS INTEGER) AS batch_no FROM tf)
+SELECT fork_id, batch_no,
+  CAST(count(*) FILTER (WHERE NOT hit) AS BIGINT) AS n_clean,
+  arg_min(sha, pos) FILTER (WHERE NOT hit) AS first_clean,
+  arg_max(sha, pos) FILTER (WHERE NOT hit) AS last_clean,
+  max(sha) FILTER (WHERE hit) AS gate_sha,
+  (max(sha) FILTER (WHERE hit) IS NOT NULL AND count(*) FILTER (WHERE NOT hit) = 0) AS swept
+FROM tb GROUP BY fork_id, batch_no"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -587,4 +616,7 @@ BY_JOB: dict[str, str] = {
     "history_load": HISTORY_LOAD,
     "check_status_stream": LATEST_CHECK_STATUS,
     "gate_check_latency": GATE_CHECK_LATENCY,
+    "file_log_lines": FILE_LOG_LINES,
+    "conflict_hotspots_top": CONFLICT_HOTSPOTS_TOP,
+    "tag_catch_up_plan": TAG_CATCH_UP_PLAN,
 }
