@@ -39,6 +39,7 @@ def compare_trees(roles: DataFrame, tree_entries: DataFrame, keys: list[str], ro
 
 
 def diff_kind(old: str, new: str) -> F.Column:
+    """'added', 'deleted' or 'modified' from the old and new blob columns."""
     return F.when(F.col(old).isNull(), "added").when(F.col(new).isNull(), "deleted").otherwise("modified")
 
 

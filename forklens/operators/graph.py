@@ -117,6 +117,7 @@ def commits_after_merge(index: ReachIndex, forks: DataFrame, oldest: DataFrame,
 
 
 def orphan_parent_edges(commits: DataFrame, commit_parents: DataFrame) -> DataFrame:
+    """Distinct edges whose parent is not exported, with whether the child is."""
     keys = commit_keys(commits)
     edges = commit_parents.dropDuplicates(["repo_id", "sha", "parent_idx"])
     orphans = edges.join(keys.withColumnRenamed("sha", "parent_sha"), ["repo_id", "parent_sha"], "left_anti")
@@ -127,6 +128,7 @@ def orphan_parent_edges(commits: DataFrame, commit_parents: DataFrame) -> DataFr
 
 
 def root_commits(commits: DataFrame, commit_parents: DataFrame) -> DataFrame:
+    """Exported commits without parent edges, with their repository's root count."""
     first = commits.groupBy("repo_id", "sha").agg(F.min_by("commit_ts", "seen_ts").alias("commit_ts"))
     roots = first.join(commit_parents.select("repo_id", "sha"), ["repo_id", "sha"], "left_anti")
     n = roots.groupBy("repo_id").agg(F.count(F.lit(1)).alias("n_roots"))
@@ -134,6 +136,7 @@ def root_commits(commits: DataFrame, commit_parents: DataFrame) -> DataFrame:
 
 
 def clock_skew_edges(commits: DataFrame, commit_parents: DataFrame) -> DataFrame:
+    """Edges between exported commits where the child is older than the parent."""
     ts = commits.groupBy("repo_id", "sha").agg(F.min_by("commit_ts", "seen_ts").alias("ts"))
     edges = commit_parents.dropDuplicates(["repo_id", "sha", "parent_idx"])
     j = edges.join(ts.withColumnRenamed("ts", "child_ts"), ["repo_id", "sha"]).join(
@@ -146,6 +149,7 @@ def clock_skew_edges(commits: DataFrame, commit_parents: DataFrame) -> DataFrame
 
 
 def merge_commit_inventory(commits: DataFrame, commit_parents: DataFrame) -> DataFrame:
+    """Exported commits with two or more parent slots, and how many parents are exported."""
     keys = commit_keys(commits)
     edges = commit_parents.dropDuplicates(["repo_id", "sha", "parent_idx"])
     known = keys.withColumnRenamed("sha", "parent_sha").withColumn("k", F.lit(1))
@@ -158,6 +162,7 @@ def merge_commit_inventory(commits: DataFrame, commit_parents: DataFrame) -> Dat
 
 
 def sha_prefix_collisions(commits: DataFrame) -> DataFrame:
+    """Six-character prefixes shared by several distinct shas of one repository."""
     return (
         commit_keys(commits)
         .groupBy("repo_id", F.substring("sha", 1, 6).alias("prefix"))
@@ -167,6 +172,7 @@ def sha_prefix_collisions(commits: DataFrame) -> DataFrame:
 
 
 def fork_staleness(forks: DataFrame, pending: DataFrame, commits: DataFrame) -> DataFrame:
+    """Tip times, the time of the oldest pending commit and the whole-day lag per fork."""
     ts = commits.select("repo_id", "sha", "commit_ts")
     f = forks.select("fork_id", "repo_id", "fork_sha", "upstream_sha")
     f = f.join(ts.select("repo_id", F.col("sha").alias("fork_sha"), F.col("commit_ts").alias("fork_tip_ts")), ["repo_id", "fork_sha"], "left")

@@ -154,8 +154,9 @@ class History:
             other.__dict__["index"] = self.index
         return other
 
-    def memo(self, key: str, build) -> DataFrame:
-        """A derived DataFrame built once per History and shared by jobs."""
+    def memo(self, key: str, build):
+        """A derived result (a DataFrame, a fitted model) built once per
+        History and shared by jobs."""
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
@@ -168,4 +169,5 @@ class History:
 
 
 def lit_null(dtype: str):
+    """A typed null literal."""
     return F.lit(None).cast(dtype)

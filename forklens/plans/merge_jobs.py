@@ -22,12 +22,14 @@ GATES = ["fork_id", "batch_no"]
 
 
 def upstream_pairs(h: History) -> DataFrame:
+    """Pairs that merge the upstream tip (theirs) into each resolved fork's tip (ours)."""
     return h.forks.select(
         "fork_id", "repo_id", F.col("fork_sha").alias("ours_sha"), F.col("upstream_sha").alias("theirs_sha")
     )
 
 
 def gate_pairs(h: History) -> DataFrame:
+    """Pairs that merge each planned gate (theirs) into its fork's tip (ours), keyed by batch."""
     plan = h.plan.filter(F.col("gate_sha").isNotNull())
     return plan.join(h.forks.select("fork_id", "repo_id", "fork_sha"), "fork_id").select(
         "fork_id", "batch_no", "repo_id", F.col("fork_sha").alias("ours_sha"), F.col("gate_sha").alias("theirs_sha")
@@ -63,6 +65,7 @@ def three_way(h: History, kind: str) -> DataFrame:
 
 
 def policy(h: History, kind: str) -> DataFrame:
+    """conflict_policy rows per pair kind, memoized."""
     keys = _pairs(h, kind)[1]
     return h.memo(f"policy:{kind}", lambda: merge.conflict_policy(three_way(h, kind), keys, h.watch, h.rules))
 
@@ -70,30 +73,36 @@ def policy(h: History, kind: str) -> DataFrame:
 # -- upstream tip into fork tip ---------------------------------------------------
 
 def classify_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether merging the upstream tip into each fork tip is up to date, a fast-forward or a real merge."""
     h = history(spark, data_dir)
     return merge.classify_merge(h.index, upstream_pairs(h)).select("fork_id", "ours_sha", "theirs_sha", "result")
 
 
 def merge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best common ancestor of each fork tip and the upstream tip, and how many best candidates exist."""
     return merge_bases(history(spark, data_dir), "upstream")
 
 
 def three_way_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base, fork and upstream blobs of every path, labelled same, ours, theirs or conflict (with its kind)."""
     return three_way(history(spark, data_dir), "upstream").select(
         "fork_id", "path", "base_blob", "ours_blob", "theirs_blob", "outcome", "kind"
     )
 
 
 def conflict_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each predicted conflict is settled: keep the fork's file, take upstream's, or leave it for manual work."""
     return policy(history(spark, data_dir), "upstream")
 
 
 def merged_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree merging the upstream tip would leave, with unresolved (manual) paths flagged."""
     h = history(spark, data_dir)
     return merge.merged_snapshot(three_way(h, "upstream"), policy(h, "upstream"), UPSTREAM)
 
 
 def merge_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that merge would stage against the fork tip; unresolved paths are 'conflicted'."""
     h = history(spark, data_dir)
     three = three_way(h, "upstream")
     merged = merge.merged_snapshot(three, policy(h, "upstream"), UPSTREAM)
@@ -134,6 +143,7 @@ def conflict_hotspots_top(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 
 def repo_divergence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: forks by merge class, resolution errors, total and largest backlog, forks with a hit."""
     h = history(spark, data_dir)
     r = h.resolved.select("fork_id", "repo_id", branch_error(h.resolved).alias("error"))
     cls = merge.classify_merge(h.index, upstream_pairs(h)).select("fork_id", "result")
@@ -155,6 +165,7 @@ def repo_divergence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- gates into fork tip ----------------------------------------------------------
 
 def gate_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per planned gate, the paths whose three-way outcome is not 'same', with the policy's resolution of conflicts."""
     h = history(spark, data_dir)
     three = three_way(h, "gates").filter(F.col("outcome") != "same")
     pol = policy(h, "gates").select(*GATES, "path", "resolution")
@@ -162,16 +173,19 @@ def gate_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def progress(h: History, suite: str) -> DataFrame:
+    """merge_progress rows for one suite."""
     plan = h.plan
     conflicted = three_way(h, "gates").filter(F.col("outcome") == "conflict").select(*GATES).distinct()
     return planning.merge_progress(plan, conflicted, h.table("check_runs"), suite)
 
 
 def merge_progress(spark: SparkSession, data_dir: str, suite: str = "unit") -> DataFrame:
+    """Each batch's status from predicted gate conflicts and the latest recorded check; the first batch that is not accepted blocks the rest."""
     return progress(history(spark, data_dir), suite)
 
 
 def check_coverage(spark: SparkSession, data_dir: str, suite: str = "unit") -> DataFrame:
+    """Per fork with a plan: gates, gates with a recorded run for the suite, and gates whose latest run passed."""
     h = history(spark, data_dir)
     return checks.check_coverage(h.plan, h.table("check_runs"), suite)
 

@@ -76,6 +76,7 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 

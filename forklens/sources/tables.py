@@ -49,6 +49,7 @@ HISTORY_TABLES = ("commits", "commit_parents", "tree_entries", "refs")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lies in an export folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
