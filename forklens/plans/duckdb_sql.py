@@ -568,6 +568,59 @@ SELECT fork_id, batch_no,
   (max(sha) FILTER (WHERE hit) IS NOT NULL AND count(*) FILTER (WHERE NOT hit) = 0) AS swept
 FROM tb GROUP BY fork_id, batch_no"""
 
+NEXT_STEP_AFTER_MERGE = _with("after_merge", "changes", "watch") + """, firsts AS (
+  SELECT m.fork_id, a.sha AS next_sha FROM oldest_merge m LEFT JOIN after_merge a ON a.fork_id = m.fork_id AND a.pos = 1
+  WHERE m.merge_sha IS NOT NULL)
+SELECT f.fork_id, f.next_sha,
+  CASE WHEN f.next_sha IS NULL THEN NULL ELSE EXISTS (
+    SELECT 1 FROM changes c JOIN ok o ON o.repo_id = c.repo_id
+    JOIN watch w ON w.fork_id = f.fork_id AND w.path = c.path
+    WHERE o.fork_id = f.fork_id AND c.sha = f.next_sha) END AS is_hit
+FROM firsts f"""
+
+# Every gate merged into its fork tip: bases from a walk seeded by the gates
+# and the fork tips, then the same path-by-path comparison and policy.
+GATE_MERGE_PREVIEW = _with("plan", "ok", "te", "watch", "edges") + """, gp AS (
+  SELECT p.fork_id, p.batch_no, o.repo_id, o.fork_sha AS ours, p.gate_sha AS theirs
+  FROM plan p JOIN ok o USING (fork_id) WHERE p.gate_sha IS NOT NULL),
+seeds AS (SELECT DISTINCT repo_id, ours AS tip FROM gp UNION SELECT DISTINCT repo_id, theirs FROM gp),
+ga(repo_id, tip, sha) AS (
+  SELECT s.repo_id, s.tip, s.tip FROM seeds s JOIN c1 c ON c.repo_id = s.repo_id AND c.sha = s.tip
+  UNION SELECT a.repo_id, a.tip, e.parent_sha FROM ga a JOIN edges e ON e.repo_id = a.repo_id AND e.sha = a.sha),
+gc AS (SELECT g.fork_id, g.batch_no, g.repo_id, a.sha FROM gp g
+  JOIN ga a ON a.repo_id = g.repo_id AND a.tip = g.ours
+  JOIN ga b ON b.repo_id = g.repo_id AND b.tip = g.theirs AND b.sha = a.sha),
+gb AS (SELECT c.* FROM gc c WHERE NOT EXISTS (
+  SELECT 1 FROM commit_parents p JOIN gc c2 ON c2.fork_id = c.fork_id AND c2.batch_no = c.batch_no AND c2.sha = p.sha
+  WHERE p.repo_id = c.repo_id AND p.parent_sha = c.sha)),
+gbest AS (SELECT fork_id, batch_no, sha AS base FROM (
+  SELECT b.*, row_number() OVER (PARTITION BY b.fork_id, b.batch_no ORDER BY k.commit_ts DESC, b.sha DESC) AS r
+  FROM gb b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.sha) WHERE r = 1),
+roles AS (
+  SELECT g.fork_id, g.batch_no, g.repo_id, 'b' AS role, x.base AS sha FROM gp g JOIN gbest x USING (fork_id, batch_no)
+  UNION ALL SELECT fork_id, batch_no, repo_id, 'o', ours FROM gp
+  UNION ALL SELECT fork_id, batch_no, repo_id, 't', theirs FROM gp),
+blobs AS (
+  SELECT r.fork_id, r.batch_no, t.path,
+    max(CASE WHEN r.role = 'b' THEN t.blob_id END) AS b,
+    max(CASE WHEN r.role = 'o' THEN t.blob_id END) AS o,
+    max(CASE WHEN r.role = 't' THEN t.blob_id END) AS t
+  FROM roles r JOIN te t ON t.repo_id = r.repo_id AND t.sha = r.sha GROUP BY r.fork_id, r.batch_no, t.path),
+labelled AS (
+  SELECT fork_id, batch_no, path,
+    CASE WHEN o IS NOT DISTINCT FROM t THEN 'same' WHEN b IS NOT DISTINCT FROM t THEN 'ours'
+         WHEN b IS NOT DISTINCT FROM o THEN 'theirs' ELSE 'conflict' END AS outcome,
+    CASE WHEN o IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM o THEN NULL
+         WHEN b IS NULL THEN 'add_add' WHEN o IS NULL THEN 'delete_modify'
+         WHEN t IS NULL THEN 'modify_delete' ELSE 'modify_modify' END AS kind
+  FROM blobs)
+SELECT l.fork_id, l.batch_no, l.path, l.outcome, l.kind,
+  CASE WHEN l.outcome <> 'conflict' THEN NULL
+       WHEN EXISTS (SELECT 1 FROM path_rules r WHERE r.fork_id = l.fork_id AND r.path = l.path AND r.rule = 'keep_ours') THEN 'ours'
+       WHEN EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = l.fork_id AND w.path = l.path) THEN 'manual'
+       ELSE 'theirs' END AS resolution
+FROM labelled l WHERE l.outcome <> 'same'"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -619,4 +672,6 @@ BY_JOB: dict[str, str] = {
     "file_log_lines": FILE_LOG_LINES,
     "conflict_hotspots_top": CONFLICT_HOTSPOTS_TOP,
     "tag_catch_up_plan": TAG_CATCH_UP_PLAN,
+    "next_step_after_merge": NEXT_STEP_AFTER_MERGE,
+    "gate_merge_preview": GATE_MERGE_PREVIEW,
 }
