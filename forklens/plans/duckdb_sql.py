@@ -263,6 +263,82 @@ _CTES: dict[str, tuple[str, tuple[str, ...]]] = {
            LEFT JOIN pending p ON p.fork_id = o.fork_id GROUP BY o.fork_id""",
         ("ok", "pending"),
     ),
+    # Every gate merged into its fork tip: a walk seeded by the gates and the
+    # fork tips, bases, then the same path-by-path comparison and policy.
+    "gp": (
+        """SELECT p.fork_id, p.batch_no, o.repo_id, o.fork_sha AS ours, p.gate_sha AS theirs
+           FROM plan p JOIN ok o USING (fork_id) WHERE p.gate_sha IS NOT NULL""",
+        ("plan", "ok"),
+    ),
+    "gseeds": ("""SELECT DISTINCT repo_id, ours AS tip FROM gp UNION SELECT DISTINCT repo_id, theirs FROM gp""", ("gp",)),
+    "ga": (
+        """SELECT s.repo_id, s.tip, s.tip AS sha FROM gseeds s JOIN c1 c ON c.repo_id = s.repo_id AND c.sha = s.tip
+           UNION SELECT a.repo_id, a.tip, e.parent_sha FROM ga a JOIN edges e ON e.repo_id = a.repo_id AND e.sha = a.sha""",
+        ("gseeds", "c1", "edges"),
+    ),
+    "gc": (
+        """SELECT g.fork_id, g.batch_no, g.repo_id, a.sha FROM gp g
+           JOIN ga a ON a.repo_id = g.repo_id AND a.tip = g.ours
+           JOIN ga b ON b.repo_id = g.repo_id AND b.tip = g.theirs AND b.sha = a.sha""",
+        ("gp", "ga"),
+    ),
+    "gbest": (
+        """SELECT fork_id, batch_no, sha AS base FROM (
+             SELECT b.*, row_number() OVER (PARTITION BY b.fork_id, b.batch_no ORDER BY k.commit_ts DESC, b.sha DESC) AS r
+             FROM (SELECT c.* FROM gc c WHERE NOT EXISTS (
+                     SELECT 1 FROM commit_parents p JOIN gc c2
+                       ON c2.fork_id = c.fork_id AND c2.batch_no = c.batch_no AND c2.sha = p.sha
+                     WHERE p.repo_id = c.repo_id AND p.parent_sha = c.sha)) b
+             JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.sha) WHERE r = 1""",
+        ("gc", "c1"),
+    ),
+    "gpreview": (
+        """WITH roles AS (
+             SELECT g.fork_id, g.batch_no, g.repo_id, 'b' AS role, x.base AS sha FROM gp g JOIN gbest x USING (fork_id, batch_no)
+             UNION ALL SELECT fork_id, batch_no, repo_id, 'o', ours FROM gp
+             UNION ALL SELECT fork_id, batch_no, repo_id, 't', theirs FROM gp),
+           blobs AS (
+             SELECT r.fork_id, r.batch_no, t.path,
+               max(CASE WHEN r.role = 'b' THEN t.blob_id END) AS b,
+               max(CASE WHEN r.role = 'o' THEN t.blob_id END) AS o,
+               max(CASE WHEN r.role = 't' THEN t.blob_id END) AS t
+             FROM roles r JOIN te t ON t.repo_id = r.repo_id AND t.sha = r.sha GROUP BY r.fork_id, r.batch_no, t.path),
+           labelled AS (
+             SELECT fork_id, batch_no, path,
+               CASE WHEN o IS NOT DISTINCT FROM t THEN 'same' WHEN b IS NOT DISTINCT FROM t THEN 'ours'
+                    WHEN b IS NOT DISTINCT FROM o THEN 'theirs' ELSE 'conflict' END AS outcome,
+               CASE WHEN o IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM o THEN NULL
+                    WHEN b IS NULL THEN 'add_add' WHEN o IS NULL THEN 'delete_modify'
+                    WHEN t IS NULL THEN 'modify_delete' ELSE 'modify_modify' END AS kind
+             FROM blobs)
+           SELECT l.fork_id, l.batch_no, l.path, l.outcome, l.kind,
+             CASE WHEN l.outcome <> 'conflict' THEN NULL
+                  WHEN EXISTS (SELECT 1 FROM path_rules r WHERE r.fork_id = l.fork_id AND r.path = l.path
+                               AND r.rule = 'keep_ours') THEN 'ours'
+                  WHEN EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = l.fork_id AND w.path = l.path) THEN 'manual'
+                  ELSE 'theirs' END AS resolution
+           FROM labelled l WHERE l.outcome <> 'same'""",
+        ("gp", "gbest", "te", "watch"),
+    ),
+    # Batch statuses for suite 'unit': the first batch not accepted blocks the rest.
+    "gstatus": (
+        """WITH own AS (
+             SELECT p.fork_id, p.batch_no, p.gate_sha, l.run_id,
+               CASE WHEN p.gate_sha IS NULL THEN 'accepted'
+                    WHEN EXISTS (SELECT 1 FROM gpreview g WHERE g.fork_id = p.fork_id AND g.batch_no = p.batch_no
+                                 AND g.outcome = 'conflict') THEN 'conflict'
+                    WHEN l.run_id IS NULL THEN 'unchecked'
+                    WHEN l.exit_code IS NULL OR l.exit_code <> 0 THEN 'check_failed'
+                    ELSE 'accepted' END AS st
+             FROM plan p LEFT JOIN latest_runs l ON l.fork_id = p.fork_id AND l.sha = p.gate_sha AND l.suite = 'unit'),
+           blk AS (SELECT fork_id, min(batch_no) AS stop FROM own WHERE st <> 'accepted' GROUP BY fork_id),
+           fin AS (SELECT o.*, CASE WHEN b.stop IS NOT NULL AND o.batch_no > b.stop THEN 'not_reached' ELSE o.st END AS status
+                   FROM own o LEFT JOIN blk b USING (fork_id))
+           SELECT fork_id, batch_no, gate_sha, status,
+             CASE WHEN status = 'check_failed' OR (status = 'accepted' AND gate_sha IS NOT NULL) THEN run_id END AS run_id
+           FROM fin""",
+        ("plan", "gpreview", "latest_runs"),
+    ),
     "latest_runs": (
         """SELECT fork_id, sha, suite, max(run_id) AS run_id, arg_max_null(exit_code, run_id) AS exit_code,
              count(*) AS n_runs
@@ -285,11 +361,12 @@ def _with(*names: str) -> str:
 
     for n in names:
         visit(n)
-    recursive = {"anc", "merge_anc"}
+    recursive = {"anc", "merge_anc", "ga"}
     parts = []
     for n in order:
         body = _CTES[n][0]
-        head = f"{n}(repo_id, tip, sha)" if n == "anc" else f"{n}(tip, repo_id, sha)" if n == "merge_anc" else n
+        heads = {"anc": "anc(repo_id, tip, sha)", "ga": "ga(repo_id, tip, sha)", "merge_anc": "merge_anc(tip, repo_id, sha)"}
+        head = heads.get(n, n)
         parts.append(f"{head} AS (\n{body}\n)")
     kw = "WITH RECURSIVE" if recursive & set(order) else "WITH"
     return f"{kw} " + ",\n".join(parts) + "\n"
@@ -578,48 +655,12 @@ SELECT f.fork_id, f.next_sha,
     WHERE o.fork_id = f.fork_id AND c.sha = f.next_sha) END AS is_hit
 FROM firsts f"""
 
-# Every gate merged into its fork tip: bases from a walk seeded by the gates
-# and the fork tips, then the same path-by-path comparison and policy.
-GATE_MERGE_PREVIEW = _with("plan", "ok", "te", "watch", "edges") + """, gp AS (
-  SELECT p.fork_id, p.batch_no, o.repo_id, o.fork_sha AS ours, p.gate_sha AS theirs
-  FROM plan p JOIN ok o USING (fork_id) WHERE p.gate_sha IS NOT NULL),
-seeds AS (SELECT DISTINCT repo_id, ours AS tip FROM gp UNION SELECT DISTINCT repo_id, theirs FROM gp),
-ga(repo_id, tip, sha) AS (
-  SELECT s.repo_id, s.tip, s.tip FROM seeds s JOIN c1 c ON c.repo_id = s.repo_id AND c.sha = s.tip
-  UNION SELECT a.repo_id, a.tip, e.parent_sha FROM ga a JOIN edges e ON e.repo_id = a.repo_id AND e.sha = a.sha),
-gc AS (SELECT g.fork_id, g.batch_no, g.repo_id, a.sha FROM gp g
-  JOIN ga a ON a.repo_id = g.repo_id AND a.tip = g.ours
-  JOIN ga b ON b.repo_id = g.repo_id AND b.tip = g.theirs AND b.sha = a.sha),
-gb AS (SELECT c.* FROM gc c WHERE NOT EXISTS (
-  SELECT 1 FROM commit_parents p JOIN gc c2 ON c2.fork_id = c.fork_id AND c2.batch_no = c.batch_no AND c2.sha = p.sha
-  WHERE p.repo_id = c.repo_id AND p.parent_sha = c.sha)),
-gbest AS (SELECT fork_id, batch_no, sha AS base FROM (
-  SELECT b.*, row_number() OVER (PARTITION BY b.fork_id, b.batch_no ORDER BY k.commit_ts DESC, b.sha DESC) AS r
-  FROM gb b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.sha) WHERE r = 1),
-roles AS (
-  SELECT g.fork_id, g.batch_no, g.repo_id, 'b' AS role, x.base AS sha FROM gp g JOIN gbest x USING (fork_id, batch_no)
-  UNION ALL SELECT fork_id, batch_no, repo_id, 'o', ours FROM gp
-  UNION ALL SELECT fork_id, batch_no, repo_id, 't', theirs FROM gp),
-blobs AS (
-  SELECT r.fork_id, r.batch_no, t.path,
-    max(CASE WHEN r.role = 'b' THEN t.blob_id END) AS b,
-    max(CASE WHEN r.role = 'o' THEN t.blob_id END) AS o,
-    max(CASE WHEN r.role = 't' THEN t.blob_id END) AS t
-  FROM roles r JOIN te t ON t.repo_id = r.repo_id AND t.sha = r.sha GROUP BY r.fork_id, r.batch_no, t.path),
-labelled AS (
-  SELECT fork_id, batch_no, path,
-    CASE WHEN o IS NOT DISTINCT FROM t THEN 'same' WHEN b IS NOT DISTINCT FROM t THEN 'ours'
-         WHEN b IS NOT DISTINCT FROM o THEN 'theirs' ELSE 'conflict' END AS outcome,
-    CASE WHEN o IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM t OR b IS NOT DISTINCT FROM o THEN NULL
-         WHEN b IS NULL THEN 'add_add' WHEN o IS NULL THEN 'delete_modify'
-         WHEN t IS NULL THEN 'modify_delete' ELSE 'modify_modify' END AS kind
-  FROM blobs)
-SELECT l.fork_id, l.batch_no, l.path, l.outcome, l.kind,
-  CASE WHEN l.outcome <> 'conflict' THEN NULL
-       WHEN EXISTS (SELECT 1 FROM path_rules r WHERE r.fork_id = l.fork_id AND r.path = l.path AND r.rule = 'keep_ours') THEN 'ours'
-       WHEN EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = l.fork_id AND w.path = l.path) THEN 'manual'
-       ELSE 'theirs' END AS resolution
-FROM labelled l WHERE l.outcome <> 'same'"""
+GATE_MERGE_PREVIEW = _with("gpreview") + "SELECT fork_id, batch_no, path, outcome, kind, resolution FROM gpreview"
+
+MERGE_PROGRESS = _with("gstatus") + "SELECT fork_id, batch_no, gate_sha, status, run_id FROM gstatus"
+
+CATCH_UP_PLAN = _with("gstatus") + """SELECT p.fork_id, p.batch_no, p.n_clean, p.first_clean, p.last_clean, p.gate_sha, p.swept, s.status
+FROM plan p JOIN gstatus s USING (fork_id, batch_no)"""
 
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
@@ -674,4 +715,6 @@ BY_JOB: dict[str, str] = {
     "tag_catch_up_plan": TAG_CATCH_UP_PLAN,
     "next_step_after_merge": NEXT_STEP_AFTER_MERGE,
     "gate_merge_preview": GATE_MERGE_PREVIEW,
+    "merge_progress": MERGE_PROGRESS,
+    "catch_up_plan": CATCH_UP_PLAN,
 }
