@@ -89,3 +89,22 @@ def test_fork_behind_monitor(spark, which, request, tmp_path):
     repos = dict(con.sql("SELECT fork_id, repo_id FROM forks").fetchall())
     expected = {(f, n, last.get((repos[f], ups[f]), (None,))[0]) for f, n in behind.items()}
     assert got == expected
+
+
+def test_ingest_resumes_with_new_files(spark, sf01, tmp_path):
+    """Input arriving in two files: the restarted stream picks up only the
+    second file and ends with the same table as one pass over both."""
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "export"
+    table_dir = folder / "commits.parquet"
+    table_dir.mkdir(parents=True)
+    rows = pq.read_table(f"{sf01}/commits.parquet")
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), table_dir / "part-0.parquet")
+    out = str(tmp_path / "ingest")
+    streams.commit_ingest_stream(spark, str(folder), out_dir=out).count()
+    pq.write_table(rows.slice(half), table_dir / "part-1.parquet")
+    resumed = sorted(map(tuple, streams.commit_ingest_stream(spark, str(folder), out_dir=out).collect()), key=str)
+    whole = sorted(map(tuple, streams.commit_ingest_stream(spark, sf01, out_dir=str(tmp_path / "whole")).collect()), key=str)
+    assert resumed == whole
