@@ -68,8 +68,9 @@ def _rank_segments(keys: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
     )
     nodes = cut_lineage(nodes)
     # Pointer jumping: nxt <- nxt.nxt, d <- d + nxt.d until every pointer
-    # reaches its segment base.
-    while True:
+    # reaches its segment base.  Each round halves the remaining distance, so
+    # MAX_ROUNDS rounds cover any acyclic history; more means a cycle.
+    for _ in range(MAX_ROUNDS):
         hop = nodes.select(
             "repo_id",
             F.col("sha").alias("nxt"),
@@ -90,6 +91,8 @@ def _rank_segments(keys: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFr
         if nodes.filter("moved").limit(1).count() == 0:
             break
         nodes = nodes.drop("moved")
+    else:
+        raise RuntimeError("parent links form a cycle: the history is not a DAG")
     members = nodes.select(
         "repo_id", "sha", F.coalesce("nxt", "sha").alias("seg"), F.col("d").alias("rank")
     )
@@ -122,7 +125,7 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
     closure = cut_lineage(step)
     steps = closure.select("repo_id", "seg", "anc")
     delta = closure
-    while True:
+    for _ in range(MAX_ROUNDS):
         left = delta.select("repo_id", "seg", F.col("anc").alias("mid"), F.col("w").alias("w1"))
         right = closure.select(
             "repo_id", F.col("seg").alias("mid"), "anc", "anc_len", F.col("w").alias("w2")
@@ -152,9 +155,11 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
         if delta.limit(1).count() == 0:
             return closure, steps
         delta = cut_lineage(delta)
+    raise RuntimeError("segment graph closure did not converge: the history has a cycle")
 
 
 LOCAL_LIMIT = 200_000
+MAX_ROUNDS = 64
 LOCAL_SEGMENTS = 3_000
 RANK_BUCKET = 1024
 

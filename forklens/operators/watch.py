@@ -140,7 +140,9 @@ def _follow(nodes: DataFrame) -> DataFrame:
     O(log length) rounds.
     """
     nodes = cut_lineage(nodes)
-    while nodes.filter(F.col("nxt").isNotNull()).limit(1).count() > 0:
+    for _ in range(64):
+        if nodes.filter(F.col("nxt").isNotNull()).limit(1).count() == 0:
+            return nodes
         hop = nodes.select(
             "fork_id", F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("tail").alias("tail2"), F.col("n").alias("n2")
         )
@@ -155,7 +157,7 @@ def _follow(nodes: DataFrame) -> DataFrame:
                 F.when(moved, F.col("n") + F.col("n2")).otherwise(F.col("n")).alias("n"),
             )
         )
-    return nodes
+    raise RuntimeError("rename trails form a cycle")
 
 
 def watched_path_renames(watch: DataFrame, pending: DataFrame, renames: DataFrame) -> DataFrame:
