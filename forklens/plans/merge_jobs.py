@@ -136,7 +136,8 @@ def conflict_hotspots_top(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """
     h = history(spark, data_dir)
     conflicts = three_way(h, "upstream").filter(F.col("outcome") == "conflict")
-    counts = conflicts.groupBy("repo_id", "path").agg(F.count_distinct("fork_id").alias("n_forks"))
+    # A pair has one row per path, so counting rows counts forks.
+    counts = conflicts.groupBy("repo_id", "path").agg(F.count(F.lit(1)).alias("n_forks"))
     w = Window.partitionBy("repo_id").orderBy(F.col("n_forks").desc(), F.col("path").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("repo_id", F.col("rank").cast("int").alias("rank"), "path", "n_forks")
