@@ -93,3 +93,18 @@ def test_exported_changes_replace_computed_diffs(spark, sf001, tmp_path):
     j.changed_paths(spark, sf001).write.parquet(str(folder / "changes.parquet"))
     for job in (j.flag_watched_commits, j.exact_renames, j.watched_changes, approx_jobs.approx_hot_paths):
         assert sorted(job(spark, str(folder)).collect()) == sorted(job(spark, sf001).collect())
+
+
+def test_command_line_lists_and_runs_a_job(spark, sf001, tmp_path, capsys):
+    from forklens.__main__ import available, main
+
+    assert {"merge_plan", "pending_commits", "commit_ingest_stream"} <= set(available())
+    assert main(["--list"]) == 0
+    assert "merge_plan" in capsys.readouterr().out
+    out = str(tmp_path / "plan")
+    assert main(["merge_plan", sf001, out]) == 0
+    assert spark.read.parquet(out).count() == j_count(spark, sf001)
+
+
+def j_count(spark, folder):
+    return jobs.merge_plan(spark, folder).count()
