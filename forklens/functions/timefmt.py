@@ -19,8 +19,3 @@ def micros_between(start: str, end: str) -> Column:
 def floor_div(micros: Column, unit_micros: int) -> Column:
     """Whole units, rounded down (toward minus infinity)."""
     return F.floor(micros / F.lit(unit_micros)).cast("bigint")
-
-
-def local_wall_time(ts: str, offset_min: str) -> Column:
-    """UTC wall time shifted by an offset in minutes."""
-    return F.col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.col(offset_min).cast("bigint"), F.lit(0))

@@ -166,8 +166,3 @@ class History:
 
     def commit_attr(self, *cols: str) -> DataFrame:
         return self.commits.select("repo_id", "sha", *cols)
-
-
-def lit_null(dtype: str):
-    """A typed null literal."""
-    return F.lit(None).cast(dtype)
