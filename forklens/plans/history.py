@@ -16,7 +16,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forklens.operators import changes as ch
 from forklens.operators import graph, planning
