@@ -160,7 +160,7 @@ def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> t
 
 LOCAL_LIMIT = 200_000
 MAX_ROUNDS = 64
-LOCAL_SEGMENTS = 3_000
+LOCAL_SEGMENTS = 1_500
 RANK_BUCKET = 1024
 
 # The grouped pandas step runs in Python workers.  Pickling this module's
