@@ -95,3 +95,13 @@ def test_merge_progress_walk(spark, which, request):
             expected.add((fork, b.batch_no, b.gate_sha, status, run))
     got = {tuple(r) for r in merge_jobs.merge_progress(spark, folder).collect()}
     assert got == expected
+
+
+def test_upstream_refresh_over_the_whole_crawl(spark, sf01, tmp_path):
+    import datetime as dt
+
+    t = brute.Tables(sf01)
+    (lo, hi), = t.q("SELECT min(received_ts), greatest(max(received_ts), (SELECT max(seen_ts) FROM commits)) FROM ref_updates")
+    t0, t1 = lo + (hi - lo) / 3, hi + dt.timedelta(days=1)
+    got = {tuple(r) for r in refresh_jobs.upstream_refresh(spark, sf01, t0, t1, out_dir=str(tmp_path / "r")).collect()}
+    assert got == brute.advance(t, t0, t1)
