@@ -43,6 +43,7 @@ def test_swapping_sides_keeps_conflicts(spark, sf01):
     flip = {"ours": "theirs", "theirs": "ours"}
     left = {(r.fork_id, r.path, r.outcome, r.kind) for r in a.collect()}
     right = {(r.fork_id, r.path, flip.get(r.outcome, r.outcome), r.kind) for r in b.collect()}
+
     def conflicts(rows):
         return {(f, p) for f, p, o, _ in rows if o == "conflict"}
 
