@@ -29,16 +29,34 @@ def pending_bounds(index: ReachIndex, forks: DataFrame) -> DataFrame:
     return ReachIndex.minus(up, own, ["fork_id"])
 
 
+TIPS = ["fork_sha", "upstream_sha"]
+
+
+def pending_by_tips(index: ReachIndex, forks: DataFrame) -> DataFrame:
+    """Bounds of upstream minus fork ancestors per distinct (repo_id,
+    fork_sha, upstream_sha): (repo_id, fork_sha, upstream_sha, seg, hi, lo).
+
+    Forks sitting at the same two tips share one pending set (every fork at
+    the upstream tip, for one), so the set algebra runs once per distinct
+    pair of tips and is fanned out to forks afterwards.
+    """
+    pairs = forks.select("repo_id", *TIPS).distinct()
+    up = index.bounds(pairs.withColumn("sha", F.col("upstream_sha")))
+    own = index.bounds(pairs.withColumn("sha", F.col("fork_sha")))
+    return ReachIndex.minus(up, own, TIPS)
+
+
 def pending_commits(index: ReachIndex, forks: DataFrame, commits: DataFrame) -> DataFrame:
     """(fork_id, repo_id, pos, sha, commit_ts): commits the fork lacks, oldest first.
 
     ``forks`` are resolved forks (fork_sha, upstream_sha).  pos runs from 1
     by (commit_ts, sha).  ``commits`` is one row per commit (repo_id, sha,
-    commit_ts).
+    commit_ts).  Expansion and numbering run once per distinct pair of tips.
     """
-    rows = index.expand(pending_bounds(index, forks), lo_col="lo")
+    rows = index.expand(pending_by_tips(index, forks), lo_col="lo")
     rows = rows.join(commits.select("repo_id", "sha", "commit_ts"), ["repo_id", "sha"])
-    return number_within(rows, ["fork_id"], ["commit_ts", "sha"]).select(
+    numbered = number_within(rows, ["repo_id", *TIPS], ["commit_ts", "sha"])
+    return forks.select("fork_id", "repo_id", *TIPS).join(numbered, ["repo_id", *TIPS]).select(
         "fork_id", "repo_id", F.col("pos").cast("int").alias("pos"), "sha", "commit_ts"
     )
 
@@ -52,17 +70,26 @@ def count_per_fork(bounds: DataFrame, forks: DataFrame, name: str, lo_col: str |
 
 
 def commits_behind(index: ReachIndex, forks: DataFrame) -> DataFrame:
-    """(fork_id, n_behind)."""
-    return count_per_fork(pending_bounds(index, forks), forks, "n_behind", "lo")
+    """(fork_id, n_behind), counted on bounds once per distinct pair of tips."""
+    counts = ReachIndex.count(pending_by_tips(index, forks), ["repo_id", *TIPS], "lo")
+    per_fork = forks.select("fork_id", "repo_id", *TIPS).join(counts, ["repo_id", *TIPS], "left")
+    return per_fork.select("fork_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_behind"))
 
 
 def ahead_behind(index: ReachIndex, forks: DataFrame) -> DataFrame:
-    """(fork_id, n_behind, n_ahead)."""
-    up = tip_bounds(index, forks, "upstream_sha")
-    own = tip_bounds(index, forks, "fork_sha")
-    behind = count_per_fork(ReachIndex.minus(up, own, ["fork_id"]), forks, "n_behind", "lo")
-    ahead = count_per_fork(ReachIndex.minus(own, up, ["fork_id"]), forks, "n_ahead", "lo")
-    return behind.join(ahead, "fork_id")
+    """(fork_id, n_behind, n_ahead), counted on bounds once per distinct pair of tips."""
+    pairs = forks.select("repo_id", *TIPS).distinct()
+    up = index.bounds(pairs.withColumn("sha", F.col("upstream_sha")))
+    own = index.bounds(pairs.withColumn("sha", F.col("fork_sha")))
+    keys = ["repo_id", *TIPS]
+    behind = ReachIndex.count(ReachIndex.minus(up, own, TIPS), keys, "lo").withColumnRenamed("n", "b")
+    ahead = ReachIndex.count(ReachIndex.minus(own, up, TIPS), keys, "lo").withColumnRenamed("n", "a")
+    per_fork = forks.select("fork_id", *keys).join(behind, keys, "left").join(ahead, keys, "left")
+    return per_fork.select(
+        "fork_id",
+        F.coalesce(F.col("b"), F.lit(0)).cast("bigint").alias("n_behind"),
+        F.coalesce(F.col("a"), F.lit(0)).cast("bigint").alias("n_ahead"),
+    )
 
 
 def commits_to_tag(index: ReachIndex, forks: DataFrame) -> DataFrame:
