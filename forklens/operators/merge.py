@@ -27,15 +27,21 @@ def classify_merge(index: ReachIndex, pairs: DataFrame) -> DataFrame:
 
 
 def merge_base(index: ReachIndex, pairs: DataFrame, keys: list[str], commits: DataFrame) -> DataFrame:
-    """(keys.., base_sha, n_bases) per pair; the latest base by (commit_ts, sha)."""
-    bases = index.merge_bases(pairs, keys).join(
+    """(keys.., base_sha, n_bases) per pair; the latest base by (commit_ts, sha).
+
+    Bases depend only on the two commits, so they are found once per
+    distinct (repo_id, ours_sha, theirs_sha) and fanned out to the pairs.
+    """
+    tips = ["repo_id", "ours_sha", "theirs_sha"]
+    distinct = pairs.select(*tips).distinct()
+    bases = index.merge_bases(distinct, ["ours_sha", "theirs_sha"]).join(
         commits.select("repo_id", F.col("sha").alias("base_sha"), "commit_ts"), ["repo_id", "base_sha"]
     )
-    best = bases.groupBy(*keys).agg(
+    best = bases.groupBy(*tips).agg(
         F.max_by("base_sha", F.struct("commit_ts", "base_sha")).alias("base_sha"),
         F.count(F.lit(1)).alias("n_bases"),
     )
-    return pairs.select(*keys).join(best, keys, "left").select(
+    return pairs.select(*keys, *tips).join(best, tips, "left").select(
         *keys, "base_sha", F.coalesce("n_bases", F.lit(0)).cast("bigint").alias("n_bases")
     )
 
