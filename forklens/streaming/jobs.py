@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forklens.operators import checks, graph
 from forklens.operators.refs import DEFAULT_UPSTREAM
 from forklens.sources.reports import output_dir
-from forklens.streaming.upsert_log import read_log, run_to_log, stream_table
+from forklens.streaming.upsert_log import stream_table, upsert_table
 
 COMMIT_KEYS = ["repo_id", "sha"]
 FIRST_SIGHTING = (
@@ -33,8 +33,7 @@ def first_sightings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
         F.min("seen_ts").alias("first_seen_ts"),
         F.count(F.lit(1)).alias("n_seen"),
     ).select(*COMMIT_KEYS, *[F.col(f"a.{c}").alias(c) for c in attrs], "first_seen_ts", "n_seen")
-    run_to_log(agg, out_dir)
-    return read_log(spark, out_dir, COMMIT_KEYS, FIRST_SIGHTING)
+    return upsert_table(agg, out_dir, COMMIT_KEYS, FIRST_SIGHTING)
 
 
 def commit_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,8 +73,7 @@ def first_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     agg = pushes.groupBy("update_id").agg(
         F.min_by(F.struct(*rest), "received_ts").alias("a"), F.min("received_ts").alias("received_ts")
     ).select("update_id", *[F.col(f"a.{c}").alias(c) for c in rest], "received_ts")
-    run_to_log(agg, out_dir)
-    return read_log(spark, out_dir, ["update_id"], UPDATE_SCHEMA)
+    return upsert_table(agg, out_dir, ["update_id"], UPDATE_SCHEMA)
 
 
 def ref_update_stream_classify(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,8 +113,7 @@ def check_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         F.max(F.struct("run_id", "exit_code")).alias("r"), F.count(F.lit(1)).alias("n_runs")
     )
     target = output_dir(spark, "check_status_stream", out_dir, data_dir)
-    run_to_log(agg, target)
-    cur = read_log(spark, target, ["fork_id", "sha", "suite"], STATUS_SCHEMA)
+    cur = upsert_table(agg, target, ["fork_id", "sha", "suite"], STATUS_SCHEMA)
     return cur.select(
         "fork_id",
         "sha",
@@ -144,8 +141,7 @@ def fork_behind_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str
     pushes = stream_table(spark, data_dir, "ref_updates")
     agg = pushes.groupBy("repo_id", "ref_name").agg(F.max(F.struct("pushed_ts", "update_id", "new_sha")).alias("last"))
     target = output_dir(spark, "fork_behind_monitor_stream", out_dir, data_dir)
-    run_to_log(agg, target)
-    last = read_log(spark, target, ["repo_id", "ref_name"], BRANCH_SCHEMA)
+    last = upsert_table(agg, target, ["repo_id", "ref_name"], BRANCH_SCHEMA)
     h = history(spark, data_dir)
     refs = h.table("refs")
     moved = last.select("repo_id", F.col("ref_name").alias("name"), F.col("last.new_sha").alias("new_sha"))

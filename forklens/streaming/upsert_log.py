@@ -64,13 +64,72 @@ def run_to_log(aggregated: DataFrame, out_dir: str) -> None:
     query.awaitTermination()
 
 
+COMPACT_EVERY = 20
+
+
+def _numbered_dirs(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """Ids of committed sub-folders ``<prefix><id>`` (with _SUCCESS) of ``parent``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[len(prefix):]))
+    return sorted(ids)
+
+
 def read_log(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The current table: per key, the row of the highest batch id."""
-    log_dir = f"{out_dir}/log"
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    """The current table: per key, the row of the highest batch id.
+
+    Reads the newest compacted snapshot, if any, plus the batches written
+    after it, so the read cost stays bounded however long the stream runs.
+    """
+    batches = _numbered_dirs(spark, f"{out_dir}/log", "batch=")
+    compacted = _numbered_dirs(spark, f"{out_dir}/compact", "upto=")
+    base = compacted[-1] if compacted else -1
+    parts = []
+    if base >= 0:
+        parts.append(spark.read.parquet(f"{out_dir}/compact/upto={base}").withColumn("batch", F.lit(base)))
+    later = [b for b in batches if b > base]
+    if later:
+        log = spark.read.option("basePath", f"{out_dir}/log").parquet(*[f"{out_dir}/log/batch={b}" for b in later])
+        parts.append(log.withColumn("batch", F.col("batch").cast("int")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = F.max_by(F.struct(*values), F.col("batch"))
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def compact_log(spark: SparkSession, out_dir: str, keys: list[str], schema: str, every: int = COMPACT_EVERY) -> None:
+    """Write the current table as ``compact/upto=<last batch>`` once ``every``
+    batches have arrived since the last snapshot.  Nothing is deleted: older
+    batches and snapshots stay, readers simply start from the newest
+    snapshot."""
+    batches = _numbered_dirs(spark, f"{out_dir}/log", "batch=")
+    compacted = _numbered_dirs(spark, f"{out_dir}/compact", "upto=")
+    base = compacted[-1] if compacted else -1
+    if not batches or len([b for b in batches if b > base]) < every:
+        return
+    upto = batches[-1]
+    target = f"{out_dir}/compact/upto={upto}"
+    if exists(spark, f"{target}/_SUCCESS"):
+        return
+    read_log(spark, out_dir, keys, schema).write.mode("append").parquet(target)
+
+
+def upsert_table(aggregated: DataFrame, out_dir: str, keys: list[str], schema: str) -> DataFrame:
+    """Run the stream over the available input, compact the log when due and
+    return the current table."""
+    spark = aggregated.sparkSession
+    run_to_log(aggregated, out_dir)
+    compact_log(spark, out_dir, keys, schema)
+    return read_log(spark, out_dir, keys, schema)

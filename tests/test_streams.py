@@ -108,3 +108,30 @@ def test_ingest_resumes_with_new_files(spark, sf01, tmp_path):
     resumed = sorted(map(tuple, streams.commit_ingest_stream(spark, str(folder), out_dir=out).collect()), key=str)
     whole = sorted(map(tuple, streams.commit_ingest_stream(spark, sf01, out_dir=str(tmp_path / "whole")).collect()), key=str)
     assert resumed == whole
+
+
+def test_compacted_log_reads_the_same(spark, sf01, tmp_path):
+    """A log compacted into a snapshot reads exactly as the batches did,
+    and batches after the snapshot still win."""
+    import pyarrow.parquet as pq
+
+    from forklens.streaming import upsert_log
+    from forklens.streaming.jobs import COMMIT_KEYS, FIRST_SIGHTING
+
+    folder = tmp_path / "export"
+    table_dir = folder / "commits.parquet"
+    table_dir.mkdir(parents=True)
+    rows = pq.read_table(f"{sf01}/commits.parquet")
+    third = rows.num_rows // 3
+    out = str(tmp_path / "ingest")
+    pq.write_table(rows.slice(0, third), table_dir / "part-0.parquet")
+    streams.commit_ingest_stream(spark, str(folder), out_dir=out).count()
+    pq.write_table(rows.slice(third, third), table_dir / "part-1.parquet")
+    before = sorted(map(tuple, streams.commit_ingest_stream(spark, str(folder), out_dir=out).collect()), key=str)
+    upsert_log.compact_log(spark, out, COMMIT_KEYS, FIRST_SIGHTING, every=1)
+    assert upsert_log._numbered_dirs(spark, f"{out}/compact", "upto=")
+    assert sorted(map(tuple, upsert_log.read_log(spark, out, COMMIT_KEYS, FIRST_SIGHTING).collect()), key=str) == before
+    pq.write_table(rows.slice(2 * third), table_dir / "part-2.parquet")
+    resumed = sorted(map(tuple, streams.commit_ingest_stream(spark, str(folder), out_dir=out).collect()), key=str)
+    whole = sorted(map(tuple, streams.commit_ingest_stream(spark, sf01, out_dir=str(tmp_path / "whole")).collect()), key=str)
+    assert resumed == whole
