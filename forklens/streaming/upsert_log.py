@@ -5,9 +5,13 @@ full current aggregate of every key that changed.  Each batch is written to
 its own folder ``log/batch=<id>``.  A batch replayed after a failure is
 skipped when its folder was committed; a replay of a batch that died while
 writing appends the same rows again, which readers absorb because every row
-of a key in one batch carries the same aggregate.  Readers resolve the table by taking, per key, the row of the
-highest batch id (merge on read); a periodic compaction may rewrite the log
-as one folder without changing what readers see.
+of a key in one batch carries the same aggregate.
+
+Readers resolve the table by taking, per key, the row of the highest batch
+id (merge on read).  Every COMPACT_EVERY batches the current table is
+written as a snapshot ``compact/upto=<batch>``; readers start from the
+newest snapshot and the batches after it, so reads stay bounded however
+long the stream runs.  Nothing is deleted.
 
 The query's checkpoint holds the source offsets and the aggregation state,
 so a stopped job resumes where it stopped: rows are neither lost nor
