@@ -339,6 +339,14 @@ _CTES: dict[str, tuple[str, tuple[str, ...]]] = {
            FROM fin""",
         ("plan", "gpreview", "latest_runs"),
     ),
+    # Commit subjects: first paragraph, one line, trimmed (not padded).
+    "subjects": (
+        """SELECT repo_id, sha, regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+             regexp_replace(message, '^\\s+', ''), '\r\n', '\n', 'g'), '\r', '\n', 'g'),
+             '\n[ \t\f\v]*(\n|$)(?s:.*)', ''), '\n', ' ', 'g'), '\\s+$', '') AS subj
+           FROM c1""",
+        ("c1",),
+    ),
     "latest_runs": (
         """SELECT fork_id, sha, suite, max(run_id) AS run_id, arg_max_null(exit_code, run_id) AS exit_code,
              count(*) AS n_runs
@@ -662,6 +670,32 @@ MERGE_PROGRESS = _with("gstatus") + "SELECT fork_id, batch_no, gate_sha, status,
 CATCH_UP_PLAN = _with("gstatus") + """SELECT p.fork_id, p.batch_no, p.n_clean, p.first_clean, p.last_clean, p.gate_sha, p.swept, s.status
 FROM plan p JOIN gstatus s USING (fork_id, batch_no)"""
 
+REVIEW_REPORT = _with("flags", "subjects") + """, first AS (SELECT fork_id, min(pos) AS pos FROM flags WHERE hit GROUP BY fork_id)
+SELECT f.fork_id, 1 AS line_no,
+  '*' || chr(9) || strftime(k.commit_ts + to_minutes(CAST(k.commit_tz_min AS BIGINT)), '%Y-%m-%dT%H:%M:%S')
+    || ' ' || substr(f.sha, 1, 6) || ' ' || rpad(s.subj, 40, ' ') AS line
+FROM first x JOIN flags f ON f.fork_id = x.fork_id AND f.pos = x.pos
+JOIN c1 k ON k.repo_id = f.repo_id AND k.sha = f.sha
+JOIN subjects s ON s.repo_id = f.repo_id AND s.sha = f.sha"""
+
+MERGE_SUMMARY = _with("gstatus", "subjects") + """, b AS (
+  SELECT p.*, o.fork_sha, o.repo_id, s.status FROM plan p JOIN ok o USING (fork_id) JOIN gstatus s USING (fork_id, batch_no)),
+lines AS (
+  SELECT fork_id, batch_no, 0 AS k, 'Automated merge (bulk) from: ' || chr(39) || substr(first_clean, 1, 6) || chr(39)
+    || ' to: ' || chr(39) || substr(last_clean, 1, 6) || chr(39) || ' into ' || substr(fork_sha, 1, 6) AS line
+    FROM b WHERE n_clean > 0
+  UNION ALL SELECT fork_id, batch_no, 1, 'Automated merge (gate) from: ' || chr(39) || substr(gate_sha, 1, 6) || chr(39)
+    || ' into ' || substr(fork_sha, 1, 6) FROM b WHERE gate_sha IS NOT NULL
+  UNION ALL SELECT b.fork_id, b.batch_no, 2, ' - Info : '
+    || strftime(k.author_ts + to_minutes(CAST(k.author_tz_min AS BIGINT)), '%Y-%m-%d %H:%M:%S')
+    || ' / ' || k.author_name || ' / ' || coalesce(k.author_email, '')
+    FROM b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.gate_sha
+  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || s.subj
+    FROM b JOIN subjects s ON s.repo_id = b.repo_id AND s.sha = b.gate_sha
+  UNION ALL SELECT fork_id, batch_no, 4, '!! ' || substr(coalesce(gate_sha, last_clean), 1, 6) || ' : ' || status FROM b)
+SELECT fork_id, batch_no, CAST(row_number() OVER (PARTITION BY fork_id ORDER BY batch_no, k) AS INTEGER) AS line_no, line
+FROM lines"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -717,4 +751,6 @@ BY_JOB: dict[str, str] = {
     "gate_merge_preview": GATE_MERGE_PREVIEW,
     "merge_progress": MERGE_PROGRESS,
     "catch_up_plan": CATCH_UP_PLAN,
+    "review_report": REVIEW_REPORT,
+    "merge_summary": MERGE_SUMMARY,
 }
