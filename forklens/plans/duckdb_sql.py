@@ -696,6 +696,15 @@ lines AS (
 SELECT fork_id, batch_no, CAST(row_number() OVER (PARTITION BY fork_id ORDER BY batch_no, k) AS INTEGER) AS line_no, line
 FROM lines"""
 
+FAILED_CHECK_REPORT = _with("gstatus") + """, l AS (
+  SELECT DISTINCT ON (run_id, seq) run_id, seq, line FROM check_logs
+  WHERE line IS NOT NULL AND line <> '' AND stream = 'stdout'
+    AND run_id IN (SELECT run_id FROM check_runs WHERE exit_code IS NULL OR exit_code <> 0)),
+n AS (SELECT run_id, line, row_number() OVER (PARTITION BY run_id ORDER BY seq) AS line_no FROM l)
+SELECT g.fork_id, g.gate_sha, g.run_id, CAST(n.line_no AS INTEGER) AS line_no,
+  '[' || lpad(CAST(n.line_no AS VARCHAR), CAST(greatest(4, length(CAST(n.line_no AS VARCHAR))) AS INTEGER), '0') || ']: ' || n.line AS line
+FROM gstatus g JOIN n ON n.run_id = g.run_id WHERE g.status = 'check_failed'"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -753,4 +762,5 @@ BY_JOB: dict[str, str] = {
     "catch_up_plan": CATCH_UP_PLAN,
     "review_report": REVIEW_REPORT,
     "merge_summary": MERGE_SUMMARY,
+    "failed_check_report": FAILED_CHECK_REPORT,
 }
