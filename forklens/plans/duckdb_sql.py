@@ -705,6 +705,43 @@ SELECT g.fork_id, g.gate_sha, g.run_id, CAST(n.line_no AS INTEGER) AS line_no,
   '[' || lpad(CAST(n.line_no AS VARCHAR), CAST(greatest(4, length(CAST(n.line_no AS VARCHAR))) AS INTEGER), '0') || ']: ' || n.line AS line
 FROM gstatus g JOIN n ON n.run_id = g.run_id WHERE g.status = 'check_failed'"""
 
+WRITE_FORK_REPORTS = _with("gstatus", "subjects", "changes", "watch") + """, first AS (
+  SELECT fork_id, min(pos) AS first_pos FROM flags WHERE hit GROUP BY fork_id),
+clean AS (
+  SELECT f.* FROM flags f LEFT JOIN first x USING (fork_id) WHERE x.first_pos IS NULL OR f.pos < x.first_pos),
+review AS (
+  SELECT c.fork_id, c.pos, 0 AS part, -1 AS parent_idx, '' AS path,
+    chr(9) || strftime(k.commit_ts + to_minutes(CAST(k.commit_tz_min AS BIGINT)), '%Y-%m-%dT%H:%M:%S')
+      || ' ' || substr(c.sha, 1, 6) || ' ' || rpad(s.subj, 40, ' ') AS line
+  FROM clean c JOIN c1 k ON k.repo_id = c.repo_id AND k.sha = c.sha
+  JOIN subjects s ON s.repo_id = c.repo_id AND s.sha = c.sha
+  UNION ALL
+  SELECT c.fork_id, c.pos, 1, d.parent_idx, d.path,
+    (CASE WHEN EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = c.fork_id AND w.path = d.path) THEN '*' ELSE '' END)
+      || chr(9) || chr(9) || d.path
+  FROM clean c JOIN changes d ON d.repo_id = c.repo_id AND d.sha = c.sha),
+b AS (
+  SELECT p.*, o.fork_sha, o.repo_id, s.status FROM plan p JOIN ok o USING (fork_id) JOIN gstatus s USING (fork_id, batch_no)),
+summary AS (
+  SELECT fork_id, batch_no, 0 AS k, 'Automated merge (bulk) from: ' || chr(39) || substr(first_clean, 1, 6) || chr(39)
+    || ' to: ' || chr(39) || substr(last_clean, 1, 6) || chr(39) || ' into ' || substr(fork_sha, 1, 6) AS line
+    FROM b WHERE n_clean > 0
+  UNION ALL SELECT fork_id, batch_no, 1, 'Automated merge (gate) from: ' || chr(39) || substr(gate_sha, 1, 6) || chr(39)
+    || ' into ' || substr(fork_sha, 1, 6) FROM b WHERE gate_sha IS NOT NULL
+  UNION ALL SELECT b.fork_id, b.batch_no, 2, ' - Info : '
+    || strftime(k.author_ts + to_minutes(CAST(k.author_tz_min AS BIGINT)), '%Y-%m-%d %H:%M:%S')
+    || ' / ' || k.author_name || ' / ' || coalesce(k.author_email, '')
+    FROM b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.gate_sha
+  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || s.subj
+    FROM b JOIN subjects s ON s.repo_id = b.repo_id AND s.sha = b.gate_sha
+  UNION ALL SELECT fork_id, batch_no, 4, '!! ' || substr(coalesce(gate_sha, last_clean), 1, 6) || ' : ' || status FROM b),
+all_lines AS (
+  SELECT fork_id, 0 AS section, pos AS a, part AS b2, parent_idx AS c, path AS d, line FROM review
+  UNION ALL SELECT fork_id, 1, batch_no, k, 0, '', line FROM summary)
+SELECT fork_id, CAST(count(*) AS BIGINT) AS n_lines,
+  arg_max(line, (section, a, b2, c, d)) AS last_line
+FROM all_lines GROUP BY fork_id"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -763,4 +800,5 @@ BY_JOB: dict[str, str] = {
     "review_report": REVIEW_REPORT,
     "merge_summary": MERGE_SUMMARY,
     "failed_check_report": FAILED_CHECK_REPORT,
+    "write_fork_reports": WRITE_FORK_REPORTS,
 }
