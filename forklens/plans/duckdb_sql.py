@@ -742,6 +742,38 @@ SELECT fork_id, CAST(count(*) AS BIGINT) AS n_lines,
   arg_max(line, (section, a, b2, c, d)) AS last_line
 FROM all_lines GROUP BY fork_id"""
 
+COMMIT_INGEST_STREAM = """SELECT repo_id, sha, arg_min(commit_ts, seen_ts) AS commit_ts, arg_min(commit_tz_min, seen_ts) AS commit_tz_min,
+  arg_min(author_name, seen_ts) AS author_name, arg_min_null(author_email, seen_ts) AS author_email,
+  arg_min(message, seen_ts) AS message, min(seen_ts) AS first_seen_ts, CAST(count(*) AS BIGINT) AS n_seen
+FROM commits GROUP BY repo_id, sha"""
+
+DAILY_COMMIT_COUNTS_STREAM = """WITH f AS (
+  SELECT repo_id, sha, arg_min(commit_ts, seen_ts) AS commit_ts, min(seen_ts) AS seen FROM commits GROUP BY repo_id, sha)
+SELECT repo_id, CAST(commit_ts AS DATE) AS day,
+  CAST(count(*) FILTER (WHERE seen <= CAST(CAST(commit_ts AS DATE) AS TIMESTAMP) + INTERVAL 8 DAY) AS BIGINT) AS n_commits,
+  CAST(count(*) FILTER (WHERE seen > CAST(CAST(commit_ts AS DATE) AS TIMESTAMP) + INTERVAL 8 DAY) AS BIGINT) AS n_late
+FROM f GROUP BY repo_id, CAST(commit_ts AS DATE)"""
+
+CONFLICT_REPEAT_PATHS = _with("gpreview") + """SELECT fork_id, path, CAST(count(DISTINCT batch_no) AS BIGINT) AS n_gates,
+  min(batch_no) AS first_batch, max(batch_no) AS last_batch
+FROM gpreview WHERE outcome = 'conflict' GROUP BY fork_id, path HAVING count(DISTINCT batch_no) >= 2"""
+
+FIRST_TAG_CONTAINING = _with("flags") + """, tags AS (
+  SELECT DISTINCT t.repo_id, t.name, t.sha AS tip, c.commit_ts AS ts FROM refs t
+  JOIN c1 c ON c.repo_id = t.repo_id AND c.sha = t.sha WHERE t.kind = 'tag'),
+cand AS (
+  SELECT f.fork_id, f.sha, g.name, g.tip,
+    row_number() OVER (PARTITION BY f.fork_id, f.sha ORDER BY g.ts, g.tip, g.name) AS r
+  FROM flags f JOIN tags g ON g.repo_id = f.repo_id
+  JOIN anc a ON a.repo_id = g.repo_id AND a.tip = g.tip AND a.sha = f.sha
+  WHERE f.hit)
+SELECT f.fork_id, f.sha, c.name AS tag_name, c.tip AS tag_sha
+FROM flags f LEFT JOIN cand c ON c.fork_id = f.fork_id AND c.sha = f.sha AND c.r = 1 WHERE f.hit"""
+
+APPROX_HOT_PATHS = _with("changes") + """, n AS (SELECT repo_id, path, count(*) AS n FROM changes WHERE parent_idx = 0 GROUP BY repo_id, path),
+t AS (SELECT repo_id, sum(n) AS total FROM n GROUP BY repo_id)
+SELECT n.repo_id, n.path, CAST(n.n AS BIGINT) AS n_est FROM n JOIN t USING (repo_id) WHERE n.n > 0.01 * t.total"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -801,4 +833,9 @@ BY_JOB: dict[str, str] = {
     "merge_summary": MERGE_SUMMARY,
     "failed_check_report": FAILED_CHECK_REPORT,
     "write_fork_reports": WRITE_FORK_REPORTS,
+    "commit_ingest_stream": COMMIT_INGEST_STREAM,
+    "daily_commit_counts_stream": DAILY_COMMIT_COUNTS_STREAM,
+    "conflict_repeat_paths": CONFLICT_REPEAT_PATHS,
+    "first_tag_containing": FIRST_TAG_CONTAINING,
+    "approx_hot_paths": APPROX_HOT_PATHS,
 }
