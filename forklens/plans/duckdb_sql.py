@@ -774,6 +774,41 @@ APPROX_HOT_PATHS = _with("changes") + """, n AS (SELECT repo_id, path, count(*)
 t AS (SELECT repo_id, sum(n) AS total FROM n GROUP BY repo_id)
 SELECT n.repo_id, n.path, CAST(n.n AS BIGINT) AS n_est FROM n JOIN t USING (repo_id) WHERE n.n > 0.01 * t.total"""
 
+NEXT_REVIEW_REPORT = _with("flags", "subjects", "changes", "watch") + """, first AS (
+  SELECT f.* FROM flags f JOIN (SELECT fork_id, min(pos) AS pos FROM flags WHERE hit GROUP BY fork_id) x USING (fork_id, pos)),
+lines AS (
+  SELECT c.fork_id, 0 AS part, -1 AS parent_idx, '' AS path,
+    '*' || chr(9) || strftime(k.commit_ts + to_minutes(CAST(k.commit_tz_min AS BIGINT)), '%Y-%m-%dT%H:%M:%S')
+      || ' ' || substr(c.sha, 1, 6) || ' ' || rpad(s.subj, 40, ' ') AS line
+  FROM first c JOIN c1 k ON k.repo_id = c.repo_id AND k.sha = c.sha
+  JOIN subjects s ON s.repo_id = c.repo_id AND s.sha = c.sha
+  UNION ALL
+  SELECT c.fork_id, 1, d.parent_idx, d.path,
+    (CASE WHEN EXISTS (SELECT 1 FROM watch w WHERE w.fork_id = c.fork_id AND w.path = d.path) THEN '*' ELSE '' END)
+      || chr(9) || chr(9) || d.path
+  FROM first c JOIN changes d ON d.repo_id = c.repo_id AND d.sha = c.sha)
+SELECT fork_id, CAST(row_number() OVER (PARTITION BY fork_id ORDER BY part, parent_idx, path) AS INTEGER) AS line_no, line
+FROM lines"""
+
+REF_UPDATE_STREAM_CLASSIFY = _with("c1", "edges").replace("WITH ", "WITH RECURSIVE ", 1) + """, u AS (
+  SELECT update_id, arg_min(repo_id, received_ts) AS repo_id, arg_min(ref_name, received_ts) AS ref_name,
+    arg_min_null(old_sha, received_ts) AS old_sha, arg_min(new_sha, received_ts) AS new_sha,
+    arg_min(pushed_ts, received_ts) AS pushed_ts, min(received_ts) AS received_ts
+  FROM ref_updates GROUP BY update_id),
+seeds AS (SELECT DISTINCT u.repo_id, u.new_sha AS tip FROM u JOIN c1 c ON c.repo_id = u.repo_id AND c.sha = u.new_sha),
+ua(repo_id, tip, sha) AS (
+  SELECT repo_id, tip, tip FROM seeds
+  UNION SELECT a.repo_id, a.tip, e.parent_sha FROM ua a JOIN edges e ON e.repo_id = a.repo_id AND e.sha = a.sha)
+SELECT u.update_id, u.repo_id, u.ref_name,
+  CASE WHEN u.old_sha IS NULL THEN 'created'
+       WHEN NOT EXISTS (SELECT 1 FROM c1 c WHERE c.repo_id = u.repo_id AND c.sha = u.old_sha)
+         OR NOT EXISTS (SELECT 1 FROM c1 c WHERE c.repo_id = u.repo_id AND c.sha = u.new_sha) THEN 'unknown'
+       WHEN u.old_sha = u.new_sha THEN 'no_change'
+       WHEN EXISTS (SELECT 1 FROM ua a WHERE a.repo_id = u.repo_id AND a.tip = u.new_sha AND a.sha = u.old_sha) THEN 'fast_forward'
+       ELSE 'forced' END AS move,
+  CAST(floor(epoch_us(u.received_ts - u.pushed_ts) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM u"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -838,4 +873,6 @@ BY_JOB: dict[str, str] = {
     "conflict_repeat_paths": CONFLICT_REPEAT_PATHS,
     "first_tag_containing": FIRST_TAG_CONTAINING,
     "approx_hot_paths": APPROX_HOT_PATHS,
+    "next_review_report": NEXT_REVIEW_REPORT,
+    "ref_update_stream_classify": REF_UPDATE_STREAM_CLASSIFY,
 }
