@@ -809,6 +809,20 @@ SELECT u.update_id, u.repo_id, u.ref_name,
   CAST(floor(epoch_us(u.received_ts - u.pushed_ts) / 1000000.0) AS BIGINT) AS delay_seconds
 FROM u"""
 
+# Branch refs moved to their last push, then the backlog as in COMMITS_BEHIND.
+FORK_BEHIND_MONITOR_STREAM = (
+    "WITH RECURSIVE last_push AS (SELECT repo_id, ref_name, new_sha, pushed_ts FROM (\n"
+    "  SELECT *, row_number() OVER (PARTITION BY repo_id, ref_name ORDER BY pushed_ts DESC, update_id DESC) AS r\n"
+    "  FROM ref_updates) WHERE r = 1),\n"
+    "refs2 AS (SELECT r.repo_id, r.kind, r.name,\n"
+    "  CASE WHEN r.kind = 'branch' AND p.new_sha IS NOT NULL THEN p.new_sha ELSE r.sha END AS sha, r.updated_ts\n"
+    "  FROM refs r LEFT JOIN last_push p ON r.kind = 'branch' AND p.repo_id = r.repo_id AND p.ref_name = r.name),\n"
+    + _with("behind").replace("WITH RECURSIVE ", "", 1).replace("FROM refs", "FROM refs2")
+    + """SELECT b.fork_id, b.n_behind, p.pushed_ts AS last_push_ts
+FROM behind b JOIN forks f USING (fork_id)
+LEFT JOIN last_push p ON p.repo_id = f.repo_id AND p.ref_name = coalesce(f.upstream_branch, 'master')"""
+)
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -875,4 +889,5 @@ BY_JOB: dict[str, str] = {
     "approx_hot_paths": APPROX_HOT_PATHS,
     "next_review_report": NEXT_REVIEW_REPORT,
     "ref_update_stream_classify": REF_UPDATE_STREAM_CLASSIFY,
+    "fork_behind_monitor_stream": FORK_BEHIND_MONITOR_STREAM,
 }
