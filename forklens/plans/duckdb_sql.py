@@ -823,6 +823,24 @@ FROM behind b JOIN forks f USING (fork_id)
 LEFT JOIN last_push p ON p.repo_id = f.repo_id AND p.ref_name = coalesce(f.upstream_branch, 'master')"""
 )
 
+WATCH_LIST_HYGIENE = _with("ok", "watch") + """, tree AS (
+  SELECT DISTINCT o.fork_id, t.path FROM ok o JOIN tree_entries t ON t.repo_id = o.repo_id AND t.sha = o.upstream_sha),
+lines AS (SELECT w.fork_id, w.ord, w.path AS line FROM watch w JOIN ok USING (fork_id)),
+x AS (
+  SELECT l.*, regexp_replace(l.line, '^\\s+|\\s+$', '', 'g') AS trimmed,
+    (SELECT min(t.path) FROM tree t WHERE t.fork_id = l.fork_id AND lower(t.path) = lower(l.line)) AS case_match,
+    (SELECT min(l2.ord) FROM lines l2 WHERE l2.fork_id = l.fork_id AND l2.line = l.line) AS first_any
+  FROM lines l WHERE NOT EXISTS (SELECT 1 FROM tree t WHERE t.fork_id = l.fork_id AND t.path = l.line)),
+y AS (
+  SELECT x.*, CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+       WHEN EXISTS (SELECT 1 FROM tree t WHERE t.fork_id = x.fork_id AND t.path = x.trimmed) THEN 'whitespace'
+       WHEN case_match IS NOT NULL THEN 'case'
+       WHEN first_any < ord THEN 'duplicate' ELSE 'unknown' END AS problem
+  FROM x)
+SELECT fork_id, ord, line, problem,
+  CASE WHEN problem = 'whitespace' THEN trimmed WHEN problem = 'case' THEN case_match END AS suggestion
+FROM y"""
+
 # Queries with a plain SQL statement, by job name.
 BY_JOB: dict[str, str] = {
     "resolve_fork_refs": RESOLVE_FORK_REFS,
@@ -890,4 +908,5 @@ BY_JOB: dict[str, str] = {
     "next_review_report": NEXT_REVIEW_REPORT,
     "ref_update_stream_classify": REF_UPDATE_STREAM_CLASSIFY,
     "fork_behind_monitor_stream": FORK_BEHIND_MONITOR_STREAM,
+    "watch_list_hygiene": WATCH_LIST_HYGIENE,
 }
