@@ -7,8 +7,9 @@ document, page or query vector.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forklens.llm import mixing, sharding
+from forklens.llm import language, mixing, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -20,6 +21,15 @@ def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.curriculum(read(spark, folder, "documents"), weights=[5, 2, 1]).drop("text_crc32")
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a quarter, by doc_id, is held out from training."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    net = language.fit(docs, ~held_out)
+    found = language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), net)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def pack_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard, of 24 of near-equal size, and the slot of each document."""
     return sharding.document_shards(read(spark, folder, "documents"), shards=24)
