@@ -9,13 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.llm import language, mixing, sharding
+from forklens.llm import contamination, language, mixing, pages, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article's text of each web page."""
+    return pages.main_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of 10 words of a benchmark item, and of which items."""
+    found = contamination.leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a 5 : 2 : 1 mix of the sources takes."""
     return mixing.curriculum(read(spark, folder, "documents"), weights=[5, 2, 1]).drop("text_crc32")
