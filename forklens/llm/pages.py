@@ -7,8 +7,8 @@ whose whole subtree comes again on many pages of one host, around different
 articles, belongs to the host's template.  Subtrees are hashed, counted per host
 in Spark, and deleted where they recur.
 
-Pages are told apart by their longest block of text.  So copies of one article
-count once, and an element that holds the article never looks like a template.
+Pages are told apart by their longest block of text, so copies of one article
+count once.  An element that holds this block is never template.
 """
 
 from __future__ import annotations
@@ -177,9 +177,12 @@ def parse(html: str) -> Page:
         kept += inside or not articles
     place.append(kept)
     page.blocks = [b for b, inside in blocks if inside or not articles]
-    page.longest = _hash(max(page.blocks, key=len)) if page.blocks else 0
+    longest = max(range(len(page.blocks)), key=lambda i: len(page.blocks[i]), default=-1)
+    page.longest = _hash(page.blocks[longest]) if page.blocks else 0
     for e in elements:
-        if place[e.blocks] > place[e.shown] and (not e.in_article or e.tag in BOXES):
+        # What holds the longest block is never template.
+        around = place[e.shown] <= longest < place[e.blocks]
+        if place[e.blocks] > place[e.shown] and not around and (not e.in_article or e.tag in BOXES):
             subtree = _hash("\0".join(events[e.first : e.end]))
             page.subtrees.append((subtree, place[e.shown], place[e.blocks]))
     return page
