@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.llm import contamination, language, mixing, pages, sharding
+from forklens.llm import contamination, language, mixing, nearest, pages, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +49,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def pack_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard, of 24 of near-equal size, and the slot of each document."""
     return sharding.document_shards(read(spark, folder, "documents"), shards=24)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors to every hundredth one."""
+    return nearest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
