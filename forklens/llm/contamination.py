@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.llm.bits import bit_table, holds
 from forklens.llm.words import LETTERS_AND_DIGITS, runs, words
 from forklens.session import cut_lineage
 
@@ -60,18 +61,6 @@ def windows_of(items: DataFrame, window: int) -> DataFrame:
     return source.mapInArrow(split, "item_id string, words string, n int, shingles array<bigint>").distinct()
 
 
-def _bit_table(shingles: DataFrame) -> np.ndarray:
-    """A table of 2^TABLE_BITS bits with those of all ``h`` set; at most 2^TABLE_BITS / 64 rows are collected."""
-    bit = F.shiftrightunsigned("h", 64 - TABLE_BITS)
-    cells = shingles.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(h, {64 - TABLE_BITS}) & 63 as int))")).alias("bits")
-    )
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    for r in cells.toLocalIterator():
-        table[r.cell] = r.bits
-    return table.view(np.uint64)
-
-
 def _stretches(docs: DataFrame, tables: dict[int, np.ndarray], least: dict[int, int]) -> DataFrame:
     """(row, doc_id, n_words, stretches) for each document.
 
@@ -87,9 +76,7 @@ def _stretches(docs: DataFrame, tables: dict[int, np.ndarray], least: dict[int,
                 counts[first:last] = np.diff(found.bounds)
                 for width, table in shared.value.items():
                     hashes, whole = found.shingles(width)
-                    bits = hashes >> np.uint64(64 - TABLE_BITS)
-                    hit = whole & ((table[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1)) == 1)
-                    begin, end = runs(hit, found.bounds)
+                    begin, end = runs(whole & holds(table, hashes), found.bounds)
                     long = end - begin + width - 1 >= least[width]
                     for a, b in zip(begin[long], end[long], strict=True):
                         row = int(np.searchsorted(found.bounds, a, "right")) - 1
@@ -122,7 +109,7 @@ def leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     windows = cut_lineage(windows_of(items, window))
     width = F.least("n", F.lit(SHINGLE))
     least = {r.width: r.n for r in windows.groupBy(width.alias("width")).agg(F.min("n").alias("n")).collect()}
-    tables = {w: _bit_table(windows.where(width == w).select(F.explode("shingles").alias("h"))) for w in least}
+    tables = {w: bit_table(windows.where(width == w).select(F.explode("shingles").alias("h")), TABLE_BITS) for w in least}
     scanned = cut_lineage(_stretches(docs, tables, least))
 
     stretches = scanned.select("row", F.explode("stretches").alias("s")).select("row", "s.*")

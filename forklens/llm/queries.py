@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.llm import contamination, language, mixing, nearest, pages, sharding
+from forklens.llm import contamination, language, mixing, near, nearest, pages, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,6 +32,11 @@ def find_leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of near-duplicates of each document: 5-word shingles, Jaccard similarity of 0.75 or more."""
+    return near.link_documents(read(spark, folder, "documents"), width=5, percent=75)
+
+
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a 5 : 2 : 1 mix of the sources takes."""
     return mixing.curriculum(read(spark, folder, "documents"), weights=[5, 2, 1]).drop("text_crc32")
