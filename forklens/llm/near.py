@@ -22,43 +22,60 @@ verified on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forklens.llm.bits import bit_table, holds
 from forklens.llm.components import components
-from forklens.llm.words import BETWEEN_SPACES, _STEPS, mix, words
+from forklens.llm.words import BETWEEN_SPACES, mix, words
 from forklens.session import cut_lineage
 
 COMMON = 65_536  # n-grams whose frequency decides their place in the order
-TABLE_BITS = 26  # 8 MB
-#: Expected number of classes of a group that are compared with all others, by stage; the last takes all.
-STAGES = (8, float("inf"))
+TABLE_BITS = 24  # 2 MB
+#: In the second stage, about so many classes of each group larger than LARGE are compared with its others.
+PIVOTS, LARGE = 8, 64
 
 
-def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text.  Fewer words than ``width`` are one n-gram."""
-    for _, _, found in words(column, BETWEEN_SPACES):
-        hashes, _ = found.shingles(width)
-        for a, b in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True):
-            if b - a >= width:
-                yield np.unique(hashes[a : b - width + 1])
-            elif b > a:
-                yield mix((found.hashes[a:b] * _STEPS[: b - a]).sum(keepdims=True) + np.uint64(b - a))
-            else:
-                yield np.zeros(0, np.uint64)
+@dataclass
+class Sets:
+    """Distinct n-gram hashes of consecutive texts, each text's in ascending order.
+
+    Hashes have 52 bits, at the upper end.  Texts with equal words have equal ``keys``.
+    """
 
+    grams: np.ndarray
+    bounds: np.ndarray
+    keys: np.ndarray
 
-def set_key(grams: np.ndarray) -> int:
-    """A 64-bit name for a set."""
-    return int(mix(mix(grams ^ np.uint64(0x5BD1E995)).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
 
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.keys)), self.sizes())
 
-def prefix_length(n: int, percent: int) -> int:
-    return n + percent * n // -100 + 1
+
+def shingle_sets(column: pa.Array, width: int) -> Iterator[Sets]:
+    """The n-gram sets of a column of texts, slice by slice.  Fewer words than ``width`` are one n-gram."""
+    for _, _, found in words(column, BETWEEN_SPACES):
+        hashes, whole = found.shingles(width)
+        keys, counts = found.sequence_keys(), np.diff(found.bounds)
+        short = np.flatnonzero((counts > 0) & (counts < width))
+        owner = np.concatenate([np.repeat(np.arange(len(counts)), counts)[whole], short]).astype(np.uint64)
+        grams = np.concatenate([hashes[whole], mix(keys[short])])
+        # The text's number above the hash: one sort orders all sets.
+        both = np.sort(owner << np.uint64(52) | grams >> np.uint64(12))
+        both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+        bounds = np.searchsorted(both, np.arange(len(counts), dtype=np.uint64) << np.uint64(52))
+        yield Sets(both << np.uint64(12), np.append(bounds, len(both)), keys.view(np.int64))
+
+
+def prefix_length(n, percent: int):
+    """How many n-grams of a set of ``n``, in the common order, a similar set must meet."""
+    return n - (percent * n + 99) // 100 + 1
 
 
 def _described(docs: DataFrame, width: int) -> DataFrame:
@@ -69,17 +86,20 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             sets = list(shingle_sets(batch.column("text"), width))
-            grams, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts >= max(2, len(sets) // 2500)
-            common = [{"h": h, "n": n} for h, n in zip(grams[often].view(np.int64).tolist(), counts[often].tolist(), strict=True)]
+            grams = np.sort(np.concatenate([s.grams for s in sets]))
+            first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+            counts = np.diff(np.append(first, len(grams)))
+            often = counts >= max(2, batch.num_rows // 2500)
+            common = [{"h": h, "n": n} for h, n in zip(grams[first[often]].view(np.int64).tolist(), counts[often].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_key(s) for s in sets], pa.int64()),
-                    pa.array([common if i == 0 else None for i in range(len(sets))],
-                             pa.list_(pa.struct([("h", pa.int64()), ("n", pa.int64())]))),
+                    pa.array(np.concatenate([s.sizes() for s in sets]).astype(np.int64)),
+                    pa.array(np.concatenate([s.keys for s in sets])),
+                    pa.array([common] + [None] * (batch.num_rows - 1), pa.list_(pa.struct([("h", pa.int64()), ("n", pa.int64())]))),
                 ],
                 names=["doc_id", "n", "k", "common"],
             )
@@ -87,41 +107,41 @@ def _described(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(scan, "doc_id bigint, n bigint, k bigint, common array<struct<h:bigint,n:bigint>>")
 
 
+def _table_of(hashes: np.ndarray, bits: int = 20) -> np.ndarray:
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    place = hashes >> np.uint64(64 - bits)
+    np.bitwise_or.at(table, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
+    return table
+
+
 def _prefixes(docs: DataFrame, width: int, percent: int, common: np.ndarray, only: np.ndarray | None) -> DataFrame:
     """(h, k, n, at): the prefix n-grams of each set with their place in the common order.
 
     ``common`` has frequent n-grams, most frequent last.  ``only`` is a bit table of n-grams to keep.
     """
     by_hash = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[by_hash], by_hash + 1, only))
+    shared = docs.sparkSession.sparkContext.broadcast((common[by_hash], by_hash + 1, _table_of(common), only))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks, table = shared.value
+        known, ranks, maybe, table = shared.value
         for batch in batches:
-            out, seen = [], set()
-            for grams in shingle_sets(batch.column("text"), width):
-                key = set_key(grams)
-                if not len(grams) or key in seen:
-                    continue
-                seen.add(key)
+            for sets in shingle_sets(batch.column("text"), width):
+                owner, grams = sets.owners(), sets.grams
+                rank = np.zeros(len(grams), np.int64)
                 if len(known):
-                    place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-                    rank = np.where(known[place] == grams, ranks[place], 0)
-                    ordered = grams[np.argsort(rank, kind="stable")] if rank.any() else grams
-                else:
-                    ordered = grams
-                prefix = ordered[: prefix_length(len(grams), percent)]
-                at = np.arange(len(prefix))
+                    at = np.flatnonzero(holds(maybe, grams))
+                    place = np.minimum(np.searchsorted(known, grams[at]), len(known) - 1)
+                    rank[at] = np.where(known[place] == grams[at], ranks[place], 0)
+                grams = grams[np.argsort(owner << 20 | rank, kind="stable")]
+                at = np.arange(len(grams)) - sets.bounds[owner]
+                once = np.zeros(len(sets.keys), bool)
+                once[np.unique(sets.keys, return_index=True)[1]] = True
+                n = sets.sizes()[owner]
+                keep = once[owner] & (at < prefix_length(n, percent))
                 if table is not None:
-                    at = np.flatnonzero(holds(table, prefix))
-                    prefix = prefix[at]
-                out.append((prefix, np.full(len(at), key), np.full(len(at), len(grams)), at))
-            if out:
-                h, k, n, at = (np.concatenate(x) for x in zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(h.view(np.int64)), pa.array(k, pa.int64()), pa.array(n, pa.int32()), pa.array(at, pa.int32())],
-                    names=["h", "k", "n", "at"],
-                )
+                    keep &= holds(table, grams)
+                columns = (grams.view(np.int64), sets.keys[owner], n.astype(np.int32), at.astype(np.int32))
+                yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], names=["h", "k", "n", "at"])
 
     return docs.mapInArrow(scan, "h bigint, k bigint, n int, at int")
 
@@ -207,12 +227,9 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             mask = holds(table.value, batch.column("h").to_numpy().view(np.uint64))
-            sets = list(shingle_sets(batch.column("text").filter(pa.array(mask)), width))
-            keys = np.array([set_key(s) for s in sets], np.int64)
-            _, first = np.unique(keys, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[first]), pa.array([sets[i].view(np.int64) for i in first], pa.list_(pa.int64()))], names=["k", "grams"]
-            )
+            for sets in shingle_sets(batch.column("text").filter(pa.array(mask)), width):
+                grams = pa.ListArray.from_arrays(pa.array(sets.bounds.astype(np.int32)), pa.array(sets.grams.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(sets.keys), grams], names=["k", "grams"])
 
     return docs.select("text", F.xxhash64("doc_id").alias("h")).mapInArrow(scan, "k bigint, grams array<bigint>")
 
@@ -245,8 +262,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     alike = members.groupBy("h").agg(
         F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("k")).alias("x"), F.bit_xor(F.xxhash64("k", F.lit(1))).alias("y")
     )
-    groups = alike.groupBy("size", "x", "y").agg(F.min("h").alias("h")).select("h", "size")
-    groups = cut_lineage(members.join(groups, "h").select("h", "size", "k", "n"))
+    groups = alike.groupBy("size", "x", "y").agg(F.min("h").alias("h"), F.count(F.lit(1)).alias("weight"))
+    groups = cut_lineage(members.join(groups.select("h", "size", "weight"), "h").select("h", "size", "weight", "k", "n"))
 
     classes = described.where("n > 0").groupBy("k").agg(F.min("doc_id").alias("doc_id"))
     links = _links(texts, groups, prefixes, classes, width, percent)
@@ -258,36 +275,51 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     return placed.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _verified(texts: DataFrame, pairs: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that reach the threshold."""
+    likely = cut_lineage(_trie_join(pairs, prefixes, percent))
+    ends = likely.select(F.col("a").alias("k")).unionByName(likely.select(F.col("b").alias("k"))).distinct()
+    sets = cut_lineage(_whole_sets(texts, classes.join(ends, "k"), width).join(ends, "k").dropDuplicates(["k"]))
+    both = likely.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
+    overlap = F.size(F.array_intersect("a_grams", "b_grams"))
+    total = F.size("a_grams") + F.size("b_grams")
+    return cut_lineage(both.where((100 + percent) * overlap >= percent * total).select("a", "b"))
+
+
 def _links(texts: DataFrame, groups: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that give the components of all links."""
     chance = F.pmod(F.xxhash64("k", F.lit("pivot")), F.lit(1 << 30)) / (1 << 30)
-    close = (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    close = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
+
+    def across(links: DataFrame, pivot: Column, of: Column) -> DataFrame:
+        """Pairs from different components, one of them a pivot, in groups where ``of`` holds."""
+        labelled = groups.where(of).join(components(links), "k", "left")
+        labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "k")))
+        mixed = labelled.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        active = labelled.join(mixed.select("h"), "h", "left_semi")
+        a = active.where(pivot).select("h", "weight", *[F.col(c).alias(f"a_{c}") for c in ("k", "n", "component")])
+        b = active.select("h", *[F.col(c).alias(f"b_{c}") for c in ("k", "n", "component")])
+        return a.join(b, "h").where((F.col("a_component") != F.col("b_component")) & close)
+
+    # One class of each group with all others.
     first = groups.groupBy("h").agg(F.min(F.struct(chance.alias("chance"), "k", "n")).alias("p"))
     pivots = first.select("h", F.col("p.k").alias("a"), F.col("p.n").alias("a_n"))
     others = groups.select("h", F.col("k").alias("b"), F.col("n").alias("b_n"))
-    pairs = pivots.join(others, "h").where((F.col("a") != F.col("b")) & close).select("a", "b")
-    links = None
-    for compared in (*STAGES, None):
-        likely = cut_lineage(_trie_join(pairs.distinct(), prefixes, percent))
-        ends = likely.select(F.col("a").alias("k")).unionByName(likely.select(F.col("b").alias("k"))).distinct()
-        sets = cut_lineage(_whole_sets(texts, classes.join(ends, "k"), width).dropDuplicates(["k"]))
-        both = likely.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")
-        overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-        total = F.size("a_grams") + F.size("b_grams")
-        found = cut_lineage(both.where((100 + percent) * overlap >= percent * total).select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        if compared is None:
-            return links
-        # Groups that still hold several components.
-        labels = components(links)
-        labelled = groups.join(labels, "k", "left").withColumn("component", F.coalesce("component", "k"))
-        labelled = cut_lineage(labelled)
-        mixed = labelled.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        active = labelled.join(mixed.select("h"), "h")
-        pivots = active if compared == float("inf") else active.where(chance < compared / F.col("size"))
-        pairs = (
-            pivots.select("h", F.col("k").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_c"))
-            .join(active.select("h", F.col("k").alias("b"), F.col("n").alias("b_n"), F.col("component").alias("b_c")), "h")
-            .where((F.col("a_c") != F.col("b_c")) & close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        )
+    pairs = pivots.join(others, "h").where((F.col("a") != F.col("b")) & close).select("a", "b").distinct()
+    links = _verified(texts, pairs, prefixes, classes, width, percent)
+
+    # A few more classes of large groups.
+    pairs = across(links, chance < PIVOTS / F.col("size"), F.col("size") > LARGE)
+    pairs = pairs.select(F.col("a_k").alias("a"), F.col("b_k").alias("b")).distinct()
+    links = links.unionByName(_verified(texts, pairs, prefixes, classes, width, percent))
+
+    # All that are left.  Such a pair meets in every group that both are in, so the weights
+    # add up to the n-grams that their prefixes share.
+    pairs = across(links, F.lit(True), F.lit(True)).where("a_k < b_k")
+    beyond = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
+    pairs = (
+        pairs.groupBy(F.col("a_k").alias("a"), F.col("b_k").alias("b"), "a_n", "b_n").agg(F.sum("weight").alias("shared"))
+        .where((100 + percent) * (F.col("shared") + beyond) >= percent * (F.col("a_n") + F.col("b_n")))
+        .select("a", "b")
+    )
+    return links.unionByName(_verified(texts, pairs, prefixes, classes, width, percent))

@@ -15,6 +15,7 @@ import pyarrow as pa
 
 # Texts are taken together up to this many bytes; a longer text comes alone.
 SLICE_BYTES = 4 << 20
+SLICE_TEXTS = 4096
 
 _BYTES = np.arange(256)
 #: Everything but ASCII white space.
@@ -63,6 +64,13 @@ class Words:
         left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(n)
         return mix(out), left >= width
 
+    def sequence_keys(self) -> np.ndarray:
+        """A 64-bit name for each text's sequence of words; 0 for none."""
+        place = np.arange(len(self.hashes)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
+        sums = np.zeros(len(self.hashes) + 1, np.uint64)
+        np.cumsum(mix(self.hashes ^ mix(place.astype(np.uint64))), out=sums[1:])
+        return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
+
     def text(self, first: int, last: int) -> str:
         """Words first to last - 1 in lower case, with single spaces between."""
         pieces = (self.data[s:e] for s, e in zip(self.starts[first:last], self.ends[first:last], strict=True))
@@ -77,10 +85,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of texts (first, last + 1) of at most ``most`` bytes, or of one text."""
+    """Runs of at most SLICE_TEXTS texts (first, last + 1), of at most ``most`` bytes or of one text."""
     first = 0
     while first < len(offsets) - 1:
         last = max(int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1, first + 1)
+        last = min(last, first + SLICE_TEXTS)
         yield first, last
         first = last
 
