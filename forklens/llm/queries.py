@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.llm import contamination, language, mixing, near, nearest, pages, sharding
+from forklens.llm import contamination, language, mixing, near, nearest, pages, perplexity, repeats, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -59,3 +59,17 @@ def pack_shards(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors to every hundredth one."""
     return nearest.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a model learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return perplexity.score(read(spark, folder, "documents"), held_out)
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings of 400 that come again anywhere."""
+    found = repeats.without_repeats(read(spark, folder, "documents"), length=400)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
