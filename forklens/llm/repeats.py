@@ -69,7 +69,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     new = np.append(True, (np.diff(best) != 0) | (np.diff(starts) != 1))[: len(starts)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1 if len(first) else first
-    return pieces[best[first]], best[first], starts[first], starts[last]
+    # Anchors have small hashes; mixed again, they spread over the bit table.
+    return mix(~pieces[best[first]]), best[first], starts[first], starts[last]
 
 
 def _scan(docs: DataFrame, length: int, table: np.ndarray | None) -> DataFrame:
