@@ -33,6 +33,7 @@ CLASSES = 16  # 0: beginning of a text
 SWEEPS = 3
 STRENGTH = 1.0
 END = np.uint64(0x0E0E0E0E0E0E0E0E)  # the token after the last word
+CHUNK = 128  # documents whose sums travel together
 HELD_BATCHES = 128  # document batches whose sums a task holds before it sends them on
 
 
@@ -193,6 +194,30 @@ def _places(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(scan, "w bigint, base bigint, places array<int>")
 
 
+def _totals(parts: DataFrame) -> DataFrame:
+    """(row, n_tokens, n_known, base_score, score) from the sums that tasks made for each CHUNK of documents."""
+
+    def rows(first: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        chunk, at = np.nonzero(sums[:, 0] > 0)
+        columns = [pa.array(first[chunk] + at), *[pa.array(sums[chunk, i, at]) for i in range(4)]]
+        return pa.RecordBatch.from_arrays(columns, names=["row", "n_tokens", "n_known", "base_score", "score"])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums = np.zeros(0, np.int64), np.zeros((0, 4, CHUNK))
+        for batch in batches:
+            if batch.num_rows:
+                keys = np.append(keys, batch.column("row").to_numpy())
+                sums = np.concatenate([sums, batch.column("sums").flatten().to_numpy().reshape(-1, 4, CHUNK)])
+                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                keys, sums = keys[first], np.add.reduceat(sums, first, axis=0)
+                yield rows(keys[:-1], sums[:-1])
+                keys, sums = keys[-1:], sums[-1:]  # may go on in the next batch
+        yield rows(keys, sums)
+
+    ordered = parts.repartition("row").sortWithinPartitions("row")
+    return ordered.mapInArrow(total, "row bigint, n_tokens double, n_known double, base_score double, score double")
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score each row of ``docs`` (doc_id, text), learning from those not ``held_out``.
 
@@ -217,10 +242,11 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
         def send() -> Iterator[pa.RecordBatch]:
             for base, sums in held.items():
-                at = np.flatnonzero(sums[0])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(base + at), *[pa.array(s[at]) for s in sums]], names=["row", "n_tokens", "n_known", "base_score", "score"]
-                )
+                padded = np.pad(sums, ((0, 0), (0, -sums.shape[1] % CHUNK)))
+                chunks = padded.reshape(4, -1, CHUNK).transpose(1, 0, 2)
+                offsets = pa.array(np.arange(0, chunks.size + 1, 4 * CHUNK, dtype=np.int32))
+                lists = pa.ListArray.from_arrays(offsets, pa.array(chunks.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(base + np.arange(len(chunks)) * CHUNK), lists], names=["row", "sums"])
             held.clear()
 
         for batch in batches:
@@ -252,8 +278,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         yield from send()
 
     met = _places(rows).join(_probabilities(vocab, totals), "w", "left").select("base", "places", "c", "logs")
-    parts = met.mapInArrow(add_up, "row bigint, n_tokens double, n_known double, base_score double, score double")
-    sums = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    parts = met.mapInArrow(add_up, "row bigint, sums array<double>")
+    sums = _totals(parts)
     return rows.select("row", "doc_id", "held_out").join(sums, "row").select(
         "doc_id", "held_out", F.col("n_tokens").cast("bigint").alias("n_tokens"), F.col("n_known").cast("bigint").alias("n_known"),
         F.lit(int(n)).cast("bigint").alias("train_tokens"), "base_score", "score",
