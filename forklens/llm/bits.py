@@ -14,9 +14,9 @@ def bit_table(values: DataFrame, bits: int) -> np.ndarray:
     """A table of 2^bits bits with one set for each ``h``; at most 2^bits / 64 rows are collected."""
     cells = values.selectExpr(f"shiftrightunsigned(h, {64 - bits}) AS place").groupBy("place").count()
     cells = cells.selectExpr("shiftright(place, 6) AS cell", "shiftleft(1L, cast(place & 63 AS int)) AS bit")
-    found = cells.groupBy("cell").agg({"bit": "bit_or"}).toDF("cell", "value").toPandas()
+    found = cells.groupBy("cell").agg({"bit": "bit_or"}).toDF("cell", "value").toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
-    table[found["cell"].to_numpy(np.int64)] = found["value"].to_numpy(np.int64)
+    table[found["cell"].to_numpy()] = found["value"].to_numpy()
     return table.view(np.uint64)
 
 

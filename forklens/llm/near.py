@@ -245,7 +245,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     described = cut_lineage(_described(texts, width))
     frequent = described.select(F.explode("common").alias("c")).groupBy("c.h").agg(F.sum("c.n").alias("n"))
-    common = frequent.orderBy(F.desc("n"), "h").limit(COMMON).toPandas()["h"].to_numpy(np.int64)[::-1].view(np.uint64)
+    common = frequent.orderBy(F.desc("n"), "h").limit(COMMON).toArrow()["h"].to_numpy()[::-1].view(np.uint64)
 
     # N-grams in the prefixes of several classes.
     shared = (
@@ -278,6 +278,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 def _verified(texts: DataFrame, pairs: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the threshold."""
     likely = cut_lineage(_trie_join(pairs, prefixes, percent))
+    if likely.isEmpty():
+        return likely
     ends = likely.select(F.col("a").alias("k")).unionByName(likely.select(F.col("b").alias("k"))).distinct()
     sets = cut_lineage(_whole_sets(texts, classes.join(ends, "k"), width).join(ends, "k").dropDuplicates(["k"]))
     both = likely.join(sets.toDF("a", "a_grams"), "a").join(sets.toDF("b", "b_grams"), "b")

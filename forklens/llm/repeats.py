@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forklens.llm.bits import bit_table, holds
-from forklens.llm.words import _BASE, _DOWN, _UP, SLICE_BYTES, _powers, mix, slices, text_bytes
+from forklens.llm.words import mix, powers, slices, text_bytes
 from forklens.session import cut_lineage
 
 ANCHOR = 100  # bytes
@@ -54,7 +54,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     n = len(data)
     if n < length:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
-    up, down = (_UP, _DOWN) if n <= SLICE_BYTES else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 2**64), n + 1))
+    up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
     pieces = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: n - ANCHOR + 1])

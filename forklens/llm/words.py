@@ -42,7 +42,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-_UP, _DOWN = _powers(_BASE, SLICE_BYTES + 1), _powers(pow(_BASE, -1, 2**64), SLICE_BYTES + 1)
+_KNOWN: list[np.ndarray] = []
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse; tasks keep those for a slice."""
+    if n > SLICE_BYTES + 1:
+        return _powers(_BASE, n), _powers(pow(_BASE, -1, 2**64), n)
+    if not _KNOWN:
+        _KNOWN.extend((_powers(_BASE, SLICE_BYTES + 1), _powers(pow(_BASE, -1, 2**64), SLICE_BYTES + 1)))
+    return _KNOWN[0], _KNOWN[1]
 
 
 @dataclass
@@ -109,8 +118,7 @@ def words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, int,
         part = data[offsets[first] : offsets[last]]
         at = offsets[first : last + 1] - offsets[first]
         starts, ends = runs(word_bytes[part], at)
-        up, down = (_UP, _DOWN) if len(part) <= SLICE_BYTES else (
-            _powers(_BASE, len(part) + 1), _powers(pow(_BASE, -1, 2**64), len(part) + 1))
+        up, down = powers(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_VALUES[part] * up[: len(part)], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * down[starts])
