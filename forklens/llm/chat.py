@@ -77,11 +77,12 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     attachments expand to.
 
     Turns follow ``turn``; equal numbers keep the order of the input rows and a
-    null number comes first.  Repeated rows are separate turns.  Null roles
-    and texts are empty.  Rows with a null conv_id form one conversation.
+    null number comes first.  Repeated rows are separate turns.  Null roles,
+    parts and texts are empty.  Rows with a null conv_id form one conversation.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
-    content = F.concat_ws("", F.transform("parts", visit))
+    parts = F.coalesce(F.col("parts"), F.expr(f"cast(array() as array<{PART}>)"))
+    content = F.concat_ws("", F.transform(parts, visit))
     one = turns.select(
         "conv_id",
         F.struct(
@@ -90,7 +91,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
             escape(role).alias("role"),
             content.alias("content"),
             (role == loss_role).alias("loss"),
-            attachments(F.col("parts")).alias("attached"),
+            attachments(parts).alias("attached"),
         ).alias("t"),
     )
     gathered = one.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
