@@ -18,16 +18,18 @@ from forklens.session import cut_lineage
 from forklens.sources.history_load import load_history
 from forklens.sources.path_lists import write_path_table
 from forklens.sources.reports import mark_complete, new_run, output_dir
+from forklens.sources.tables import table_files
 
-_HISTORIES: dict[tuple[str, str], History] = {}
+_HISTORIES: dict[tuple[str, str], tuple[tuple, History]] = {}
 
 
 def history(spark: SparkSession, data_dir: str) -> History:
-    """The shared History of ``data_dir`` in this session."""
+    """The shared History of ``data_dir`` in this session, built anew when the tables' files change."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _HISTORIES:
-        _HISTORIES[key] = History(spark, data_dir)
-    return _HISTORIES[key]
+    files = table_files(spark, data_dir)
+    if key not in _HISTORIES or _HISTORIES[key][0] != files:
+        _HISTORIES[key] = (files, History(spark, data_dir))
+    return _HISTORIES[key][1]
 
 
 # -- refs and graph ---------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from forklens.sources.tables import SCHEMAS, table_path
 
-SHA_PATTERN = "^[0-9a-f]{40}$"
+SHA_PATTERN = r"\A[0-9a-f]{40}\z"
 
 KEYS = {
     "commits": ["repo_id", "sha"],

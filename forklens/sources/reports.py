@@ -16,8 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.session import checkpoint_dir
-
 OUTPUT_CONF = "spark.forklens.output.dir"
 
 
@@ -26,14 +24,16 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, data_d
     ``<base>/<job>/<input key>``.
 
     The base is the session setting ``spark.forklens.output.dir``, or an
-    ``outputs`` folder under the shared checkpoint folder; both are shared
-    file system paths on a cluster.  The input key is a digest of the input
+    ``outputs`` folder under ``spark.checkpoint.dir`` or else under the
+    warehouse.  All of them stay the same from session to session, so a
+    restarted job finds what it wrote; on a cluster they are shared paths.  The input key is a digest of the input
     folder, so a job over other tables never resumes a stream checkpoint or
     a progress record that belongs to different input.
     """
     if out_dir:
         return out_dir
-    base = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/outputs"
+    home = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get(OUTPUT_CONF, None) or f"{home.rstrip('/')}/outputs"
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{job}/{key}"
 

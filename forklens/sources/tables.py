@@ -53,6 +53,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, data_dir: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, length and modification time of every file of the tables in ``data_dir``."""
+    found = []
+    for name in SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return tuple(sorted(found))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one exported table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
