@@ -7,9 +7,9 @@ All sets share one order of n-grams, those that many documents hold last.
 Similar sets must then have one of their first few n-grams in common, so only
 these prefixes are joined.  Equal sets are joined once, as one class.
 
-Candidates are met in stages.  First one class of each group that shares an n-gram is compared
-with the others, then a few more, then all that are left; classes that are
-already in one component are never compared.  So a large group of copies
+Candidates are met in two stages.  First a few classes of each group that shares an n-gram are
+compared with the others, then all that are left; there, classes that are
+already in one component are not compared.  So a large group of copies
 costs about as many comparisons as it has members, yet no link between
 components is missed.
 
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forklens.llm.bits import bit_table, holds
@@ -36,7 +36,7 @@ from forklens.session import cut_lineage
 
 COMMON = 65_536  # n-grams whose frequency decides their place in the order
 TABLE_BITS = 24  # 2 MB
-#: In the second stage, about so many classes of each group larger than LARGE are compared with its others.
+#: In the first stage, one class of each group is compared with its others, and about PIVOTS more of those larger than LARGE.
 PIVOTS, LARGE = 8, 64
 
 
@@ -266,8 +266,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     groups = cut_lineage(members.join(groups.select("h", "size", "weight"), "h").select("h", "size", "weight", "k", "n"))
 
     classes = described.where("n > 0").groupBy("k").agg(F.min("doc_id").alias("doc_id"))
-    links = _links(texts, groups, prefixes, classes, width, percent)
-    of_class = components(links).withColumnRenamed("k", "_k")
+    of_class = _linked_classes(texts, groups, prefixes, classes, width, percent).withColumnRenamed("k", "_k")
     placed = described.join(of_class, described["k"] == of_class["_k"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "k")).alias("component")
     )
@@ -277,8 +276,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
 def _verified(texts: DataFrame, pairs: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that reach the threshold."""
-    likely = cut_lineage(_trie_join(pairs, prefixes, percent))
-    if likely.isEmpty():
+    seen = Observation()
+    likely = cut_lineage(_trie_join(pairs, prefixes, percent).observe(seen, F.count(F.lit(1)).alias("pairs")))
+    if not seen.get["pairs"]:
         return likely
     ends = likely.select(F.col("a").alias("k")).unionByName(likely.select(F.col("b").alias("k"))).distinct()
     sets = cut_lineage(_whole_sets(texts, classes.join(ends, "k"), width).join(ends, "k").dropDuplicates(["k"]))
@@ -288,40 +288,32 @@ def _verified(texts: DataFrame, pairs: DataFrame, prefixes: DataFrame, classes:
     return cut_lineage(both.where((100 + percent) * overlap >= percent * total).select("a", "b"))
 
 
-def _links(texts: DataFrame, groups: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between classes that give the components of all links."""
+def _linked_classes(texts: DataFrame, groups: DataFrame, prefixes: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """(k, component) of each class with links."""
     chance = F.pmod(F.xxhash64("k", F.lit("pivot")), F.lit(1 << 30)) / (1 << 30)
     close = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
 
-    def across(links: DataFrame, pivot: Column, of: Column) -> DataFrame:
-        """Pairs from different components, one of them a pivot, in groups where ``of`` holds."""
-        labelled = groups.where(of).join(components(links), "k", "left")
-        labelled = cut_lineage(labelled.withColumn("component", F.coalesce("component", "k")))
-        mixed = labelled.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        active = labelled.join(mixed.select("h"), "h", "left_semi")
-        a = active.where(pivot).select("h", "weight", *[F.col(c).alias(f"a_{c}") for c in ("k", "n", "component")])
-        b = active.select("h", *[F.col(c).alias(f"b_{c}") for c in ("k", "n", "component")])
-        return a.join(b, "h").where((F.col("a_component") != F.col("b_component")) & close)
-
-    # One class of each group with all others.
-    first = groups.groupBy("h").agg(F.min(F.struct(chance.alias("chance"), "k", "n")).alias("p"))
-    pivots = first.select("h", F.col("p.k").alias("a"), F.col("p.n").alias("a_n"))
+    # A few classes of each group with all others.
+    first = groups.groupBy("h").agg(F.min(F.struct(chance.alias("chance"), "k", "n")).alias("p")).select("h", "p.k", "p.n")
+    more = groups.where((F.col("size") > LARGE) & (chance < PIVOTS / F.col("size"))).select("h", "k", "n")
+    pivots = first.unionByName(more).toDF("h", "a", "a_n")
     others = groups.select("h", F.col("k").alias("b"), F.col("n").alias("b_n"))
     pairs = pivots.join(others, "h").where((F.col("a") != F.col("b")) & close).select("a", "b").distinct()
-    links = _verified(texts, pairs, prefixes, classes, width, percent)
-
-    # A few more classes of large groups.
-    pairs = across(links, chance < PIVOTS / F.col("size"), F.col("size") > LARGE)
-    pairs = pairs.select(F.col("a_k").alias("a"), F.col("b_k").alias("b")).distinct()
-    links = links.unionByName(_verified(texts, pairs, prefixes, classes, width, percent))
-
-    # All that are left.  Such a pair meets in every group that both are in, so the weights
-    # add up to the n-grams that their prefixes share.
-    pairs = across(links, F.lit(True), F.lit(True)).where("a_k < b_k")
+    known = components(_verified(texts, pairs, prefixes, classes, width, percent))
+
+    # All pairs that are left, from different components.  Such a pair meets in every group that both
+    # are in, so the weights add up to the n-grams that their prefixes share.
+    labelled = cut_lineage(groups.join(known, "k", "left").withColumn("component", F.coalesce("component", "k")))
+    mixed = labelled.groupBy("h").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    active = labelled.join(mixed.select("h"), "h", "left_semi")
+    a = active.select("h", "weight", *[F.col(c).alias(f"a_{c}") for c in ("k", "n", "component")])
+    b = active.select("h", *[F.col(c).alias(f"b_{c}") for c in ("k", "n", "component")])
+    pairs = a.join(b, "h").where((F.col("a_component") != F.col("b_component")) & close & (F.col("a_k") < F.col("b_k")))
     beyond = F.ceil(percent * F.greatest("a_n", "b_n") / 100) - 1
     pairs = (
         pairs.groupBy(F.col("a_k").alias("a"), F.col("b_k").alias("b"), "a_n", "b_n").agg(F.sum("weight").alias("shared"))
         .where((100 + percent) * (F.col("shared") + beyond) >= percent * (F.col("a_n") + F.col("b_n")))
         .select("a", "b")
     )
-    return links.unionByName(_verified(texts, pairs, prefixes, classes, width, percent))
+    links = _verified(texts, pairs, prefixes, classes, width, percent)
+    return components(known.toDF("a", "b").unionByName(links))
