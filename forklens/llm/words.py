@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken together up to this many bytes; a longer text comes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 4096
 
 _BYTES = np.arange(256)
