@@ -690,7 +690,7 @@ lines AS (
     || strftime(k.author_ts + to_minutes(CAST(k.author_tz_min AS BIGINT)), '%Y-%m-%d %H:%M:%S')
     || ' / ' || k.author_name || ' / ' || coalesce(k.author_email, '')
     FROM b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.gate_sha
-  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || s.subj
+  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || substr(s.subj, 1, 40)
     FROM b JOIN subjects s ON s.repo_id = b.repo_id AND s.sha = b.gate_sha
   UNION ALL SELECT fork_id, batch_no, 4, '!! ' || substr(coalesce(gate_sha, last_clean), 1, 6) || ' : ' || status FROM b)
 SELECT fork_id, batch_no, CAST(row_number() OVER (PARTITION BY fork_id ORDER BY batch_no, k) AS INTEGER) AS line_no, line
@@ -732,7 +732,7 @@ summary AS (
     || strftime(k.author_ts + to_minutes(CAST(k.author_tz_min AS BIGINT)), '%Y-%m-%d %H:%M:%S')
     || ' / ' || k.author_name || ' / ' || coalesce(k.author_email, '')
     FROM b JOIN c1 k ON k.repo_id = b.repo_id AND k.sha = b.gate_sha
-  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || s.subj
+  UNION ALL SELECT b.fork_id, b.batch_no, 3, ' - Msg : ' || substr(s.subj, 1, 40)
     FROM b JOIN subjects s ON s.repo_id = b.repo_id AND s.sha = b.gate_sha
   UNION ALL SELECT fork_id, batch_no, 4, '!! ' || substr(coalesce(gate_sha, last_clean), 1, 6) || ' : ' || status FROM b),
 all_lines AS (

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from forklens.functions.text import fixed_width, numbered, subject
+from forklens.functions.text import ISO_LOCAL, SPACED_LOCAL, fixed_width, local_time, numbered, subject
 from forklens.sources.path_lists import parse_path_lists
 
 T = dt.datetime(2024, 1, 1)
@@ -81,3 +81,15 @@ def test_numbered_lines_widen_past_9999(spark):
     df = spark.createDataFrame([(7,), (9999,), (10000,)], "n int")
     got = [r.t for r in df.select(numbered(F.col("n"), F.lit("x")).alias("t")).collect()]
     assert got == ["[0007]: x", "[9999]: x", "[10000]: x"]
+
+
+def test_local_time_in_any_session_zone(spark):
+    # 02:30 does not exist on this day in New York.
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 30), 60)], "t timestamp_ntz, z int")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(local_time("t", "z", ISO_LOCAL).alias("iso"), local_time("t", "z", SPACED_LOCAL).alias("spaced")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2024-03-10T02:30:00", "2024-03-10 02:30:00")
