@@ -1,41 +1,33 @@
-"""Reachability over commit graphs, distributed and in logarithmic rounds.
+"""Reachability over commit graphs, by bands of history.
 
-A breadth-first walk over parent edges needs one Spark round per level of
-history, and a repository's history can be hundreds of thousands of commits
-deep.  Instead the graph is indexed once:
+A walk over parent edges needs one Spark round per level of history, and a
+history can be hundreds of thousands of commits deep.  Instead the graph is
+indexed once:
 
-1. **Segments.**  An edge child -> parent is a *link* when the child has
+1. **Bands.**  A repository's commits are numbered by time and cut into bands
+   of ``BAND`` commits.  Each band is indexed in its own task, so a task's
+   work is bounded however large the repository is.
+2. **Segments.**  An edge child -> parent is a *link* when the child has
    exactly one exported parent and the parent exactly one exported child.
-   Links chain commits into linear segments.  Pointer jumping ranks every
-   commit within its segment in O(log L) rounds of self-joins, where L is the
-   longest segment.  A commit's ``seg`` is the segment's oldest commit (its
-   base) and ``rank`` is its distance to that base.
-2. **Segment closure.**  Every other edge leaves a segment at its base and
+   Links within a band chain commits into linear segments.  A commit's
+   ``seg`` is the segment's oldest commit (its base) and ``rank`` is its
+   distance to that base.
+3. **Closure of a band.**  Every other edge leaves a segment at its base and
    enters another at its top, so reaching a commit means reaching the prefix
    of its segment with rank <= its rank, plus *whole* segments beyond the
-   base.  The closure of the (much smaller) segment graph is computed by
-   semi-naive repeated squaring in O(log D) rounds (D = segment-graph depth).
-   Each pair also carries the longest path weight (commits traversed), which
-   yields generation numbers.
+   base.  Pairs of segments that reach each other inside their band are
+   stored, with the longest path between them.  Their number grows with the
+   number of bands, not with the square of the history.
 
-Ancestor sets are then answered as (segment, rank bound) rows and set algebra
+Only the commits asked about are followed from band to band, all of them at
+once: one round enters the next bands over the edges between bands and adds
+what is reached inside them.  Time only decides the bands; an edge that runs
+against the clock leads back up and costs further rounds, never a wrong
+answer.  A cycle of parents raises an error.
+
+Ancestor sets are answered as (segment, rank bound) rows and set algebra
 (pending = upstream minus fork) happens on bounds, before any commit-level
-expansion.  Counts never expand at all.  Every round is a keyed join or
-aggregate on (repo_id, sha) or (repo_id, seg); nothing is grouped by
-repository alone, so a repository holding a large share of the rows is still
-spread over many tasks.  Rounds cut lineage through the session's checkpoint
-folder.
-
-Small repositories take a shortcut: when a repository's graph (commits plus
-edges) is below ``local_limit`` rows and it has at most ``local_segments``
-segments (both checked before the choice; the second bounds the task's
-closure), one grouped pandas task builds its segments and closure in a single
-pass.  Other repositories go through the distributed rounds.  Both produce
-the same tables.
-
-Cost note: the closure holds one row per (segment, ancestor segment) pair, so
-it grows with the square of the number of segments per repository (segments
-appear at merges and branch points, not per commit).
+expansion.  Counts never expand at all.
 """
 
 from __future__ import annotations
@@ -48,146 +40,36 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.operators.ordering import number_within
 from forklens.session import cut_lineage
-from forklens.sources.tables import commit_keys, known_edges
-
-
-def _rank_segments(keys: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (members, links): members(repo_id, sha, seg, rank, seg_len)."""
-    n_parents = edges.groupBy("repo_id", "sha").agg(F.count(F.lit(1)).alias("np"))
-    n_children = edges.groupBy("repo_id", "parent_sha").agg(F.count(F.lit(1)).alias("nc"))
-    links = edges.join(n_parents.filter("np = 1"), ["repo_id", "sha"], "left_semi").join(
-        n_children.filter("nc = 1"), ["repo_id", "parent_sha"], "left_semi"
-    )
-    links = cut_lineage(links)
-    nodes = keys.join(links, ["repo_id", "sha"], "left").select(
-        "repo_id",
-        "sha",
-        F.col("parent_sha").alias("nxt"),
-        F.when(F.col("parent_sha").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("d"),
-    )
-    nodes = cut_lineage(nodes)
-    # Pointer jumping: nxt <- nxt.nxt, d <- d + nxt.d until every pointer
-    # reaches its segment base.  Each round halves the remaining distance, so
-    # MAX_ROUNDS rounds cover any acyclic history; more means a cycle.
-    for _ in range(MAX_ROUNDS):
-        hop = nodes.select(
-            "repo_id",
-            F.col("sha").alias("nxt"),
-            F.col("nxt").alias("nxt2"),
-            F.col("d").alias("d2"),
-        )
-        stepped = nodes.join(hop, ["repo_id", "nxt"], "left")
-        moved = F.col("nxt2").isNotNull()
-        nodes = cut_lineage(
-            stepped.select(
-                "repo_id",
-                "sha",
-                F.when(moved, F.col("nxt2")).otherwise(F.col("nxt")).alias("nxt"),
-                F.when(moved, F.col("d") + F.col("d2")).otherwise(F.col("d")).alias("d"),
-                moved.alias("moved"),
-            )
-        )
-        if nodes.filter("moved").limit(1).count() == 0:
-            break
-        nodes = nodes.drop("moved")
-    else:
-        raise RuntimeError("parent links form a cycle: the history is not a DAG")
-    members = nodes.select(
-        "repo_id", "sha", F.coalesce("nxt", "sha").alias("seg"), F.col("d").alias("rank")
-    )
-    lengths = members.groupBy("repo_id", "seg").agg((F.max("rank") + 1).alias("seg_len"))
-    members = cut_lineage(members.join(lengths, ["repo_id", "seg"]))
-    return members, links
-
-
-def _close_segments(members: DataFrame, edges: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(closure, steps): closure(repo_id, seg, anc, anc_len, w), anc reachable
-    from seg's base; steps are the single segment-to-segment edges.
-
-    w is the largest number of commits on a path from just below seg's base
-    down to and including anc's base (a max-plus closure).
-    """
-    jumps = edges.join(links, ["repo_id", "sha", "parent_sha"], "left_anti")
-    child = members.select("repo_id", "sha", "seg")
-    parent = members.select(
-        "repo_id",
-        F.col("sha").alias("parent_sha"),
-        F.col("seg").alias("anc"),
-        F.col("seg_len").alias("anc_len"),
-    )
-    step = (
-        jumps.join(child, ["repo_id", "sha"])
-        .join(parent, ["repo_id", "parent_sha"])
-        .select("repo_id", "seg", "anc", "anc_len", F.col("anc_len").cast("bigint").alias("w"))
-        .distinct()
-    )
-    closure = cut_lineage(step)
-    steps = closure.select("repo_id", "seg", "anc")
-    delta = closure
-    for _ in range(MAX_ROUNDS):
-        left = delta.select("repo_id", "seg", F.col("anc").alias("mid"), F.col("w").alias("w1"))
-        right = closure.select(
-            "repo_id", F.col("seg").alias("mid"), "anc", "anc_len", F.col("w").alias("w2")
-        )
-        ext_right = left.join(right, ["repo_id", "mid"]).select(
-            "repo_id", "seg", "anc", "anc_len", (F.col("w1") + F.col("w2")).alias("w")
-        )
-        left2 = closure.select("repo_id", "seg", F.col("anc").alias("mid"), F.col("w").alias("w1"))
-        right2 = delta.select(
-            "repo_id", F.col("seg").alias("mid"), "anc", "anc_len", F.col("w").alias("w2")
-        )
-        ext_left = left2.join(right2, ["repo_id", "mid"]).select(
-            "repo_id", "seg", "anc", "anc_len", (F.col("w1") + F.col("w2")).alias("w")
-        )
-        merged = (
-            closure.withColumn("old", F.col("w"))
-            .unionByName(ext_right.withColumn("old", F.lit(None).cast("bigint")))
-            .unionByName(ext_left.withColumn("old", F.lit(None).cast("bigint")))
-            .groupBy("repo_id", "seg", "anc")
-            .agg(F.max("anc_len").alias("anc_len"), F.max("w").alias("w"), F.max("old").alias("old"))
-        )
-        merged = cut_lineage(
-            merged.withColumn("new", F.col("old").isNull() | (F.col("w") > F.col("old")))
-        )
-        delta = merged.filter("new").select("repo_id", "seg", "anc", "anc_len", "w")
-        closure = merged.select("repo_id", "seg", "anc", "anc_len", "w")
-        if delta.limit(1).count() == 0:
-            return closure, steps
-        delta = cut_lineage(delta)
-    raise RuntimeError("segment graph closure did not converge: the history has a cycle")
-
+from forklens.sources.tables import known_edges
 
-LOCAL_LIMIT = 200_000
-MAX_ROUNDS = 64
-LOCAL_SEGMENTS = 1_500
+BAND = 1024
 RANK_BUCKET = 1024
+CYCLE = "commits form a cycle of parents: the history is not a DAG"
 
 # The grouped pandas step runs in Python workers.  Pickling this module's
 # functions by value lets executors run it without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LOCAL_SCHEMA = (
+_BAND_SCHEMA = (
     "repo_id bigint, part string, sha string, seg string, rank bigint, seg_len bigint, "
     "anc string, anc_len bigint, w bigint"
 )
 
 
-def _index_one_repo(rows: pd.DataFrame) -> pd.DataFrame:
-    """Segments, steps and closure of one repository's graph.
+def _index_band(rows: pd.DataFrame) -> pd.DataFrame:
+    """Segments, steps and closure of one band of a repository's graph.
 
-    ``rows`` holds commits (parent_sha null) and known edges.  Output rows
-    have part 'm' (member), 's' (segment step) or 'c' (closure pair).
+    ``rows`` holds the band's commits (parent_sha null) and the edges inside
+    it.  Output rows have part 'm' (member), 's' (segment step) or 'c'
+    (closure pair).
     """
     repo = int(rows["repo_id"].iloc[0])
-    nodes = list(dict.fromkeys(rows["sha"]))
-    edges = rows[rows["parent_sha"].notna()][["sha", "parent_sha"]].drop_duplicates()
-    parents: dict[str, list[str]] = {}
-    n_children: dict[str, int] = {}
-    for c, p in zip(edges["sha"], edges["parent_sha"]):
-        parents.setdefault(c, []).append(p)
-        n_children[p] = n_children.get(p, 0) + 1
-    link = {c: ps[0] for c, ps in parents.items() if len(ps) == 1 and n_children.get(ps[0], 0) == 1}
+    edges = rows[rows["parent_sha"].notna()]
+    nodes = rows["sha"][rows["parent_sha"].isna()].tolist()
+    is_link = edges["link"].astype(bool)
+    link = dict(zip(edges["sha"][is_link], edges["parent_sha"][is_link]))
     has_link_child = set(link.values())
     seg: dict[str, str] = {}
     rank: dict[str, int] = {}
@@ -203,13 +85,11 @@ def _index_one_repo(rows: pd.DataFrame) -> pd.DataFrame:
         for i, c in enumerate(chain):
             seg[c] = base
             rank[c] = len(chain) - 1 - i
+    if len(seg) < len(nodes):
+        raise ValueError(CYCLE)
     steps: dict[str, set[str]] = {}
-    for c, ps in parents.items():
-        if c in link or c not in seg:
-            continue
-        for p in ps:
-            if p in seg:
-                steps.setdefault(seg[c], set()).add(seg[p])
+    for c, p in zip(edges["sha"][~is_link], edges["parent_sha"][~is_link]):
+        steps.setdefault(seg[c], set()).add(seg[p])
     # Closure in topological order (ancestor segments first), max-plus weights.
     closure: dict[str, dict[str, int]] = {}
     pending = {s: len(t) for s, t in steps.items()}
@@ -231,6 +111,8 @@ def _index_one_repo(rows: pd.DataFrame) -> pd.DataFrame:
             pending[s] -= 1
             if pending[s] == 0:
                 ready.append(s)
+    if any(pending.values()):
+        raise ValueError(CYCLE)
     out = [(repo, "m", c, seg[c], rank[c], length[seg[c]], None, None, None) for c in seg]
     for s, ts in steps.items():
         out.extend((repo, "s", None, s, None, None, t, length[t], None) for t in ts)
@@ -239,77 +121,87 @@ def _index_one_repo(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["repo_id", "part", "sha", "seg", "rank", "seg_len", "anc", "anc_len", "w"])
 
 
-def _local_index(keys: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = keys.select("repo_id", "sha", F.lit(None).cast("string").alias("parent_sha")).unionByName(edges)
-    built = cut_lineage(rows.groupBy("repo_id").applyInPandas(_index_one_repo, _LOCAL_SCHEMA))
-    members = built.filter(F.col("part") == "m").select("repo_id", "sha", "seg", "rank", "seg_len")
-    steps = built.filter(F.col("part") == "s").select("repo_id", "seg", "anc")
-    closure = built.filter(F.col("part") == "c").select("repo_id", "seg", "anc", "anc_len", "w")
-    return members, closure, steps
-
-
 @dataclass
 class ReachIndex:
-    """members(repo_id, sha, seg, rank, seg_len); closure(repo_id, seg, anc, anc_len, w);
-    steps(repo_id, seg, anc): segment edges (a base's parent opens segment anc)."""
+    """members(repo_id, sha, seg, rank, seg_len); closure(repo_id, seg, anc, anc_len, w)
+    within bands; steps(repo_id, seg, anc): segment edges (a base's parent opens segment
+    anc); across(repo_id, seg, anc, anc_len): those between bands.
+
+    ``rounds`` is the largest number of edges between bands on any path.
+    """
 
     members: DataFrame
     closure: DataFrame
     steps: DataFrame
+    across: DataFrame
+    rounds: int
 
     @classmethod
-    def build(
-        cls,
-        commits: DataFrame,
-        commit_parents: DataFrame,
-        local_limit: int = LOCAL_LIMIT,
-        local_segments: int = LOCAL_SEGMENTS,
-    ) -> "ReachIndex":
-        """Index a history.
-
-        A repository is indexed in one grouped task when both checked bounds
-        hold: at most ``local_limit`` graph rows (commits plus edges) and at
-        most ``local_segments`` segments, which bounds the task's closure at
-        ``local_segments`` squared pairs.  Every other repository goes
-        through the distributed rounds, whose closure is spread over the
-        cluster.
-        """
-        keys = cut_lineage(commit_keys(commits))
+    def build(cls, commits: DataFrame, commit_parents: DataFrame, band: int = BAND) -> "ReachIndex":
+        """Index a history, ``band`` commits of a repository in a task."""
+        times = commits.groupBy("repo_id", "sha").agg(F.min("commit_ts").alias("ts"))
+        place = F.floor((F.col("pos") - 1) / band).cast("int")
+        banded = cut_lineage(number_within(times, ["repo_id"], ["ts", "sha"]).select("repo_id", "sha", place.alias("band")))
         edges = cut_lineage(known_edges(commit_parents, commits))
-        sizes = (
-            keys.select("repo_id").unionAll(edges.select("repo_id"))
-            .groupBy("repo_id").agg(F.count(F.lit(1)).alias("n"))
-        )
-        # Segments = commits - links, where a link is an edge whose child has
-        # one parent and whose parent has one child.
         n_parents = edges.groupBy("repo_id", "sha").agg(F.count(F.lit(1)).alias("np"))
         n_children = edges.groupBy("repo_id", "parent_sha").agg(F.count(F.lit(1)).alias("nc"))
-        n_links = (
-            edges.join(n_parents.filter("np = 1"), ["repo_id", "sha"], "left_semi")
-            .join(n_children.filter("nc = 1"), ["repo_id", "parent_sha"], "left_semi")
-            .groupBy("repo_id").agg(F.count(F.lit(1)).alias("links"))
+        edges = cut_lineage(
+            edges.join(banded.join(n_parents, ["repo_id", "sha"]), ["repo_id", "sha"])
+            .join(
+                banded.select("repo_id", F.col("sha").alias("parent_sha"), F.col("band").alias("parent_band"))
+                .join(n_children, ["repo_id", "parent_sha"]),
+                ["repo_id", "parent_sha"],
+            )
+            .select("repo_id", "band", "parent_band", "sha", "parent_sha", ((F.col("np") == 1) & (F.col("nc") == 1)).alias("link"))
         )
-        n_commits = keys.groupBy("repo_id").agg(F.count(F.lit(1)).alias("commits"))
-        shape = cut_lineage(
-            sizes.join(n_commits, "repo_id").join(n_links, "repo_id", "left")
-            .select("repo_id", "n", (F.col("commits") - F.coalesce("links", F.lit(0))).alias("segments"))
+        inside = edges.filter("band = parent_band").drop("parent_band")
+        rows = banded.select("*", F.lit(None).cast("string").alias("parent_sha"), F.lit(False).alias("link")).unionByName(inside)
+        built = cut_lineage(rows.groupBy("repo_id", "band").applyInPandas(_index_band, _BAND_SCHEMA))
+        members = built.filter("part = 'm'").select("repo_id", "sha", "seg", "rank", "seg_len")
+        closure = built.filter("part = 'c'").select("repo_id", "seg", "anc", "anc_len", "w")
+
+        parents = members.select("repo_id", F.col("sha").alias("parent_sha"), F.col("seg").alias("anc"), F.col("seg_len").alias("anc_len"))
+        across = cut_lineage(
+            edges.filter("band <> parent_band")
+            .join(members.select("repo_id", "sha", "seg"), ["repo_id", "sha"])
+            .join(parents, ["repo_id", "parent_sha"])
+            .select("repo_id", "seg", "anc", "anc_len", (F.col("band") < F.col("parent_band")).alias("up"))
+            .distinct()
         )
-        fits = (F.col("n") <= local_limit) & (F.col("segments") <= local_segments)
-        small = shape.filter(fits).select("repo_id")
-        large = shape.filter(~fits).select("repo_id")
-        parts = [
-            _local_index(keys.join(small, "repo_id", "left_semi"), edges.join(small, "repo_id", "left_semi"))
-        ]
-        if large.limit(1).count() > 0:
-            big_keys = keys.join(large, "repo_id", "left_semi")
-            big_edges = edges.join(large, "repo_id", "left_semi")
-            members, links = _rank_segments(big_keys, big_edges)
-            closure, steps = _close_segments(members, big_edges, links)
-            parts.append((members, closure, steps))
-        members, closure, steps = parts[0]
-        for m, c, st in parts[1:]:
-            members, closure, steps = members.unionByName(m), closure.unionByName(c), steps.unionByName(st)
-        return cls(members, closure, steps)
+        steps = built.filter("part = 's'").select("repo_id", "seg", "anc").unionByName(across.select("repo_id", "seg", "anc"))
+        falls = banded.agg(F.max("band")).first()[0] or 0
+        up = across.filter("up")
+        n_up = up.count() if falls else 0
+        # A path takes each edge against the clock once at most, and falls through the bands after it.
+        index = cls(members, closure, steps, across.drop("up"), falls * (n_up + 1) + n_up)
+        if n_up:
+            # A cycle over several bands has an edge against the clock whose parent reaches its child.
+            back = index.beyond(up.select("repo_id", F.col("anc").alias("seg")))
+            ends = up.select("repo_id", F.col("anc").alias("seg"), F.col("seg").alias("anc"))
+            if not back.join(ends, ["repo_id", "seg", "anc"], "left_semi").isEmpty():
+                raise ValueError(CYCLE)
+        return index
+
+    def beyond(self, starts: DataFrame) -> DataFrame:
+        """(repo_id, seg, anc, anc_len): the whole segments that the base of each ``seg``
+        of ``starts`` (repo_id, seg) reaches.  Other segments may be listed too."""
+        inside = self.closure.select("repo_id", "seg", "anc", "anc_len")
+        if not self.rounds:  # one band each: the stored pairs are all
+            return inside
+        pair = ["repo_id", "seg", "anc"]
+        starts = cut_lineage(starts.select("repo_id", "seg").distinct())
+        found = cut_lineage(starts.join(inside, ["repo_id", "seg"]))
+        newest = found.select(pair).unionByName(starts.withColumn("anc", F.col("seg")))
+        for n in range(self.rounds):
+            entered = _follow(newest, self.across).distinct()
+            new = entered.unionByName(_follow(entered, inside)).distinct().join(found, pair, "left_anti")
+            newest = cut_lineage(new)
+            if newest.isEmpty():
+                break
+            found = found.unionByName(newest)
+            if n % 8 == 7:  # keep the number of partitions level
+                found = cut_lineage(found.repartition("repo_id", "seg"))
+        return found
 
     # -- ancestor sets as segment bounds ---------------------------------
     def bounds(self, sources: DataFrame, sha_col: str = "sha") -> DataFrame:
@@ -326,9 +218,7 @@ class ReachIndex:
             ),
             ["repo_id", sha_col],
         ).select(*keys, "seg", "hi")
-        beyond = own.join(
-            self.closure.select("repo_id", "seg", "anc", "anc_len"), ["repo_id", "seg"]
-        ).select(*keys, F.col("anc").alias("seg"), (F.col("anc_len") - 1).alias("hi"))
+        beyond = own.join(self.beyond(own), ["repo_id", "seg"]).select(*keys, F.col("anc").alias("seg"), (F.col("anc_len") - 1).alias("hi"))
         return own.unionByName(beyond)
 
     def expand(self, bounds: DataFrame, lo_col: str | None = None) -> DataFrame:
@@ -391,8 +281,9 @@ class ReachIndex:
         m = self.members.select("repo_id", "sha", "seg", "rank")
         s = m.select("repo_id", F.col("sha").alias(src), F.col("seg").alias("_ss"), F.col("rank").alias("_rs"))
         d = m.select("repo_id", F.col("sha").alias(dst), F.col("seg").alias("_sd"), F.col("rank").alias("_rd"))
-        c = self.closure.select("repo_id", F.col("seg").alias("_ss"), F.col("anc").alias("_sd"), F.lit(True).alias("_c"))
         joined = pairs.join(s, ["repo_id", src], "left").join(d, ["repo_id", dst], "left")
+        c = self.beyond(joined.filter("_ss IS NOT NULL").select("repo_id", F.col("_ss").alias("seg")))
+        c = c.select("repo_id", F.col("seg").alias("_ss"), F.col("anc").alias("_sd"), F.lit(True).alias("_c"))
         joined = joined.join(c, ["repo_id", "_ss", "_sd"], "left")
         same = (F.col("_ss") == F.col("_sd")) & (F.col("_rd") <= F.col("_rs"))
         result = F.coalesce(same | F.coalesce(F.col("_c"), F.lit(False)), F.lit(False))
@@ -425,8 +316,32 @@ class ReachIndex:
     def generations(self) -> DataFrame:
         """(repo_id, sha, generation): longest parent chain, the commit included."""
         below = self.closure.groupBy("repo_id", "seg").agg(F.max("w").alias("h"))
-        return self.members.join(below, ["repo_id", "seg"], "left").select(
-            "repo_id",
-            "sha",
-            (F.col("rank") + 1 + F.coalesce(F.col("h"), F.lit(0))).cast("bigint").alias("generation"),
+        heights = self.members.select("repo_id", "seg").distinct().join(below, ["repo_id", "seg"], "left").fillna(0, "h")
+        if self.rounds:
+            heights = cut_lineage(heights)
+        raised = heights
+        for _ in range(self.rounds):
+            # Paths over an edge between bands to a segment whose height is new, then those that lead there.
+            ends = raised.select("repo_id", F.col("seg").alias("anc"), "h")
+            lifted = (
+                self.across.join(ends, ["repo_id", "anc"])
+                .groupBy("repo_id", "seg").agg(F.max(F.col("anc_len") + F.col("h")).alias("h"))
+            )
+            carried = self.closure.join(lifted.withColumnRenamed("seg", "anc"), ["repo_id", "anc"])
+            paths = lifted.unionByName(carried.select("repo_id", "seg", (F.col("w") + F.col("h")).alias("h")))
+            best = paths.groupBy("repo_id", "seg").agg(F.max("h").alias("best"))
+            raised = cut_lineage(
+                heights.join(best, ["repo_id", "seg"]).filter("best > h").select("repo_id", "seg", F.col("best").alias("h"))
+            )
+            if raised.isEmpty():
+                break
+            heights = cut_lineage(heights.unionByName(raised).groupBy("repo_id", "seg").agg(F.max("h").alias("h")))
+        return self.members.join(heights, ["repo_id", "seg"]).select(
+            "repo_id", "sha", (F.col("rank") + 1 + F.col("h")).cast("bigint").alias("generation")
         )
+
+
+def _follow(pairs: DataFrame, steps: DataFrame) -> DataFrame:
+    """(repo_id, seg, anc, anc_len): each pair (seg, anc) led on by the ``steps`` from anc."""
+    middle = pairs.select("repo_id", "seg", F.col("anc").alias("mid"))
+    return middle.join(steps.withColumnRenamed("seg", "mid"), ["repo_id", "mid"]).select("repo_id", "seg", "anc", "anc_len")

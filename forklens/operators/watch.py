@@ -215,7 +215,7 @@ def first_tag_containing(index: ReachIndex, hits: DataFrame, tags: DataFrame, co
     ``hits`` (fork_id, repo_id, sha); ``tags`` (repo_id, name, sha).  Oldest
     is the least (tip commit_ts, tip sha, name).  Instead of pairing hits
     with tags, the best tag is aggregated per segment: a tag reaches every
-    commit of the segments in its closure (one min per segment), and commits
+    commit of the segments beyond its own (one min per segment), and commits
     of its own segment at or below its rank (a running min down the
     segment).  A hit takes the better of the two.
     """
@@ -228,7 +228,7 @@ def first_tag_containing(index: ReachIndex, hits: DataFrame, tags: DataFrame, co
         .select("repo_id", "seg", "rank", key.alias("k"))
     )
     whole = (
-        index.closure.select("repo_id", "seg", "anc")
+        index.beyond(t.select("repo_id", "seg")).select("repo_id", "seg", "anc")
         .join(t.select("repo_id", "seg", "k"), ["repo_id", "seg"])
         .groupBy("repo_id", F.col("anc").alias("seg"))
         .agg(F.min("k").alias("k_whole"))

@@ -1,9 +1,8 @@
 """The reachability index against a direct walk on random histories.
 
-Both index builds (one grouped task per small repository, and the
-distributed pointer-jumping and closure rounds) must give the same answers
+An index of one band and one of many small bands must give the same answers
 as a plain depth-first walk: ancestor sets, pairwise reachability,
-generations and merge bases.
+generations and merge bases.  Some commits carry a time before their parents'.
 """
 
 from __future__ import annotations
@@ -27,7 +26,8 @@ def random_history(seed: int, n: int = 120):
         names = []
         for i in range(n):
             c = f"{repo}-{i:04d}"
-            commits.append((repo, c, T0 + dt.timedelta(minutes=i), T0))
+            early = 40 if i == 85 else 0  # a wrong clock
+            commits.append((repo, c, T0 + dt.timedelta(minutes=i - early), T0))
             if i == 0 or (i == n // 2 and repo == 2):
                 pass  # a root (repo 2 has two unrelated roots)
             else:
@@ -72,36 +72,37 @@ def case(spark, request):
     c = spark.createDataFrame(commits, "repo_id bigint, sha string, commit_ts timestamp_ntz, seen_ts timestamp_ntz")
     e = spark.createDataFrame(edges, "repo_id bigint, sha string, parent_idx int, parent_sha string")
     anc, parents = closure_of(commits, edges)
-    local = ReachIndex.build(c, e)
-    spread = ReachIndex.build(c, e, local_limit=0)
-    return c, e, anc, parents, local, spread
+    whole = ReachIndex.build(c, e)
+    banded = ReachIndex.build(c, e, band=50)
+    assert banded.rounds > whole.rounds == 0
+    return c, e, anc, parents, whole, banded
 
 
 def test_ancestor_sets(spark, case):
-    c, _, anc, _, local, spread = case
+    c, _, anc, _, whole, banded = case
     tips = c.select("repo_id", "sha").filter(F.col("sha").endswith("7"))
     expected = sorted(
         (r, t, a) for (r, t), s in anc.items() if t.endswith("7") for (_, a) in s
     )
-    for index in (local, spread):
+    for index in (whole, banded):
         got = index.ancestors(tips.withColumn("tip", F.col("sha"))).select("repo_id", "tip", "sha")
         assert sorted(map(tuple, got.collect())) == expected
 
 
 def test_pairwise_reachability(spark, case):
-    c, _, anc, _, local, spread = case
+    c, _, anc, _, whole, banded = case
     rng = random.Random(5)
     keys = sorted(anc)
     pairs = [(r, a, b) for r, a, b in ((k[0], k[1], rng.choice(keys)[1]) for k in keys) if a[0] == b[0]]
     df = spark.createDataFrame(pairs, "repo_id bigint, x string, y string")
     expected = sorted((r, a, b, (r, b) in anc[(r, a)]) for r, a, b in pairs)
-    for index in (local, spread):
+    for index in (whole, banded):
         got = index.reaches(df, "x", "y").select("repo_id", "x", "y", "reaches")
         assert sorted(map(tuple, got.collect())) == expected
 
 
 def test_generations(spark, case):
-    _, _, anc, parents, local, spread = case
+    _, _, anc, parents, whole, banded = case
     memo: dict = {}
 
     def gen(node):
@@ -113,12 +114,12 @@ def test_generations(spark, case):
 
     sys.setrecursionlimit(10000)
     expected = sorted((r, c, gen((r, c))) for (r, c) in anc)
-    for index in (local, spread):
+    for index in (whole, banded):
         assert sorted(map(tuple, index.generations().collect())) == expected
 
 
 def test_merge_bases(spark, case):
-    _, _, anc, parents, local, spread = case
+    _, _, anc, parents, whole, banded = case
     rng = random.Random(3)
     keys = sorted(anc)
     pairs = []
@@ -132,6 +133,38 @@ def test_merge_bases(spark, case):
         covered = {p for x in common for p in parents.get(x, ())}
         expected += [(i, r, x[1]) for x in common if x not in covered]
     df = spark.createDataFrame(pairs, "k int, repo_id bigint, ours_sha string, theirs_sha string")
-    for index in (local, spread):
+    for index in (whole, banded):
         got = index.merge_bases(df, ["k"]).select("k", "repo_id", "base_sha")
         assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+HISTORY = "repo_id bigint, sha string, commit_ts timestamp_ntz, seen_ts timestamp_ntz"
+EDGES = "repo_id bigint, sha string, parent_idx int, parent_sha string"
+
+
+def test_many_merges(spark):
+    """A ladder: each of 2,000 merges joins the main line with a side commit made from it."""
+    n = 2000
+    commits, edges = [(1, "m00000", T0, T0)], []
+    for i in range(1, n + 1):
+        last, side, merge = f"m{i - 1:05d}", f"s{i:05d}", f"m{i:05d}"
+        commits += [(1, side, T0 + dt.timedelta(minutes=2 * i), T0), (1, merge, T0 + dt.timedelta(minutes=2 * i + 1), T0)]
+        edges += [(1, side, 0, last), (1, merge, 0, last), (1, merge, 1, side)]
+    index = ReachIndex.build(spark.createDataFrame(commits, HISTORY), spark.createDataFrame(edges, EDGES))
+    assert index.closure.count() < len(commits) * 1024
+    tips = spark.createDataFrame([(1, "m02000", "s00500")], "repo_id bigint, theirs_sha string, ours_sha string")
+    up, own = (index.bounds(tips.select("repo_id", F.col(c).alias("sha"))) for c in ("theirs_sha", "ours_sha"))
+    # Below side commit 500 lie 499 merges, 499 side commits and the root.
+    assert ReachIndex.count(ReachIndex.minus(up, own, []), ["repo_id"], "lo").first()["n"] == 2 * n + 1 - 1000
+    tips = tips.withColumn("k", F.lit(1)).replace("m02000", "m01999").replace("s00500", "s02000")
+    assert [r.base_sha for r in index.merge_bases(tips, ["k"]).collect()] == ["m01999"]
+    assert index.generations().agg(F.max("generation")).first()[0] == 2 * n + 1
+
+
+@pytest.mark.parametrize("band", [1024, 2])
+def test_a_cycle_is_an_error(spark, band):
+    """Corrupt history made up for this test: a -> b -> c -> d -> a, and e above."""
+    commits = [(1, c, T0 + dt.timedelta(minutes=i), T0) for i, c in enumerate("abcde")]
+    edges = [(1, c, 0, p) for c, p in ("ab", "bc", "cd", "da", "ea")]
+    with pytest.raises(Exception, match="cycle of parents"):
+        ReachIndex.build(spark.createDataFrame(commits, HISTORY), spark.createDataFrame(edges, EDGES), band=band)
