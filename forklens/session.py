@@ -1,6 +1,6 @@
 """Session settings and lineage cutting.
 
-Iterative graph operators (pointer jumping, closure squaring) grow their
+Iterative graph operators (pointer jumping, walks by bands) grow their
 logical plans every round.  They cut lineage with ``DataFrame.checkpoint()``,
 which writes to the shared checkpoint folder the cluster names in
 ``spark.checkpoint.dir``.  The folder is read from the session; on a
