@@ -5,7 +5,6 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -152,11 +151,22 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == ("und" if r.doc_id >= 900 else r.lang) for r in found)
 
 
-def test_probabilities_of_known_words_nearly_add_up_to_one(spark):
-    docs = spark.createDataFrame(made_up(8), DOCS)
-    vocab = perplexity.vocabulary(docs).coalesce(1)
-    totals = perplexity.sample(vocab)
-    batch = pa.RecordBatch.from_pandas(vocab.toPandas())
-    for now, (_, _, single, by_class) in zip(totals[1:], list(perplexity._chain(batch, totals))[1:], strict=True):
-        assert 0.8 < single.sum() < 1.2
-        assert np.all(by_class > 0) and now.words == batch.num_rows
+def test_probabilities_after_each_word_add_up_to_one(spark):
+    model = perplexity.sample(perplexity.pair_counts(spark.createDataFrame(made_up(8), DOCS)).localCheckpoint())
+    alone = {r.w: r.alone for r in model.words.collect()}
+    pairs = {(r.c, r.w): r.n - model.discount * r.tables for r in model.pairs.collect()}
+    assert len(alone) == model.size and abs(sum(alone.values()) + model.unknown - 1) < 1e-9
+    for r in model.contexts.collect():
+        new = perplexity.STRENGTH + model.discount * r.tables
+        after = [(pairs.get((r.c, w), 0) + new * p) / (perplexity.STRENGTH + r.customers) for w, p in alone.items()]
+        assert min(after) > 0 and abs(sum(after) + new * model.unknown / (perplexity.STRENGTH + r.customers) - 1) < 1e-9
+
+
+def test_each_word_has_its_own_followers(spark):
+    texts = ["red apple", "bed linen"] * 20 + ["red apple", "red linen", "bed linen", "bed apple", "red unheard", None]
+    folder = spark.conf.get("spark.forklens.output.dir") + "/followers"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.mode("overwrite").parquet(folder)
+    found = {r.doc_id: r for r in perplexity.score(spark.read.parquet(folder), F.col("doc_id") >= 40).collect()}
+    assert len(found) == len(texts) and found[40].score > found[41].score + 1 and found[42].score > found[43].score + 1
+    assert [(found[i].n_tokens, found[i].n_known) for i in (40, 44, 45)] == [(3, 3), (3, 2), (1, 1)]
+    assert found[44].score < found[41].score and found[0].train_tokens == 120
