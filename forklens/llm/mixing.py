@@ -25,6 +25,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(F.col(text) if isinstance(text, str) else text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def row_key(*columns: str) -> Column:
+    """A 64-bit name for the values of ``columns``; a null differs from every value."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())])
+
+
 def source_targets(sizes: DataFrame, max_epochs: int) -> DataFrame:
     """Add ``target`` to sources (source_no, weight, source_size).
 
@@ -67,25 +72,14 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return 2 * share / (first + F.sqrt(F.greatest(first * first + 2 * slope * share, F.lit(0.0))))
 
 
-def curriculum(docs: DataFrame, weights: list[int], max_epochs: int = 3, tilt: float = 0.5) -> DataFrame:
-    """Plan of the mix: one row per document, in training order.
-
-    ``weights`` go to the sources in code-point order, repeating; rows without
-    a source form the last one.  Heavier sources lead early and lighter ones late: a
-    weight starts at ``1 + tilt`` or ``1 - tilt`` times its mean and ends at the other.
-
-    Returns doc_id, text_crc32, size (words), source_size, target (words of the
-    source in the mix), taken (words of this document in it, repeats
-    counted), position (moment of its first use; null if unused).  The
-    document at the end of a source's target is taken in part, so a source's
-    words add up to its target but for rounding.  Documents of no words, or of no text,
-    are listed with 0 taken.  The same rows give the same plan.
-    """
+def _placed(docs: DataFrame, weights: list[int], max_epochs: int, tilt: float, *carried: str) -> DataFrame:
+    """What :func:`curriculum` returns, unordered, with the columns ``carried`` and ``positions``, the moment of each use."""
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.col("source").cast("string").alias("source"),
         word_count("text").alias("size"),
+        *carried,
     )
     rows = cut_lineage(rows)
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("_all", F.lit(0))
@@ -112,29 +106,39 @@ def curriculum(docs: DataFrame, weights: list[int], max_epochs: int = 3, tilt: f
     )
     early = F.col("weight") >= F.lit(sum(weights) / len(weights))
     start, end = F.when(early, 1 + tilt).otherwise(1 - tilt), F.when(early, 1 - tilt).otherwise(1 + tilt)
-    position = F.when(F.col("taken") > 0, moment(F.col("before") / F.col("target"), start, end))
-    return (
-        placed.withColumn("taken", taken.cast("bigint"))
-        .select("doc_id", "text_crc32", "size", "source_size", "target", "taken", position.alias("position"))
-        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+    passes = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
+    uses = F.transform(passes, lambda k: moment((F.col("before") + k * F.col("source_size")) / F.col("target"), start, end))
+    return placed.withColumn("taken", taken.cast("bigint")).select(
+        "doc_id", "text_crc32", "size", "source_size", "target", "taken", *carried, F.when(F.col("taken") > 0, uses).alias("positions")
     )
 
 
+def curriculum(docs: DataFrame, weights: list[int], max_epochs: int = 3, tilt: float = 0.5) -> DataFrame:
+    """Plan of the mix: one row per document, in training order.
+
+    ``weights`` go to the sources in code-point order, repeating; rows without
+    a source form the last one.  Heavier sources lead early and lighter ones late: a
+    weight starts at ``1 + tilt`` or ``1 - tilt`` times its mean and ends at the other.
+
+    Returns doc_id, text_crc32, size (words), source_size, target (words of the
+    source in the mix), taken (words of this document in it, repeats
+    counted), position (moment of its first use; null if unused).  The
+    document at the end of a source's target is taken in part, so a source's
+    words add up to its target but for rounding.  Documents of no words, or of no text,
+    are listed with 0 taken.  The same rows give the same plan.
+    """
+    placed = _placed(docs, weights, max_epochs, tilt).withColumn("position", F.try_element_at("positions", F.lit(1)))
+    return placed.drop("positions").orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
 def mixed(docs: DataFrame, weights: list[int], max_epochs: int = 3) -> DataFrame:
     """The documents of the mix, in training order, with the columns of ``docs``.
 
     A document comes once for each pass of the mix over it.  One that the mix takes in
     part comes whole, since the cut belongs to the training batch, not to the text.
     """
-    passes = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    plan = (
-        curriculum(docs, weights, max_epochs)
-        .where("taken > 0")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc"))
-        .agg(F.max(passes).alias("_passes"), F.min("position").alias("_position"))
-    )
-    found = docs.join(plan, (F.col("doc_id") == F.col("_id")) & (F.crc32(F.col("text").cast("binary")) == F.col("_crc")))
-    # Later passes follow at even distances over the rest of the run.
-    repeated = found.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
-    at = F.col("_position") + F.col("_pass") * (1 - F.col("_position")) / F.col("_passes")
-    return repeated.withColumn("_at", at).orderBy("_at", "_id").select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.withColumn("_key", row_key(*docs.columns))
+    plan = _placed(keyed, weights, max_epochs, 0.5, "_key").select("_key", F.explode("positions").alias("_at"))
+    # Equal rows have one key, and the plan has the uses of each.
+    found = keyed.dropDuplicates(["_key"]).join(plan, "_key")
+    return found.orderBy("_at", "doc_id", "_key").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -128,6 +128,14 @@ def test_sources_reach_their_targets(spark):
     assert (plan.taken <= 3 * plan["size"]).all() and plan.taken.sum() > 0
 
 
+def test_repeated_sources_last_through_the_mix(spark):
+    rows = [(i, f"w{i} " * 50, "heavy" if i % 4 == 0 else "light") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    order = [r.source for r in mixing.mixed(docs, [5, 1]).collect()]
+    shares = [order[i : i + 40].count("heavy") / 40 for i in range(0, 400, 40)]
+    assert len(order) == 400 and all(0 <= b <= a + 0.05 for a, b in zip(shares, shares[1:], strict=False)) and shares[-1] > 0.4
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(500, 16))
