@@ -9,7 +9,8 @@ ruled out before any is sorted:
    hash.  Equal strings have equal anchors at the same place, and neighbouring
    strings mostly share one, so there is an anchor only every 150 bytes or so.
 2. Anchors are counted over the corpus.  Strings with an anchor that occurs once are unique.
-3. Text around the other anchors is shuffled by anchor, and the suffixes there are
+3. Equal surroundings of an anchor are counted by a digest.  All their bytes come again.
+4. Where an anchor has different surroundings, one of each is shuffled by anchor, and the suffixes there are
    sorted deep-shallow: a multikey quicksort by 8-byte keys orders them to a shallow
    depth, then blind tries order the groups that still share a prefix.  A blind
    trie compares its strings with one of them only, and they branch off where they leave it.
@@ -18,6 +19,7 @@ ruled out before any is sorted:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ ANCHOR = 100  # bytes
 TABLE_BITS = 24
 SHALLOW = 32  # bytes ordered by multikey quicksort
 BLOCK_BYTES = 4 << 20  # text that a task sorts at once, or one anchor's
+PIECES = 10_000  # surroundings that travel together
 _VALUES = np.random.default_rng(22).integers(1, 2**63, 256, np.uint64)
 
 
@@ -73,8 +76,8 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return mix(~pieces[best[first]]), best[first], starts[first], starts[last]
 
 
-def _scan(docs: DataFrame, length: int, table: np.ndarray | None) -> DataFrame:
-    """Anchors of all texts: their hashes alone, or those in ``table`` with their surroundings."""
+def _scan(docs: DataFrame, length: int, table: np.ndarray | None = None, whole: bool = False) -> DataFrame:
+    """Anchors of all texts: their hashes alone, or those in ``table`` with their surroundings, ``whole`` or as digests."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,19 +91,25 @@ def _scan(docs: DataFrame, length: int, table: np.ndarray | None) -> DataFrame:
                 if shared.value is None:
                     yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["h"])
                     continue
-                at = np.flatnonzero(holds(shared.value, hashes))
-                owner = np.searchsorted(bounds, first[at], "right") - 1
+                found = np.flatnonzero(holds(shared.value, hashes))
                 text = part.tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[at].view(np.int64)), pa.array(rows[a + owner]), pa.array(first[at] - bounds[owner]),
-                        pa.array((place - first)[at].astype(np.int32)),
-                        pa.array([text[f : e + length] for f, e in zip(first[at], last[at], strict=True)], pa.binary()),
-                    ],
-                    names=["h", "row", "start", "lead", "around"],
-                )
-
-    return docs.mapInArrow(scan, "h bigint" if table is None else "h bigint, row bigint, start bigint, lead int, around binary")
+                for i in range(0, len(found), PIECES):
+                    at = found[i : i + PIECES]
+                    owner = np.searchsorted(bounds, first[at], "right") - 1
+                    lead = (place - first)[at].astype(np.int32)
+                    around = [text[f : e + length] for f, e in zip(first[at], last[at], strict=True)]
+                    if not whole:
+                        around = [blake2b(x, digest_size=16, salt=n.tobytes()).digest() for x, n in zip(around, lead, strict=True)]
+                    size = (last - first)[at] + length
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(hashes[at].view(np.int64)), pa.array(rows[a + owner]), pa.array(first[at] - bounds[owner]),
+                            pa.array(lead), pa.array(size.astype(np.int32)), pa.array(around, pa.binary()),
+                        ],
+                        names=["h", "row", "start", "lead", "size", "around"],
+                    )
+
+    return docs.mapInArrow(scan, "h bigint" if table is None else "h bigint, row bigint, start bigint, lead int, size int, around binary")
 
 
 def _keys(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -148,42 +157,49 @@ def repeated_suffixes(text: bytes, at: np.ndarray, group: np.ndarray, length: in
 
 
 def _spans(rows: list[tuple], length: int) -> list[tuple[int, int, int]]:
-    """(row, first, end) of the repeated bytes around each anchor, from whole groups of anchors."""
-    copies: dict[tuple, list[tuple[int, int]]] = {}
-    for h, row, start, lead, around in rows:
-        copies.setdefault((h, lead, around), []).append((row, start))
+    """(row, first, end) of repeated bytes from all different surroundings (h, lead, around, copies, row, start) of some anchors.
+
+    Those with several copies are compared with the others, but not listed.
+    """
     variants: dict[int, int] = {}
-    for h, _, _ in copies:
+    for h, *_ in rows:
         variants[h] = variants.get(h, 0) + 1
-    found, compared = [], []
-    for key, places in copies.items():
-        if len(places) > 1:  # all strings around the anchor come again
-            found += [(row, start, start + len(key[2])) for row, start in places]
-        if variants[key[0]] > 1:
-            compared.append(key)
-    if compared:
-        sizes = np.array([len(k[2]) for k in compared])
-        counts, begins = sizes - length + 1, np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(compared)), counts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        # Equal strings have their anchor at the same place.
-        numbers = {h: i for i, h in enumerate(variants)}
-        group = np.array([numbers[k[0]] for k in compared])[owner] * length + np.array([k[1] for k in compared])[owner] - nth
-        hit = np.flatnonzero(repeated_suffixes(b"".join(k[2] for k in compared), begins[owner] + nth, group, length))
-        owners, first = np.unique(owner[hit], return_index=True)
-        last = np.append(first[1:], len(hit)) - 1
-        for i, a, b in zip(owners.tolist(), nth[hit[first]].tolist(), nth[hit[last]].tolist() if len(hit) else [], strict=True):
-            places = copies[compared[i]]
-            if len(places) == 1:
-                row, start = places[0]
-                found.append((row, start + a, start + b + length))
+    compared = [r for r in rows if variants[r[0]] > 1]
+    if not compared:
+        return []
+    sizes = np.array([len(r[2]) for r in compared])
+    counts, begins = sizes - length + 1, np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(compared)), counts)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    # Equal strings have their anchor at the same place.
+    numbers = {h: i for i, h in enumerate(variants)}
+    group = np.array([numbers[r[0]] for r in compared])[owner] * length + np.array([r[1] for r in compared])[owner] - nth
+    hit = np.flatnonzero(repeated_suffixes(b"".join(r[2] for r in compared), begins[owner] + nth, group, length))
+    if not len(hit):
+        return []
+    owners, first = np.unique(owner[hit], return_index=True)
+    last = np.append(first[1:], len(hit)) - 1
+    found = []
+    for i, a, b in zip(owners.tolist(), nth[hit[first]].tolist(), nth[hit[last]].tolist(), strict=True):
+        *_, copies, row, start = compared[i]
+        if copies == 1:
+            found.append((row, start + a, start + b + length))
     return found
 
 
+def different_surroundings(docs: DataFrame, length: int, table: np.ndarray) -> DataFrame:
+    """(h, lead, around, copies, row, start): each text around the anchors in ``table`` once; the place is that of a single copy."""
+    found = _scan(docs, length, table, whole=True).groupBy("h", "lead", "around")
+    return found.agg(F.count("row").alias("copies"), F.min("row").alias("row"), F.min("start").alias("start"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """(row, spans) of texts (row, text) with repeated bytes: the maximal runs (first, end) of them, in order."""
-    counted = _scan(docs, length, None).groupBy("h").count().where("count > 1").select("h")
-    around = _scan(docs, length, bit_table(counted, TABLE_BITS))
+    counted = _scan(docs, length).groupBy("h").count().where("count > 1").select("h")
+    places = cut_lineage(_scan(docs, length, bit_table(counted, TABLE_BITS)).drop("lead"))
+    groups = cut_lineage(places.groupBy("h", "around").count())
+    copied = places.join(groups.where("count > 1"), ["h", "around"]).select("row", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("end"))
+    varied = groups.groupBy("h").count().where("count > 1").select("h")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -194,16 +210,18 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, names=["row", "first", "end"])
 
         for batch in batches:
-            for row in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
+            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if size >= BLOCK_BYTES and row[0] != held[-1][0]:
                     yield send(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[4])
+                size += len(row[2])
         if held:
             yield send(held)
 
-    pieces = around.repartition("h").sortWithinPartitions("h").mapInArrow(sort, "row bigint, first bigint, end bigint")
+    different = different_surroundings(docs, length, bit_table(varied, TABLE_BITS))
+    compared = different.repartition("h").sortWithinPartitions("h").mapInArrow(sort, "row bigint, first bigint, end bigint")
+    pieces = copied.unionByName(compared)
     merged = F.aggregate(
         F.array_sort(F.collect_list(F.struct("first", "end"))),
         F.expr("cast(array() as array<struct<first:bigint,end:bigint>>)"),

@@ -63,6 +63,14 @@ def test_repeats_equal_a_count_of_all_strings(spark):
         assert found[i] == bytes(x for p, x in enumerate(b) if p not in gone)
 
 
+def test_copies_of_a_passage_are_compared_once(spark):
+    passage = " ".join(f"passage{i}" for i in range(200))
+    docs = spark.createDataFrame([(i, f"{i % 2} {passage}") for i in range(300)] + [(300, "a" * 3000)], "row bigint, text string")
+    every = np.full(1 << (repeats.TABLE_BITS - 6), 2**64 - 1, np.uint64)
+    found = repeats.different_surroundings(docs, 400, every).groupBy("h").agg(F.count("copies").alias("n"), F.sum("copies").alias("all")).collect()
+    assert max(r.n for r in found) <= 4 and max(r["all"] for r in found) > 2000
+
+
 def test_suffixes_that_share_a_long_prefix():
     rng = np.random.default_rng(3)
     text = bytes(rng.choice([97, 98], 3000).astype(np.uint8)) + b"a" * 300
