@@ -9,6 +9,9 @@ in Spark, and deleted where they recur.
 
 Pages are told apart by their longest block of text, so copies of one article
 count once.  An element that holds this block is never template.
+
+Names and forms may also be around the whole article, as in ``<div class="with-sidebar">``.
+So an element that holds an article or the page's longest block is not dropped for them.
 """
 
 from __future__ import annotations
@@ -74,6 +77,7 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)  # hash, first block, end
     longest: int = 0  # hash of the longest block
+    doubtful: bool = False  # something was dropped for its name or as a form
 
 
 def _hash(text: str) -> int:
@@ -81,7 +85,8 @@ def _hash(text: str) -> int:
 
 
 def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in NEVER_TEXT or (tag == "header" and not in_article):
+    """Whether markup says for certain that an element is not part of an article."""
+    if (tag in NEVER_TEXT and tag != "form") or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
@@ -89,13 +94,36 @@ def _unwanted(tag: str, attributes: str, in_article: bool) -> bool:
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in ROLES):
             return True
-        if name in ("class", "id") and not NAMES.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
     return False
 
 
+def _doubtful(tag: str, attributes: str) -> bool:
+    """Whether an element is a form or named like something other than an article."""
+    if tag == "form":
+        return True
+    if not attributes or tag in ("html", "body", "main"):
+        return False
+    return any(
+        name.lower() in ("class", "id") and not NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(values).lower()))
+        for name, *values in ATTRIBUTE.findall(attributes)
+    )
+
+
 def parse(html: str) -> Page:
     """Blocks of text that markup leaves, and the subtrees around them that may be template."""
+    page = _read(html, set())
+    if page.doubtful:
+        spared: set[int] = set()
+        _read(html, spared, judge=True)
+        if spared:
+            return _read(html, spared)
+    return page
+
+
+def _read(html: str, spared: set[int], judge: bool = False) -> Page:
+    """Parse a page, keeping the doubtful elements that start at ``spared``; to ``judge`` is to find these."""
+    doubtful: list[tuple[int, Element]] = []
+    marked: list[int] = []  # articles without a doubtful name, as places in the events
     events: list[str] = []  # start tags and blocks in order: what a subtree's hash covers
     open_: list[Element] = []
     elements: list[Element] = []
@@ -153,8 +181,12 @@ def parse(html: str) -> Page:
         around = open_[-1] if open_ else None
         in_article = bool(around and around.in_article)
         dropped = bool(around and around.dropped) or _unwanted(tag, attributes, in_article)
+        doubt = not dropped and _doubtful(tag, attributes)
+        dropped = dropped or (doubt and not judge and found.start() not in spared)
         if not dropped and not in_article and (tag in ("article", "main") or 'role="main"' in attributes):
             in_article, articles = True, articles + 1
+            if not doubt:
+                marked.append(len(events))
         if tag in RAW:
             ended = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = ended.end() if ended else size
@@ -164,12 +196,17 @@ def parse(html: str) -> Page:
         element = Element(tag, dropped, in_article, len(events), shown=len(blocks))
         events.append(f"<{tag}")
         open_.append(element)
+        if doubt:
+            doubtful.append((found.start(), element))
         if not dropped and tag in BLOCKS:
             elements.append(element)
     close(0)
     end_block()
 
-    page = Page()
+    if judge:
+        most = max(range(len(blocks)), key=lambda i: len(blocks[i][0]), default=-1)
+        spared.update(at for at, e in doubtful if e.shown <= most < e.blocks or any(e.first < m < e.end for m in marked))
+    page = Page(doubtful=bool(doubtful))
     # Where the page marks its article, the rest goes.
     place, kept = [], 0
     for _, inside in blocks:

@@ -101,6 +101,14 @@ def test_templates_go_and_articles_stay(spark):
     assert (found[11], found[12]) == ("", "c\nd")
 
 
+def test_names_around_an_article_do_not_drop_it():
+    story = "<p>This is the story itself, the longest text here.</p><div class=comments><p>A comment.</p></div>"
+    for around in ("<article class='post comments-open'>", "<div class='content with-sidebar'>", "<div id=page class=no-sidebar>", "<form>"):
+        tag = around[1:].split()[0].rstrip(">")
+        found = pages.parse(f"<body><div class=menu><p>Home</p></div>{around}{story}</{tag}><form><p>Search</p></form></body>")
+        assert found.blocks == ["This is the story itself, the longest text here."], around
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="\\<>[]/sINTimage:a1 ", max_size=30))
 def test_escapes_are_reversible(text):
