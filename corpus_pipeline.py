@@ -17,8 +17,14 @@ from forklens.session import checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without a letter."""
+    """Drop documents whose language cannot be told: those without text or without a letter.
+
+    That test alone decides.  The network names a language for every other text, so
+    where no document has a label to learn from, the same documents stay.
+    """
     net = language.fit(docs, F.lit(True))
+    if net is None:
+        return docs.where(language.has_letter("text"))
     return language.identify(docs, net).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
 

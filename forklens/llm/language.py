@@ -186,6 +186,11 @@ def _classified(net: ByteNetwork, batch: pa.RecordBatch) -> tuple[np.ndarray, np
     return best, np.clip(total[np.arange(len(best)), best], 0, 1)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for each whole text.
 
@@ -207,10 +212,9 @@ def identify(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
     schema = kept.limit(0).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return kept.mapInArrow(classify, schema).withColumns(
         {
-            "score": F.when(has_letter, F.col("score")).otherwise(0.0),
-            "lang_pred": F.when(has_letter, F.col("lang_pred")).otherwise(UNDETERMINED),
+            "score": F.when(has_letter("text"), F.col("score")).otherwise(0.0),
+            "lang_pred": F.when(has_letter("text"), F.col("lang_pred")).otherwise(UNDETERMINED),
         }
     )
