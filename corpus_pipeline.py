@@ -30,18 +30,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each component of near-duplicates."""
-    placed = near.link_documents(docs, width=5, percent=75)
-    others = placed.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
     # Rows that repeat a doc_id and its text are one document.
-    return kept.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    keyed = docs.withColumn("_key", mixing.row_key("doc_id", "text"))
+    placed = near.link_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), width=5, percent=75)
+    components = placed.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    members = keyed.select("_key", "doc_id").distinct().join(components, "_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    kept = members.groupBy("component_id").agg(smallest.alias("_key")).select("_key")
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaked = contamination.leaks(docs, items, window=10).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", mixing.row_key("doc_id", "text"))
+    found = contamination.leaks(keyed.select(F.col("_key").alias("doc_id"), "text"), items, window=10)
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(leaked, "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

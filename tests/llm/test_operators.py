@@ -152,6 +152,12 @@ def test_repeated_sources_last_through_the_mix(spark):
     assert len(order) == 400 and all(0 <= b <= a + 0.05 for a, b in zip(shares, shares[1:], strict=False)) and shares[-1] > 0.4
 
 
+def test_rows_of_the_mix_without_or_with_one_id(spark):
+    rows = [(None, "a b", "x"), (None, "c d", "x"), (1, "e f", "x"), (1, "g h", "x"), (1, "g h", "x"), (2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(r.text for r in mixing.mixed(docs, [1]).collect()) == ["a b", "c d", "e f", "g h", "g h"]
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(500, 16))
