@@ -6,10 +6,14 @@ document, page or query vector.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forklens.llm import contamination, language, mixing, near, nearest, pages, perplexity, repeats, sharding
+from forklens.llm import clusters, contamination, language, mixing, near, nearest, pages, perplexity, repeats, sharding, tokens
+from forklens.session import cut_lineage
+from forklens.sources.reports import output_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +77,25 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in the token files, and their checksum as read back from there."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        manifest = tokens.write(read(spark, folder, "documents"), output_dir(spark, "token_files", data_dir=folder), definition.read())
+    return tokens.read(manifest)
+
+
+def cluster_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 40 centroids to each vector after 5 rounds, with the squared distances summed up."""
+    rows = read(spark, folder, "embeddings")
+    centroids = clusters.fit(rows, k=40, rounds=5, dims=64)
+    assigned = cut_lineage(clusters.assign(rows, centroids))
+    inertia = {r.cluster: r.n for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}
+    of_cluster = F.array(*[F.lit(inertia.get(c, 0)) for c in range(len(centroids))]).cast("array<bigint>")
+    return assigned.select(
+        "vec_id", "cluster", "distance",
+        F.get(of_cluster, F.col("cluster")).alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("bigint").alias("inertia"),
+        clusters.centroid_digest(centroids).alias("centroid_sha256"),
+    )
