@@ -30,6 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.llm.words import slices, text_bytes
 from forklens.operators.ordering import running_totals
 from forklens.session import cut_lineage
 from forklens.sources.reports import new_run
@@ -38,8 +39,10 @@ MAGIC = b"WMTOKENS"
 BLOCK_BITS = 1 << 16
 # A file takes documents until it holds this many tokens, about 2 bytes each.
 FILE_TOKENS = 1 << 24
-# Texts are encoded together up to this many characters; a longer text comes alone.
-BATCH_CHARS = 1 << 20
+# Texts are encoded together up to this many bytes; a longer text comes alone.
+SLICE_BYTES = 1 << 23
+# Pieces of text whose tokens a Python worker remembers, about 200 bytes each.
+KNOWN_PIECES = 1 << 20
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -168,6 +171,75 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Marks the places where byte-level tokenizers always part a text, from its UTF-8 bytes.
+
+    That is before a space and what follows it, at the end of a word, and around a single line break.
+    Not all such places are found, only those that the neighbouring ASCII characters prove.
+    """
+    graph = (data > 0x20) & (data < 0x7F)
+    letter = ((data | 0x20) >= 0x61) & ((data | 0x20) <= 0x7A)
+    # A character of more bytes may be a space too, unless it begins with one of these.
+    visible = graph | ((data >= 0xC3) & (data <= 0xDF))
+    found = np.zeros(len(data), bool)
+    found[:-1] |= (data[:-1] == 0x20) & visible[1:]
+    found[1:] |= letter[:-1] & graph[1:] & ~letter[1:]
+    line = data == 0x0A
+    found[1:] |= graph[:-1] & line[1:]
+    found[2:] |= graph[:-2] & line[1:-1] & graph[2:]
+    return found
+
+
+class Encoder:
+    """Encodes texts in bulk: each distinct piece between two cuts goes to the tokenizer once."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        split = parts["pre_tokenizer"] or {}
+        # Other tokenizers may join what the cuts part; their texts stay whole.
+        self.cuttable = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not parts["normalizer"]
+        self.added = [t["content"].encode() for t in parts["added_tokens"]]
+        self.known: dict[bytes, bytes] = {}
+
+    def pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Bounds of the pieces of texts that lie between ``bounds``."""
+        # A text may hold a token's own name, which is one token only if it stays whole.
+        whole = not self.cuttable or any(a in data.tobytes() for a in self.added)
+        found = np.append(np.zeros(len(data), bool) if whole else cuts(data), True)
+        found[bounds] = True
+        return np.flatnonzero(found)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all tokens of consecutive texts, and the number of tokens before each text and in all."""
+        at = self.pieces(data, bounds)
+        buffers = [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+        found = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, buffers).dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        new = [p for p in distinct if p not in self.known]
+        if len(self.known) + len(new) > KNOWN_PIECES:
+            self.known.clear()
+            new = distinct
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        self.known.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded), strict=True))
+        ids = [self.known[p] for p in distinct]
+        lengths = np.array([len(i) // 4 for i in ids], np.int64)
+        lists = pa.LargeListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(lengths)])), pa.array(np.frombuffer(b"".join(ids), np.uint32))
+        )
+        before = np.concatenate([[0], np.cumsum(lengths[found.indices.to_numpy()])])
+        return lists.take(found.indices).flatten().to_numpy(), before[np.searchsorted(at, bounds)]
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a tokenizer; it stays between the tasks of a Python worker."""
+    return Encoder(definition)
+
+
 def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, file_tokens: int = FILE_TOKENS) -> DataFrame:
     """Write the tokens of ``docs`` (doc_id, text) into a new folder under ``folder``, in ascending doc_id order.
 
@@ -175,8 +247,8 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, file_token
     added after each document.  Returns the manifest: file, ``start`` (tokens in all files before it) and tokens.
 
     Null texts are empty.  Documents without a doc_id come first, equal doc_ids in the order of their texts'
-    hashes.  Long documents are never cut, so a file can exceed ``file_tokens`` by its last document.  Other columns are not
-    read.  An empty table gives no file.
+    hashes.  A file takes whole documents, a slice of SLICE_BYTES or one longer text at
+    a time, until it holds ``file_tokens``.  Other columns are not read.  An empty table gives no file.
     """
     run = new_run(folder)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -192,28 +264,18 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 0, file_token
         return pa.RecordBatch.from_arrays(columns, names=["file", "place", "tokens"])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(definition.value)
         ids, doc_ids, held, files = [], [], 0, 0
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            names = batch.column("doc_id").to_pylist()
-            first = 0
-            while first < len(texts):
-                last, chars = first + 1, len(texts[first])
-                while last < len(texts) and chars + len(texts[last]) <= BATCH_CHARS:
-                    chars += len(texts[last])
-                    last += 1
-                for found, name in zip(encoder.encode_batch_fast(texts[first:last], add_special_tokens=False), names[first:last], strict=True):
-                    ids.append(np.array([*found.ids, end], np.uint32))
-                    doc_ids.append(name)
-                    held += len(ids[-1])
-                    if held >= file_tokens:
-                        yield write_file(ids, doc_ids, files)
-                        ids, doc_ids, held, files = [], [], 0, files + 1
-                first = last
+            data, offsets = text_bytes(batch.column("text"))
+            for first, last in slices(offsets, SLICE_BYTES):
+                part = data[offsets[first] : offsets[last]]
+                found, before = encoder(definition.value).encode(part, offsets[first : last + 1] - offsets[first])
+                ids += [np.append(found[a:b], np.uint32(end)) for a, b in zip(before, before[1:], strict=False)]
+                doc_ids += batch.column("doc_id")[first:last].to_pylist()
+                held += len(found) + last - first
+                if held >= file_tokens:
+                    yield write_file(ids, doc_ids, files)
+                    ids, doc_ids, held, files = [], [], 0, files + 1
         if ids:
             yield write_file(ids, doc_ids, files)
 

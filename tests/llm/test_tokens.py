@@ -6,6 +6,8 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forklens.llm import tokens
@@ -31,12 +33,27 @@ def test_questions_to_a_file(n):
         held.find(65_000, 0)
 
 
-def test_documents_come_back_from_their_files(spark):
+@pytest.fixture(scope="module")
+def definition():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(st.text(alphabet="ab'sT1.,%<|>é×ß中\u00a0\u2003\u3000\x1c\t\r\n\n    ", max_size=30), min_size=1, max_size=4))
+@example(texts=["an <|endoftext|> in a text", "a\n\nb", "a \n b", "it's 'twas"])
+def test_texts_in_pieces_encode_as_whole(definition, texts):
+    encoder = tokens.encoder(definition)
+    data = [t.encode() for t in texts]
+    ids, before = encoder.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(before, before[1:], strict=False)] == whole
+
+
+def test_documents_come_back_from_their_files(spark, definition):
     # Made up: a missing id, a repeated one, empty and long texts, and a column named like one of the result.
-    rows = [(3, "Bread and butter.", "x"), (1, None, "x"), (None, "no id", "x"), (2, "", "x"), (3, "Bread!", "x"), (9, "long words " * 20_000, "x")]
+    rows = [(3, "Bread and butter.", "x"), (1, None, "x"), (None, "no id", "x"), (2, "", "x"), (3, "Bread!", "x"), (9, "long words " * 800_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, start string")
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
     folder = spark.conf.get("spark.forklens.output.dir") + "/token_files"
     manifest = tokens.write(docs, folder, definition, file_tokens=10)
     found = sorted(tokens.read(manifest).collect(), key=lambda r: r.start)
