@@ -20,6 +20,7 @@ import json
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -42,7 +43,7 @@ FILE_TOKENS = 1 << 24
 # Texts are encoded together up to this many bytes; a longer text comes alone.
 SLICE_BYTES = 1 << 23
 # Pieces of text whose tokens a Python worker remembers, about 200 bytes each.
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 3 << 18
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -60,14 +61,15 @@ def encode(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> b
     current = ids.astype(np.uint16 if planes <= 16 else np.uint32)
     blocks, sizes, ones, zeros = [], [], [], []
     for plane in range(planes):
-        bits = (current >> (planes - 1 - plane)) & 1 == 1
+        bits = current & current.dtype.type(1 << (planes - 1 - plane)) != 0
         for first in range(0, len(bits), BLOCK_BITS):
             part = bits[first : first + BLOCK_BITS]
             blocks.append(_pack(np.packbits(part)))
             sizes.append(len(blocks[-1]))
             ones.append(int(np.count_nonzero(part)))
-        zeros.append(int(len(bits) - np.count_nonzero(bits)))
-        current = np.concatenate([current[~bits], current[bits]])
+        low = np.flatnonzero(~bits)
+        zeros.append(len(low))
+        current = current.take(np.concatenate([low, np.flatnonzero(bits)]))
     known = np.array([d is not None for d in doc_ids], bool)
     values = np.array([d or 0 for d in doc_ids], np.int64)
     parts = [_pack(known), _pack(values), _pack(lengths.astype(np.int64)), _pack(np.array(sizes, np.int64)), _pack(np.array(ones, np.int64))]
@@ -160,9 +162,11 @@ class TokenFile:
         values = np.zeros(self.n, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for plane in range(len(self.zeros) - 1, -1, -1):
             bits = np.concatenate([self._block(plane, b) for b in range(self.per_plane)] or [np.zeros(0, np.uint8)]) == 1
+            high = values.dtype.type(1 << (len(self.zeros) - 1 - plane))
             before = np.empty_like(values)
-            before[~bits], before[bits] = values[: self.zeros[plane]], values[self.zeros[plane] :]
-            values = before | (bits.astype(values.dtype) << (len(self.zeros) - 1 - plane))
+            before[np.flatnonzero(~bits)] = values[: self.zeros[plane]]
+            before[np.flatnonzero(bits)] = values[self.zeros[plane] :] | high
+            values = before
         return values
 
 
@@ -219,13 +223,13 @@ class Encoder:
         buffers = [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
         found = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, buffers).dictionary_encode()
         distinct = found.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self.known]
+        ids = [*map(self.known.get, distinct)]
+        new = [i for i, known in enumerate(ids) if known is None]
+        encoded = self.tokenizer.encode_batch_fast([distinct[i].decode() for i in new], add_special_tokens=False)
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
-            new = distinct
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in encoded), strict=True))
-        ids = [self.known[p] for p in distinct]
+        for i, e in zip(new, encoded, strict=True):
+            ids[i] = self.known[distinct[i]] = array("I", e.ids).tobytes()
         lengths = np.array([len(i) // 4 for i in ids], np.int64)
         lists = pa.LargeListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(lengths)])), pa.array(np.frombuffer(b"".join(ids), np.uint32))
@@ -307,5 +311,7 @@ def read(manifest: DataFrame) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    files = manifest.select("file", "start").repartition("file")
+    # A row stands for a whole file, so the rows are dealt out evenly and not merged by their own small size.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = manifest.select("file", "start").repartition(tasks)
     return files.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
