@@ -204,9 +204,12 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         split = parts["pre_tokenizer"] or {}
-        # Other tokenizers may join what the cuts part; their texts stay whole.
-        self.cuttable = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not parts["normalizer"]
         self.added = [t["content"].encode() for t in parts["added_tokens"]]
+        # Other tokenizers may join what the cuts part; their texts stay whole.
+        self.cuttable = (
+            split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+            and not parts["normalizer"] and not any(a.strip().isalpha() for a in self.added)
+        )
         self.known: dict[bytes, bytes] = {}
 
     def pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -217,6 +220,18 @@ class Encoder:
         found[bounds] = True
         return np.flatnonzero(found)
 
+    def piece_ids(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed ids of each piece."""
+        # The split pattern keeps a word of ASCII letters whole, so it can go straight to the model, where
+        # the byte-level alphabet writes its leading space as the letter U+0120.
+        words = [self.cuttable and p[p[:1] == b" " :].isalpha() for p in pieces]
+        others = [p.decode() for p, word in zip(pieces, words, strict=True) if not word]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        for piece, word in zip(pieces, words, strict=True):
+            ids = [t.id for t in tokenize(piece.decode().replace(" ", "\u0120"))] if word else next(encoded).ids
+            yield array("I", ids).tobytes()
+
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all tokens of consecutive texts, and the number of tokens before each text and in all."""
         at = self.pieces(data, bounds)
@@ -225,11 +240,10 @@ class Encoder:
         distinct = found.dictionary.to_pylist()
         ids = [*map(self.known.get, distinct)]
         new = [i for i, known in enumerate(ids) if known is None]
-        encoded = self.tokenizer.encode_batch_fast([distinct[i].decode() for i in new], add_special_tokens=False)
         if len(self.known) + len(new) > KNOWN_PIECES:
             self.known.clear()
-        for i, e in zip(new, encoded, strict=True):
-            ids[i] = self.known[distinct[i]] = array("I", e.ids).tobytes()
+        for i, found_ids in zip(new, self.piece_ids([distinct[i] for i in new]), strict=True):
+            ids[i] = self.known[distinct[i]] = found_ids
         lengths = np.array([len(i) // 4 for i in ids], np.int64)
         lists = pa.LargeListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(lengths)])), pa.array(np.frombuffer(b"".join(ids), np.uint32))
