@@ -1,7 +1,6 @@
 """Jobs see tables as they are now, and written results outlive the session."""
 
 import os
-import shutil
 
 from forklens.plans import jobs
 from forklens.sources.reports import output_dir
@@ -9,9 +8,11 @@ from forklens.sources.reports import output_dir
 
 def test_a_new_file_is_seen_in_the_same_session(spark, sf001, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(sf001, folder)
+    os.mkdir(folder)
+    for name in os.listdir(sf001):
+        if name != "commits.parquet":
+            os.symlink(f"{sf001}/{name}", f"{folder}/{name}")
     commits = spark.read.parquet(f"{sf001}/commits.parquet")
-    os.rename(f"{folder}/commits.parquet", str(tmp_path / "all"))
     early = commits.where("pmod(hash(sha), 2) = 0")
     early.write.parquet(f"{folder}/commits.parquet")
     before = jobs.pending_commits(spark, folder).count()
