@@ -52,13 +52,13 @@ CYCLE = "commits form a cycle of parents: the history is not a DAG"
 # functions by value lets executors run it without the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BAND_SCHEMA = (
+BAND_SCHEMA = (
     "repo_id bigint, part string, sha string, seg string, rank bigint, seg_len bigint, "
     "anc string, anc_len bigint, w bigint"
 )
 
 
-def _index_band(rows: pd.DataFrame) -> pd.DataFrame:
+def index_band(rows: pd.DataFrame) -> pd.DataFrame:
     """Segments, steps and closure of one band of a repository's graph.
 
     ``rows`` holds the band's commits (parent_sha null) and the edges inside
@@ -156,7 +156,7 @@ class ReachIndex:
         )
         inside = edges.filter("band = parent_band").drop("parent_band")
         rows = banded.select("*", F.lit(None).cast("string").alias("parent_sha"), F.lit(False).alias("link")).unionByName(inside)
-        built = cut_lineage(rows.groupBy("repo_id", "band").applyInPandas(_index_band, _BAND_SCHEMA))
+        built = cut_lineage(rows.groupBy("repo_id", "band").applyInPandas(index_band, BAND_SCHEMA))
         members = built.filter("part = 'm'").select("repo_id", "sha", "seg", "rank", "seg_len")
         closure = built.filter("part = 'c'").select("repo_id", "seg", "anc", "anc_len", "w")
 

@@ -59,20 +59,18 @@ def mark_complete(spark: SparkSession, run: str) -> None:
     fs.create(p, True).close()
 
 
-def latest_run(spark: SparkSession, base: str) -> str | None:
-    """The newest complete run folder under ``base``, or None."""
+def complete_runs(spark: SparkSession, base: str) -> list[str]:
+    """The complete run folders under ``base``, newest first."""
     p, fs = _fs(spark, base)
     if not fs.exists(p):
-        return None
-    runs = sorted(
-        (s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("run=")),
-        reverse=True,
-    )
-    for run in runs:
-        marker, _ = _fs(spark, f"{run}/{COMPLETE}")
-        if fs.exists(marker):
-            return run
-    return None
+        return []
+    runs = [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("run=")]
+    return [run for run in sorted(runs, reverse=True) if exists(spark, f"{run}/{COMPLETE}")]
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest complete run folder under ``base``, or None."""
+    return next(iter(complete_runs(spark, base)), None)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

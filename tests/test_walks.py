@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from forklens.operators import refresh
+from forklens.operators.reach import ReachIndex
 from forklens.plans import jobs, refresh_jobs
+from forklens.sources.reports import complete_runs, exists
 from tests import brute
 
 
@@ -98,10 +103,39 @@ def test_merge_progress_walk(spark, which, request):
 
 
 def test_upstream_refresh_over_the_whole_crawl(spark, sf01, tmp_path):
-    import datetime as dt
-
     t = brute.Tables(sf01)
     (lo, hi), = t.q("SELECT min(received_ts), greatest(max(received_ts), (SELECT max(seen_ts) FROM commits)) FROM ref_updates")
     t0, t1 = lo + (hi - lo) / 3, hi + dt.timedelta(days=1)
     got = {tuple(r) for r in refresh_jobs.upstream_refresh(spark, sf01, t0, t1, out_dir=str(tmp_path / "r")).collect()}
     assert got == brute.advance(t, t0, t1)
+
+
+def test_a_second_window_writes_only_its_own_rows(spark, sf01, tmp_path):
+    t = brute.Tables(sf01)
+    (lo, hi), = t.q("SELECT min(received_ts), max(received_ts) FROM ref_updates")
+    times = [lo + (hi - lo) * k / 4 for k in range(5)]
+    out = str(tmp_path / "r")
+    # The third window ends before the second, the fourth where the second did.
+    for a, b in ((1, 2), (2, 4), (1, 3), (1, 4)):
+        got = {tuple(r) for r in refresh_jobs.upstream_refresh(spark, sf01, times[a], times[b], out_dir=out).collect()}
+        assert got == brute.advance(t, times[a], times[b])
+    stored = spark.read.parquet(*[f"{r}/history/commits" for r in complete_runs(spark, out) if exists(spark, f"{r}/history")])
+    keys = [(r.repo_id, r.sha) for r in stored.collect()]
+    assert len(keys) == len(set(keys)) == t.q(f"SELECT count(DISTINCT (repo_id, sha)) FROM commits WHERE seen_ts <= TIMESTAMP '{times[4]}'")[0][0]
+
+
+def test_forced_pushes_in_turn(spark):
+    # One branch moves between two lines of history; another is pushed off its line for long.
+    edges = [(1, f"{line}{i}", 0, f"{line}{i - 1}") for line in "ab" for i in range(1, 40)]
+    shas = [(1, f"{line}{i}", dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)) for line in "ab" for i in range(40)]
+    index = ReachIndex.build(
+        spark.createDataFrame(shas, "repo_id bigint, sha string, commit_ts timestamp_ntz, seen_ts timestamp_ntz"),
+        spark.createDataFrame(edges, "repo_id bigint, sha string, parent_idx int, parent_sha string"),
+    )
+    turns = [f"{line}{i}" for i in range(1, 31) for line in "ab"]
+    off = ["a1", "a5", *[f"b{i}" for i in range(20)], "a3", "a9", "b39", "a9", "a30"]
+    pushes = [(1, name, i, dt.datetime(2024, 1, 1), sha) for name, moves in (("turns", turns), ("off", off)) for i, sha in enumerate(moves)]
+    start = spark.createDataFrame([(1, "turns", "a0"), (1, "off", None), (1, "still", "b1")], "repo_id bigint, ref_name string, sha string")
+    window = spark.createDataFrame(pushes, "repo_id bigint, ref_name string, update_id int, pushed_ts timestamp_ntz, new_sha string")
+    found = {r.ref_name: (r.sha, r.n_moved, r.n_refused) for r in refresh.advance_branches(index, start, window).collect()}
+    assert found == {"turns": ("a30", 30, 30), "off": ("a30", 5, 22), "still": ("b1", 0, 0)}
