@@ -26,6 +26,15 @@ def classify_merge(index: ReachIndex, pairs: DataFrame) -> DataFrame:
     return r.withColumn("result", result).drop("_o2t", "_t2o")
 
 
+def best_base(bases: DataFrame, keys: list[str], commits: DataFrame) -> DataFrame:
+    """(keys.., base_sha, n_bases): the latest of ``bases`` (keys.., base_sha) by (commit_ts, sha); keys include repo_id."""
+    times = commits.select("repo_id", F.col("sha").alias("base_sha"), "commit_ts")
+    return bases.join(times, ["repo_id", "base_sha"]).groupBy(*keys).agg(
+        F.max_by("base_sha", F.struct("commit_ts", "base_sha")).alias("base_sha"),
+        F.count(F.lit(1)).alias("n_bases"),
+    )
+
+
 def merge_base(index: ReachIndex, pairs: DataFrame, keys: list[str], commits: DataFrame) -> DataFrame:
     """(keys.., base_sha, n_bases) per pair; the latest base by (commit_ts, sha).
 
@@ -34,13 +43,7 @@ def merge_base(index: ReachIndex, pairs: DataFrame, keys: list[str], commits: Da
     """
     tips = ["repo_id", "ours_sha", "theirs_sha"]
     distinct = pairs.select(*tips).distinct()
-    bases = index.merge_bases(distinct, ["ours_sha", "theirs_sha"]).join(
-        commits.select("repo_id", F.col("sha").alias("base_sha"), "commit_ts"), ["repo_id", "base_sha"]
-    )
-    best = bases.groupBy(*tips).agg(
-        F.max_by("base_sha", F.struct("commit_ts", "base_sha")).alias("base_sha"),
-        F.count(F.lit(1)).alias("n_bases"),
-    )
+    best = best_base(index.merge_bases(distinct, ["ours_sha", "theirs_sha"]), tips, commits)
     return pairs.select(*keys, *tips).join(best, tips, "left").select(
         *keys, "base_sha", F.coalesce("n_bases", F.lit(0)).cast("bigint").alias("n_bases")
     )

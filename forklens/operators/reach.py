@@ -299,7 +299,11 @@ class ReachIndex:
         """
         ours = self.bounds(pairs.select(*keys, "repo_id", F.col("ours_sha").alias("sha")))
         theirs = self.bounds(pairs.select(*keys, "repo_id", F.col("theirs_sha").alias("sha")))
-        common = self.intersect(ours, theirs, keys)
+        return self.tops(self.intersect(ours, theirs, keys), keys)
+
+    def tops(self, common: DataFrame, keys: list[str]) -> DataFrame:
+        """(keys.., repo_id, base_sha): the commits that are no parent of another, of each set in
+        ``common`` (keys.., repo_id, seg, hi).  The sets must hold all ancestors of their commits."""
         lengths = self.members.select("repo_id", "seg", "seg_len").distinct()
         above = common.select(*keys, "repo_id", F.col("seg").alias("child")).join(
             self.steps.select("repo_id", F.col("seg").alias("child"), F.col("anc").alias("seg")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forklens.operators import changes as ch
-from forklens.operators import graph, planning, watch
+from forklens.operators import backlog, graph, planning, watch
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
 from forklens.session import cut_lineage
@@ -110,6 +110,12 @@ def pending_lookahead(spark: SparkSession, data_dir: str, n: int = 2000) -> Data
     return planning.lookahead(history(spark, data_dir).pending, n).select("fork_id", "pos", "sha", "commit_ts")
 
 
+def backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many commits each fork was behind and ahead of its upstream at the end of each month."""
+    h = history(spark, data_dir)
+    return backlog.backlog_history(h.index, h.table("forks"), h.forks, h.table("ref_updates"), h.commits)
+
+
 def orphan_parent_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent edges pointing outside the export (shallow boundaries), and whether the child itself is exported."""
     h = history(spark, data_dir)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forklens.operators import checks, graph, merge, planning
+from forklens.operators import checks, graph, merge, planning, replay
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
 from forklens.plans.jobs import history
 from forklens.session import cut_lineage
+from forklens.sources.reports import mark_complete, new_run, output_dir
 
 UPSTREAM = ["fork_id"]
 GATES = ["fork_id", "batch_no"]
@@ -209,3 +210,18 @@ def conflict_repeat_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .filter(F.col("n_gates") >= 2)
     )
+
+
+def catch_up_replay(spark: SparkSession, data_dir: str, suite: str = "unit", out_dir: str | None = None) -> DataFrame:
+    """Each fork's catch-up replayed merge by merge: what every merge adds, how many files conflict, and what stops it.
+
+    Also writes the tree that each fork ends with (``trees``) beside the merges (``merges``) into a
+    new run folder under ``out_dir``.
+    """
+    h = history(spark, data_dir)
+    tried, trees = replay.replay(h.index, h.forks, h.flags, h.commits, h.trees, h.table("check_runs"), suite)
+    run = new_run(output_dir(spark, "catch_up_replay", out_dir, data_dir))
+    trees.write.parquet(f"{run}/trees")
+    tried.write.parquet(f"{run}/merges")
+    mark_complete(spark, run)
+    return spark.read.parquet(f"{run}/merges")

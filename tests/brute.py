@@ -157,3 +157,122 @@ def advance(t: Tables, t0: dt.datetime, t1: dt.datetime) -> set:
                 refused += 1
         out.add((repo, ref, cur, moved, refused))
     return out
+
+
+def catch_up_replay(t: Tables, suite: str) -> tuple[set, dict]:
+    """Merges tried, and each fork's final tree, by merging one commit after the other."""
+    commits = t.commits()
+    parents = t.parents(commits)
+    trees: dict = {}
+    for repo, sha, path, blob in t.q("SELECT repo_id, sha, path, blob_id FROM tree_entries"):
+        trees.setdefault((repo, sha), {})[path] = blob
+    latest: dict = {}
+    for fork, sha, run, code in t.q(f"SELECT fork_id, sha, run_id, exit_code FROM check_runs WHERE suite = '{suite}'"):
+        latest[fork, sha] = max(latest.get((fork, sha), (run, code)), (run, code), key=lambda r: r[0])
+    backlog: dict = {}
+    for fork, repo, pos, sha, hit in t.q(duckdb_sql._with("flags") + "SELECT fork_id, repo_id, pos, sha, hit FROM flags"):
+        backlog.setdefault(fork, []).append((pos, (repo, sha), hit))
+    out, ends = set(), {}
+    for fork, repo, tip in t.q(duckdb_sql._with("ok") + "SELECT fork_id, repo_id, fork_sha FROM ok"):
+        tree = dict(trees.get((repo, tip), {}))
+        held = ancestors(parents, (repo, tip)) if (repo, tip) in commits else set()
+        step, going = 0, True
+
+        def merge(node, kind):
+            nonlocal step, going, held, tree
+            reached = ancestors(parents, node)
+            common = reached & held
+            tops = common - {p for c in common for p in parents.get(c, ())}
+            base = trees.get(max(tops, key=lambda n: (commits[n][0], n[1])), {}) if tops else {}
+            theirs = trees.get(node, {})
+            conflicts, merged = 0, {}
+            for path in {*tree, *base, *theirs}:
+                b, o, th = base.get(path), tree.get(path), theirs.get(path)
+                conflicts += o != th and b != th and b != o
+                merged[path] = o if o == th or b == th else th
+            status = "accepted"
+            if kind == "gate":
+                run = latest.get((fork, node[1]))
+                status = "conflict" if conflicts else "unchecked" if run is None else "accepted" if run[1] == 0 else "check_failed"
+            step += 1
+            out.add((fork, step, kind, node[1], len(reached - held), conflicts, status))
+            if status == "accepted":
+                held, tree = held | reached, {p: b for p, b in merged.items() if b is not None}
+            going = status == "accepted"
+
+        while going:
+            rest = sorted(r for r in backlog.get(fork, []) if r[1] not in held)
+            if not rest:
+                break
+            gate = next((i for i, r in enumerate(rest) if r[2]), len(rest))
+            if gate:
+                merge(rest[gate - 1][1], "bulk")
+            if gate < len(rest) and rest[gate][1] not in held:
+                merge(rest[gate][1], "gate")
+        ends[fork] = tree
+    return out, ends
+
+
+def check_failure_suspects(t: Tables) -> set:
+    commits = t.commits()
+    parents = t.parents(commits)
+    results: dict = {}
+    for fork, sha, suite, run, code in t.q("SELECT fork_id, sha, suite, run_id, exit_code FROM check_runs"):
+        results[fork, suite, sha] = max(results.get((fork, suite, sha), (run, code)), (run, code), key=lambda r: r[0])
+    backlog: dict = {}
+    for fork, repo, pos, sha in t.q(duckdb_sql._with("pending") + "SELECT fork_id, repo_id, pos, sha FROM pending"):
+        backlog.setdefault(fork, {})[repo, sha] = pos
+    out = set()
+    for (fork, suite, sha), (_, code) in results.items():
+        node = next((n for n in backlog.get(fork, {}) if n[1] == sha), None)
+        if code == 0 or node is None:
+            continue
+        reached = ancestors(parents, node)
+        cleared = set()
+        for p in reached:
+            if results.get((fork, suite, p[1]), (0, 1))[1] == 0:
+                cleared |= ancestors(parents, p)
+        # What the fork holds is not pending.
+        out |= {(fork, suite, sha, s[1], backlog[fork][s]) for s in reached - cleared if s in backlog[fork]}
+    return out
+
+
+def backlog_history(t: Tables) -> set:
+    commits = t.commits()
+    parents = t.parents(commits)
+    first: dict = {}
+    for uid, *u, received in t.q("SELECT update_id, repo_id, ref_name, old_sha, new_sha, pushed_ts, received_ts FROM ref_updates"):
+        if uid not in first or received < first[uid][1]:
+            first[uid] = (u, received)
+    pushes: dict = {}
+    for uid, ((repo, ref, old, new, pushed), _) in first.items():
+        pushes.setdefault((repo, ref), []).append((pushed, uid, old, new))
+    last: dict = {}
+    for (repo, _), moves in pushes.items():
+        last[repo] = max(last.get(repo, dt.datetime.min), max(moves)[0])
+    anc: dict = {}
+
+    def held(repo, sha):
+        if (repo, sha) not in anc:
+            anc[repo, sha] = ancestors(parents, (repo, sha))
+        return anc[repo, sha]
+
+    out = set()
+    forks = t.q(duckdb_sql._with("ok") + """SELECT o.fork_id, o.repo_id, fork_sha, upstream_sha, f.fork_branch,
+        coalesce(f.upstream_branch, 'master'), f.created_ts FROM ok o JOIN forks f USING (fork_id)""")
+    for fork, repo, own, up, own_name, up_name, created in forks:
+        month = created.date().replace(day=1)
+        while repo in last and month <= last[repo].date():
+            after = (month + dt.timedelta(days=32)).replace(day=1)
+            tips = []
+            for name, now in ((own_name, own), (up_name, up)):
+                moves = sorted(pushes.get((repo, name), []), key=lambda m: m[:2])
+                done = [m for m in moves if m[0].date() < after]
+                tips.append(done[-1][3] if done else moves[0][2] if moves else now)
+            if all((repo, tip) in commits for tip in tips):
+                a, b = (held(repo, tip) for tip in tips)
+                out.add((fork, month, len(b - a), len(a - b)))
+            else:
+                out.add((fork, month, None, None))
+            month = after
+    return out

@@ -8,7 +8,7 @@ import pytest
 
 from forklens.operators import refresh
 from forklens.operators.reach import ReachIndex
-from forklens.plans import jobs, refresh_jobs
+from forklens.plans import check_jobs, jobs, refresh_jobs
 from forklens.sources.reports import complete_runs, exists
 from tests import brute
 
@@ -139,3 +139,18 @@ def test_forced_pushes_in_turn(spark):
     window = spark.createDataFrame(pushes, "repo_id bigint, ref_name string, update_id int, pushed_ts timestamp_ntz, new_sha string")
     found = {r.ref_name: (r.sha, r.n_moved, r.n_refused) for r in refresh.advance_branches(index, start, window).collect()}
     assert found == {"turns": ("a30", 30, 30), "off": ("a30", 5, 22), "still": ("b1", 0, 0)}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_check_failure_suspects(spark, which, request):
+    folder = request.getfixturevalue(which)
+    expected = brute.check_failure_suspects(brute.Tables(folder))
+    assert expected and {tuple(r) for r in check_jobs.check_failure_suspects(spark, folder).collect()} == expected
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_backlog_history(spark, which, request):
+    folder = request.getfixturevalue(which)
+    rows = [tuple(r) for r in jobs.backlog_history(spark, folder).collect()]
+    expected = brute.backlog_history(brute.Tables(folder))
+    assert set(rows) == expected and len(rows) == len(expected)
