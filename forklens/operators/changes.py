@@ -131,3 +131,24 @@ def exact_renames(changes: DataFrame) -> DataFrame:
     gone = number_within(gone, pair_keys, ["old_path"], "k")
     new = number_within(new, pair_keys, ["new_path"], "k")
     return gone.join(new, [*pair_keys, "k"]).select(*diff, "old_path", "new_path", "blob_id")
+
+
+def backported_commits(pending: DataFrame, pending_changes: DataFrame, own: DataFrame, own_changes: DataFrame) -> DataFrame:
+    """(fork_id, sha, n_changes, n_taken, own_sha): pending commits whose changes the fork has already made itself.
+
+    ``pending`` (fork_id, repo_id, sha) and ``own`` (.., commit_ts) are the commits on either side, each with the
+    changes against first parents.  A change is taken when an own commit left the same content at the same path.  Of the
+    own commits that did, only the latest is matched, so a file version that many commits share joins once.
+    """
+    content = ["path", F.coalesce("new_blob", F.lit("")).alias("content")]  # a deletion leaves no content
+    commit = ["repo_id", "sha"]
+    made = own.join(own_changes.where("parent_idx = 0").select(*commit, *content), commit)
+    latest = made.groupBy("fork_id", "path", "content").agg(F.max(F.struct("commit_ts", "sha")).alias("own"))
+    wanted = pending.select("fork_id", *commit).join(pending_changes.where("parent_idx = 0").select(*commit, *content), commit)
+    return (
+        wanted.join(latest, ["fork_id", "path", "content"], "left")
+        .groupBy("fork_id", "sha")
+        .agg(F.count(F.lit(1)).alias("n_changes"), F.count("own").alias("n_taken"), F.max("own").alias("own"))
+        .where("n_taken > 0")
+        .select("fork_id", "sha", "n_changes", "n_taken", F.col("own.sha").alias("own_sha"))
+    )

@@ -61,6 +61,27 @@ def pending_commits(index: ReachIndex, forks: DataFrame, commits: DataFrame) ->
     )
 
 
+def own_commits(index: ReachIndex, forks: DataFrame, commits: DataFrame) -> DataFrame:
+    """(fork_id, repo_id, sha, commit_ts): commits that a fork has and its upstream lacks."""
+    up = tip_bounds(index, forks, "upstream_sha")
+    own = tip_bounds(index, forks, "fork_sha")
+    rows = index.expand(ReachIndex.minus(own, up, ["fork_id"]), lo_col="lo")
+    return rows.join(commits.select("repo_id", "sha", "commit_ts"), ["repo_id", "sha"])
+
+
+def commits_between(index: ReachIndex, pairs: DataFrame) -> DataFrame:
+    """(repo_id, sha): commits that one commit of any pair (repo_id, ours_sha, theirs_sha) reaches and the other doesn't.
+
+    Ranges of a segment are joined over all pairs, so a few more commits may be listed, each once.
+    """
+    keys = ["ours_sha", "theirs_sha"]
+    ours = index.bounds(pairs.withColumn("sha", F.col("ours_sha")))
+    theirs = index.bounds(pairs.withColumn("sha", F.col("theirs_sha")))
+    apart = ReachIndex.minus(ours, theirs, keys).unionByName(ReachIndex.minus(theirs, ours, keys))
+    ranges = apart.groupBy("repo_id", "seg").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    return index.expand(ranges, lo_col="lo")
+
+
 def count_per_fork(bounds: DataFrame, forks: DataFrame, name: str, lo_col: str | None = None) -> DataFrame:
     """Commits per fork from bounds, 0 for forks without rows."""
     counts = ReachIndex.count(bounds, ["fork_id"], lo_col).withColumnRenamed("n", name)

@@ -129,3 +129,28 @@ def merge_status(merged: DataFrame, three: DataFrame, keys: list[str]) -> DataFr
         .when(F.col("blob_id") != F.col("ours_blob"), "modified")
     )
     return j.select(*keys, "path", state.alias("state")).filter(F.col("state").isNotNull())
+
+
+def past_merges(index: ReachIndex, forks: DataFrame, own: DataFrame, commit_parents: DataFrame, commits: DataFrame) -> DataFrame:
+    """(fork_id, merge_sha, repo_id, ours_sha, theirs_sha): the merges by which forks took in their upstream.
+
+    These are a fork's ``own`` commits with two exported parents, the second of them reachable from the upstream tip.
+    """
+    parents = commit_parents.groupBy("repo_id", "sha").agg(
+        F.collect_set("parent_idx").alias("places"),
+        *[F.min(F.when(F.col("parent_idx") == i, F.col("parent_sha"))).alias(side) for i, side in enumerate(("ours_sha", "theirs_sha"))],
+    ).where(F.sort_array("places") == F.array(F.lit(0), F.lit(1)))
+    for side in ("ours_sha", "theirs_sha"):
+        parents = parents.join(commits.select("repo_id", F.col("sha").alias(side)), ["repo_id", side], "left_semi")
+    found = own.select("fork_id", "repo_id", "sha").join(parents, ["repo_id", "sha"]).join(forks.select("fork_id", "upstream_sha"), "fork_id")
+    return index.reaches(found, "upstream_sha", "theirs_sha", "taken").where("taken").select(
+        "fork_id", F.col("sha").alias("merge_sha"), "repo_id", "ours_sha", "theirs_sha"
+    )
+
+
+def kept_versions(conflicts: DataFrame, tree_entries: DataFrame) -> DataFrame:
+    """(fork_id, merge_sha, path, actual): whether the merge commit kept 'ours', 'theirs' or 'other' for each conflict."""
+    keys = ["fork_id", "merge_sha", "path"]
+    kept = tree_entries.select("repo_id", F.col("sha").alias("merge_sha"), "path", F.col("blob_id").alias("kept")).distinct()
+    actual = F.when(F.col("kept").eqNullSafe(F.col("ours_blob")), "ours").when(F.col("kept").eqNullSafe(F.col("theirs_blob")), "theirs").otherwise("other")
+    return conflicts.join(kept, ["repo_id", "merge_sha", "path"], "left").select(*keys, actual.alias("actual"))

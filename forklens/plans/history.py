@@ -88,6 +88,11 @@ class History:
         """(fork_id, repo_id, pos, sha, commit_ts)."""
         return cut_lineage(graph.pending_commits(self.index, self.forks, self.commits))
 
+    @cached_property
+    def own(self) -> DataFrame:
+        """(fork_id, repo_id, sha, commit_ts): commits that only the fork has."""
+        return cut_lineage(graph.own_commits(self.index, self.forks, self.commits))
+
     # -- changes -------------------------------------------------------------------
     @cached_property
     def exported_changes(self) -> DataFrame | None:
@@ -106,9 +111,9 @@ class History:
 
     @cached_property
     def all_changes(self) -> DataFrame:
-        """Changed paths of every edge: the exported table, else computed."""
+        """Changed paths of every edge: the exported table, else computed once."""
         given = self.exported_changes
-        return given if given is not None else ch.changed_paths(self.edges, self.trees)
+        return given if given is not None else cut_lineage(ch.changed_paths(self.edges, self.trees))
 
     def changes_of(self, commits: DataFrame, paths: DataFrame | None = None) -> DataFrame:
         """changed_paths for the distinct (repo_id, sha) in ``commits`` only."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forklens.operators import checks, graph, merge, planning, replay
+from forklens.operators import changes, checks, graph, merge, planning, replay
 from forklens.operators.refs import branch_error
 from forklens.plans.history import History
 from forklens.plans.jobs import history
@@ -46,6 +46,22 @@ def merge_bases(h: History, kind: str) -> DataFrame:
     return h.memo(f"bases:{kind}", lambda: cut_lineage(merge.merge_base(h.index, *_pairs(h, kind), h.commits)))
 
 
+def differences(h: History, pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Three-way rows that are not 'same' of ``pairs`` (.., ours_sha, theirs_sha, base_sha).
+
+    A path can only differ if a commit changed it that one side has and the other lacks.  The snapshots
+    are cut to these paths before they are shuffled.  Unrelated histories have no such commits in common and are
+    compared whole.
+    """
+    pairs = cut_lineage(pairs)
+    tips = pairs.where("base_sha IS NOT NULL").select("repo_id", "ours_sha", "theirs_sha").distinct()
+    apart = graph.commits_between(h.index, tips)
+    paths = cut_lineage(h.changes_of(apart).select("repo_id", "path").distinct())
+    related = merge.three_way(pairs.where("base_sha IS NOT NULL"), keys, h.trees.join(paths, ["repo_id", "path"], "left_semi"))
+    unrelated = merge.three_way(pairs.where("base_sha IS NULL"), keys, h.trees)
+    return related.unionByName(unrelated).where("outcome <> 'same'")
+
+
 def three_way(h: History, kind: str) -> DataFrame:
     """Three-way rows per pair kind, memoized.
 
@@ -57,10 +73,7 @@ def three_way(h: History, kind: str) -> DataFrame:
     def build() -> DataFrame:
         pairs, keys = _pairs(h, kind)
         with_base = pairs.join(merge_bases(h, kind), keys)
-        rows = merge.three_way(with_base, keys, h.trees)
-        if kind == "gates":
-            rows = rows.filter(F.col("outcome") != "same")
-        return cut_lineage(rows)
+        return cut_lineage(differences(h, with_base, keys) if kind == "gates" else merge.three_way(with_base, keys, h.trees))
 
     return h.memo(f"three:{kind}", build)
 
@@ -225,3 +238,20 @@ def catch_up_replay(spark: SparkSession, data_dir: str, suite: str = "unit", out
     tried.write.parquet(f"{run}/merges")
     mark_complete(spark, run)
     return spark.read.parquet(f"{run}/merges")
+
+
+def merge_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each conflict of a fork's past upstream merges, how the policy would settle it and what the fork really kept."""
+    h = history(spark, data_dir)
+    merges = merge.past_merges(h.index, h.forks, h.own, h.table("commit_parents"), h.commits)
+    keys = ["fork_id", "merge_sha"]
+    pairs = merges.join(merge.merge_base(h.index, merges, keys, h.commits), keys)
+    conflicts = cut_lineage(differences(h, pairs, keys).where("outcome = 'conflict'"))
+    settled = merge.conflict_policy(conflicts, keys, h.watch, h.rules)
+    return merge.kept_versions(conflicts, h.trees).join(settled, [*keys, "path"]).select(*keys, "path", "kind", "resolution", "actual")
+
+
+def backported_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending commits whose changes the fork has already taken over, wholly or in part."""
+    h = history(spark, data_dir)
+    return changes.backported_commits(h.pending, h.pending_changes, h.own, h.changes_of(h.own))

@@ -6,6 +6,7 @@ Tables are loaded through DuckDB; everything else is loops and sets.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from forklens.plans import duckdb_sql
 from tests.conftest import duck
@@ -276,3 +277,76 @@ def backlog_history(t: Tables) -> set:
                 out.add((fork, month, None, None))
             month = after
     return out
+
+
+def check_failure_signatures(t: Tables) -> set:
+    runs = {r[0]: r[1:] for r in t.q("SELECT run_id, repo_id, suite, exit_code, fork_id FROM check_runs JOIN forks USING (fork_id)")}
+    printed: dict = {}
+    for run, line in t.q("SELECT run_id, line FROM check_logs"):
+        if line and run in runs:
+            printed.setdefault((*runs[run][:2], re.sub("[0-9]+", "#", line)), set()).add(run)
+    return {
+        (*key, len(found), len({runs[r][3] for r in found}), max(found))
+        for key, found in printed.items() if all(runs[r][2] != 0 for r in found)
+    }
+
+
+class Sides:
+    """Trees, ancestor sets and the commits on either side of each fork."""
+
+    def __init__(self, t: Tables):
+        self.commits = t.commits()
+        self.parents = t.parents(self.commits)
+        self.trees: dict = {}
+        for repo, sha, path, blob in t.q("SELECT repo_id, sha, path, blob_id FROM tree_entries"):
+            self.trees.setdefault((repo, sha), {})[path] = blob
+        self.of_index = {(r, s, i): p for r, s, i, p in t.q("SELECT DISTINCT repo_id, sha, parent_idx, parent_sha FROM commit_parents")}
+        self.forks = {}
+        for fork, repo, own, up in t.q(duckdb_sql._with("ok") + "SELECT fork_id, repo_id, fork_sha, upstream_sha FROM ok"):
+            a, b = (ancestors(self.parents, (repo, s)) & self.commits.keys() for s in (own, up))
+            self.forks[fork] = (repo, a - b, b - a, b)
+
+    def first_changes(self, node) -> set:
+        parent = (node[0], self.of_index.get((*node, 0)))
+        if parent not in self.commits:
+            return set()
+        old, new = self.trees.get(parent, {}), self.trees.get(node, {})
+        return {(p, new.get(p)) for p in {*old, *new} if old.get(p) != new.get(p)}
+
+
+def backported_commits(t: Tables) -> set:
+    s, out = Sides(t), set()
+    for fork, (_, own, pending, _) in s.forks.items():
+        made: dict = {}
+        for node in sorted(own, key=lambda n: (s.commits[n][0], n[1])):
+            made |= dict.fromkeys(s.first_changes(node), node)
+        for node in pending:
+            wanted = s.first_changes(node)
+            taken = [made[c] for c in wanted if c in made]
+            if taken:
+                out.add((fork, node[1], len(wanted), len(taken), max(taken, key=lambda n: (s.commits[n][0], n[1]))[1]))
+    return out
+
+
+def merge_policy_backtest(t: Tables) -> set:
+    s, out = Sides(t), set()
+    watched = {(fork, path) for fork, _, _, path in t.q(duckdb_sql.WATCH_LIST_LOAD + " WHERE kind = 'watch'")}
+    keep = set(t.q("SELECT fork_id, path FROM path_rules WHERE rule = 'keep_ours'"))
+    for fork, (repo, own, _, upstream) in s.forks.items():
+        for node in own:
+            ps = {i: p for (r, c, i), p in s.of_index.items() if (r, c) == node}
+            if set(ps) != {0, 1} or (repo, ps[0]) not in s.commits or (repo, ps[1]) not in upstream:
+                continue
+            ours, theirs = (repo, ps[0]), (repo, ps[1])
+            common = ancestors(s.parents, ours) & ancestors(s.parents, theirs)
+            tops = common - {p for c in common for p in s.parents.get(c, ())}
+            base = s.trees.get(max(tops, key=lambda n: (s.commits[n][0], n[1])), {}) if tops else {}
+            o, th, kept = (s.trees.get(n, {}) for n in (ours, theirs, node))
+            for p in {*o, *th, *base}:
+                x, y, b = o.get(p), th.get(p), base.get(p)
+                if x != y and b != y and b != x:
+                    kind = "add_add" if b is None else "delete_modify" if x is None else "modify_delete" if y is None else "modify_modify"
+                    policy = "ours" if (fork, p) in keep else "manual" if (fork, p) in watched else "theirs"
+                    actual = "ours" if kept.get(p) == x else "theirs" if kept.get(p) == y else "other"
+                    out.add((fork, node[1], p, kind, policy, actual))
+    return out

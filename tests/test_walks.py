@@ -8,7 +8,7 @@ import pytest
 
 from forklens.operators import refresh
 from forklens.operators.reach import ReachIndex
-from forklens.plans import check_jobs, jobs, refresh_jobs
+from forklens.plans import check_jobs, jobs, merge_jobs, refresh_jobs
 from forklens.sources.reports import complete_runs, exists
 from tests import brute
 
@@ -52,7 +52,6 @@ def test_upstream_refresh(spark, which, request, tmp_path):
 
 
 def test_conflict_repeat_paths_from_gate_previews(spark, sf01):
-    from forklens.plans import merge_jobs
 
     preview = merge_jobs.gate_merge_preview(spark, sf01).filter("outcome = 'conflict'").collect()
     per: dict = {}
@@ -65,7 +64,6 @@ def test_conflict_repeat_paths_from_gate_previews(spark, sf01):
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_merge_progress_walk(spark, which, request):
-    from forklens.plans import merge_jobs
     from forklens.sources.tables import read_table
 
     folder = request.getfixturevalue(which)
@@ -154,3 +152,12 @@ def test_backlog_history(spark, which, request):
     rows = [tuple(r) for r in jobs.backlog_history(spark, folder).collect()]
     expected = brute.backlog_history(brute.Tables(folder))
     assert set(rows) == expected and len(rows) == len(expected)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job", [check_jobs.check_failure_signatures, merge_jobs.backported_commits, merge_jobs.merge_policy_backtest])
+def test_jobs_equal_loops(spark, which, job, request):
+    folder = request.getfixturevalue(which)
+    rows = [tuple(r) for r in job(spark, folder).collect()]
+    expected = getattr(brute, job.__name__)(brute.Tables(folder))
+    assert expected and set(rows) == expected and len(rows) == len(expected)
