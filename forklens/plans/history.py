@@ -116,9 +116,9 @@ class History:
         return given if given is not None else cut_lineage(ch.changed_paths(self.edges, self.trees))
 
     def changes_of(self, commits: DataFrame, paths: DataFrame | None = None) -> DataFrame:
-        """changed_paths for the distinct (repo_id, sha) in ``commits`` only."""
+        """changed_paths for the distinct (repo_id, sha) in ``commits`` only, from all changes if they are at hand."""
         keys = commits.select("repo_id", "sha").distinct()
-        given = self.exported_changes
+        given = self.__dict__.get("all_changes", self.exported_changes)
         if given is not None:
             rows = given.join(keys, ["repo_id", "sha"], "left_semi")
             return rows if paths is None else rows.join(paths, ["repo_id", "path"], "left_semi")
