@@ -82,6 +82,15 @@ def commits_between(index: ReachIndex, pairs: DataFrame) -> DataFrame:
     return index.expand(ranges, lo_col="lo")
 
 
+def pending_reached(index: ReachIndex, tips: DataFrame, flags: DataFrame) -> DataFrame:
+    """(fork_id, tag_sha, n_commits, n_hits): pending commits, and hits among them, that each tip (fork_id, repo_id, tag_sha) reaches."""
+    sets = index.bounds(tips.withColumn("sha", F.col("tag_sha")))
+    placed = flags.select("fork_id", "repo_id", "sha", "hit").join(index.members.select("repo_id", "sha", "seg", "rank"), ["repo_id", "sha"])
+    return sets.join(placed, ["fork_id", "repo_id", "seg"]).where("rank <= hi").groupBy("fork_id", "tag_sha").agg(
+        F.count(F.lit(1)).alias("n_commits"), F.count_if("hit").alias("n_hits")
+    )
+
+
 def count_per_fork(bounds: DataFrame, forks: DataFrame, name: str, lo_col: str | None = None) -> DataFrame:
     """Commits per fork from bounds, 0 for forks without rows."""
     counts = ReachIndex.count(bounds, ["fork_id"], lo_col).withColumnRenamed("n", name)

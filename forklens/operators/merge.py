@@ -154,3 +154,34 @@ def kept_versions(conflicts: DataFrame, tree_entries: DataFrame) -> DataFrame:
     kept = tree_entries.select("repo_id", F.col("sha").alias("merge_sha"), "path", F.col("blob_id").alias("kept")).distinct()
     actual = F.when(F.col("kept").eqNullSafe(F.col("ours_blob")), "ours").when(F.col("kept").eqNullSafe(F.col("theirs_blob")), "theirs").otherwise("other")
     return conflicts.join(kept, ["repo_id", "merge_sha", "path"], "left").select(*keys, actual.alias("actual"))
+
+
+def fork_edits(three: DataFrame, policy: DataFrame, watch: DataFrame, pending: DataFrame, changes: DataFrame) -> DataFrame:
+    """(fork_id, path, edit, n_pending, overwritten): files that a fork changed itself but doesn't watch.
+
+    ``n_pending`` counts the pending commits that change the file too; ``overwritten`` tells that merging would replace it.
+    """
+    edits = three.where("NOT ours_blob <=> base_blob").join(watch.select("fork_id", "path"), ["fork_id", "path"], "left_anti")
+    edit = F.when(F.col("base_blob").isNull(), "added").when(F.col("ours_blob").isNull(), "deleted").otherwise("modified")
+    touched = changes.select("repo_id", "sha", "path").distinct().join(pending.select("fork_id", "repo_id", "sha"), ["repo_id", "sha"])
+    counts = touched.groupBy("fork_id", "path").agg(F.count(F.lit(1)).alias("n"))
+    lost = policy.where("resolution = 'theirs'").select("fork_id", "path", F.lit(True).alias("lost"))
+    return edits.join(counts, ["fork_id", "path"], "left").join(lost, ["fork_id", "path"], "left").select(
+        "fork_id", "path", edit.alias("edit"), F.coalesce("n", F.lit(0)).alias("n_pending"), F.coalesce("lost", F.lit(False)).alias("overwritten")
+    )
+
+
+def version_makers(wanted: DataFrame, side: DataFrame, changes: DataFrame, edges: DataFrame, tree_entries: DataFrame) -> DataFrame:
+    """(fork_id, path, sha): the latest commit of ``side`` that made the version ``blob`` of each wanted (fork_id, repo_id, path, blob).
+
+    A commit made a version if all its exported parents have another one; without such parents it made all its files.
+    """
+    commit = ["repo_id", "sha"]
+    parents = edges.groupBy(*commit).agg(F.count(F.lit(1)).alias("n_parents"))
+    changed = changes.groupBy(*commit, "path").agg(F.count(F.lit(1)).alias("n"), F.max("new_blob").alias("blob"))
+    made = changed.join(parents, commit).where("n = n_parents").select(*commit, "path", "blob")
+    roots = side.select(*commit).distinct().join(parents, commit, "left_anti")
+    first = tree_entries.join(wanted.select("repo_id", "path").distinct(), ["repo_id", "path"], "left_semi").join(roots, commit)
+    made = made.unionByName(first.select(*commit, "path", F.col("blob_id").alias("blob")).distinct())
+    found = made.join(side, commit).withColumnRenamed("blob", "made").join(wanted.drop("repo_id"), ["fork_id", "path"]).where("made <=> blob")
+    return found.groupBy("fork_id", "path").agg(F.max(F.struct("commit_ts", "sha")).alias("c")).select("fork_id", "path", "c.sha")

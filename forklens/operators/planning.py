@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forklens.functions.timefmt import micros_between
 from forklens.operators.checks import latest_runs
 from forklens.operators.ordering import running_totals
 
@@ -89,3 +90,18 @@ def merge_progress(plan: DataFrame, conflicted: DataFrame, check_runs: DataFrame
     status = F.when(F.col("stop").isNotNull() & (F.col("batch_no") > F.col("stop")), "not_reached").otherwise(F.col("own"))
     run_id = F.when(status.isin("check_failed") | ((status == "accepted") & gated), F.col("run_id"))
     return j.select("fork_id", "batch_no", "gate_sha", status.alias("status"), run_id.cast("bigint").alias("run_id"))
+
+
+def catch_up_forecast(forks: DataFrame, plan: DataFrame, accepted: DataFrame, tips: DataFrame) -> DataFrame:
+    """(fork_id, batches_left, gates_left, n_accepted, days_per_batch, days_left) at each fork's own pace.
+
+    ``forks`` has created_ts, ``accepted`` (fork_id, sha) the upstream merges that forks have committed, and ``tips``
+    fork_tip_ts and upstream_tip_ts.
+    """
+    left = plan.groupBy("fork_id").agg(F.count(F.lit(1)).alias("batches_left"), F.count("gate_sha").alias("gates_left"))
+    done = accepted.groupBy("fork_id").agg(F.count_distinct("sha").alias("n_accepted"))
+    rows = forks.join(tips, "fork_id").join(left, "fork_id", "left").join(done, "fork_id", "left").fillna(0, ["batches_left", "gates_left", "n_accepted"])
+    days = micros_between("created_ts", "greatest(fork_tip_ts, upstream_tip_ts)") / 86_400_000_000
+    pace = F.when((F.col("n_accepted") > 0) & (days > 0), days / F.col("n_accepted"))
+    ahead = F.when(F.col("batches_left") == 0, 0.0).otherwise(F.col("batches_left") * pace)
+    return rows.select("fork_id", "batches_left", "gates_left", "n_accepted", pace.alias("days_per_batch"), ahead.alias("days_left"))

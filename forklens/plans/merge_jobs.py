@@ -255,3 +255,53 @@ def backported_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending commits whose changes the fork has already taken over, wholly or in part."""
     h = history(spark, data_dir)
     return changes.backported_commits(h.pending, h.pending_changes, h.own, h.changes_of(h.own))
+
+
+def unwatched_fork_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that a fork has changed itself but does not watch, and whether merging upstream would replace its version."""
+    h = history(spark, data_dir)
+    return merge.fork_edits(three_way(h, "upstream"), policy(h, "upstream"), h.watch, h.pending, h.pending_changes)
+
+
+def conflict_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every file that conflicts when merging upstream, the commit and author behind each side's version."""
+    h = history(spark, data_dir)
+    found = cut_lineage(three_way(h, "upstream").where("outcome = 'conflict'").select("fork_id", "repo_id", "path", "ours_blob", "theirs_blob"))
+    result = found
+    for side, commits, changed in (("ours", h.own, h.changes_of(h.own)), ("theirs", h.pending, h.pending_changes)):
+        wanted = found.select("fork_id", "repo_id", "path", F.col(f"{side}_blob").alias("blob"))
+        makers = merge.version_makers(wanted, commits.select("fork_id", "repo_id", "sha", "commit_ts"), changed, h.edges, h.trees)
+        result = result.join(makers.withColumnRenamed("sha", f"{side}_sha"), ["fork_id", "path"], "left")
+        authors = h.commit_attr("author_name").toDF("repo_id", f"{side}_sha", f"{side}_author")
+        result = result.join(authors, ["repo_id", f"{side}_sha"], "left")
+    return result.select("fork_id", "path", "ours_sha", "ours_author", "theirs_sha", "theirs_author")
+
+
+def release_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upstream releases each fork lacks: commits to take, watched ones among them, and conflicts."""
+    h = history(spark, data_dir)
+    keys = ["fork_id", "tag_name", "tag_sha"]
+    tags = h.table("refs").where("kind = 'tag'").select("repo_id", F.col("name").alias("tag_name"), F.col("sha").alias("tag_sha")).distinct()
+    # A release that upstream has and the fork lacks is tagged at a pending commit.
+    lacking = h.pending.select("fork_id", "repo_id", F.col("sha").alias("tag_sha"))
+    options = cut_lineage(lacking.join(tags, ["repo_id", "tag_sha"]).select(*keys, "repo_id"))
+    counts = graph.pending_reached(h.index, options.select("fork_id", "repo_id", "tag_sha").distinct(), h.flags)
+    pairs = options.join(h.forks.select("fork_id", F.col("fork_sha").alias("ours_sha")), "fork_id").withColumn("theirs_sha", F.col("tag_sha"))
+    with_base = pairs.join(merge.merge_base(h.index, pairs, keys, h.commits), keys)
+    conflicts = cut_lineage(differences(h, with_base, keys).where("outcome = 'conflict'"))
+    settled = merge.conflict_policy(conflicts, keys, h.watch, h.rules).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_conflicts"), F.count_if(F.col("resolution") == "manual").alias("n_manual")
+    )
+    found = options.join(counts, ["fork_id", "tag_sha"]).join(settled, keys, "left").fillna(0, ["n_conflicts", "n_manual"])
+    return found.select(*keys, "n_commits", "n_hits", "n_conflicts", "n_manual")
+
+
+def fork_catch_up_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches and gates each fork has left, and how long they take at its own pace so far."""
+    h = history(spark, data_dir)
+    merged = h.own.select("fork_id", "repo_id", "sha").join(
+        h.table("commit_parents").where("parent_idx > 0").select("repo_id", "sha", "parent_sha").distinct(), ["repo_id", "sha"]
+    ).join(h.forks.select("fork_id", "upstream_sha"), "fork_id")
+    accepted = h.index.reaches(merged, "upstream_sha", "parent_sha", "taken").where("taken")
+    forks = h.forks.select("fork_id").join(h.table("forks").select("fork_id", "created_ts"), "fork_id")
+    return planning.catch_up_forecast(forks, h.plan, accepted, graph.fork_staleness(h.forks, h.pending, h.commits))

@@ -350,3 +350,122 @@ def merge_policy_backtest(t: Tables) -> set:
                     actual = "ours" if kept.get(p) == x else "theirs" if kept.get(p) == y else "other"
                     out.add((fork, node[1], p, kind, policy, actual))
     return out
+
+
+def three_way(s: Sides, repo: int, ours: str, theirs: str):
+    """(path, base, ours, theirs blob) of every path in one of the three trees."""
+    ours, theirs = (repo, ours), (repo, theirs)
+    common = ancestors(s.parents, ours) & ancestors(s.parents, theirs) & s.commits.keys()
+    tops = common - {p for c in common for p in s.parents.get(c, ())}
+    base = s.trees.get(max(tops, key=lambda n: (s.commits[n][0], n[1])), {}) if tops else {}
+    o, t = s.trees.get(ours, {}), s.trees.get(theirs, {})
+    return [(p, base.get(p), o.get(p), t.get(p)) for p in {*base, *o, *t}]
+
+
+def clashes(b, o, t) -> bool:
+    return o != t and b != t and b != o
+
+
+def _policy(t: Tables):
+    watched = {(fork, path) for fork, _, _, path in t.q(duckdb_sql.WATCH_LIST_LOAD + " WHERE kind = 'watch'")}
+    keep = set(t.q("SELECT fork_id, path FROM path_rules WHERE rule = 'keep_ours'"))
+    return watched, lambda key: "ours" if key in keep else "manual" if key in watched else "theirs"
+
+
+def _tips(t: Tables) -> list:
+    return t.q(duckdb_sql._with("ok") + "SELECT fork_id, repo_id, fork_sha, upstream_sha FROM ok")
+
+
+def all_changes(s: Sides, node) -> list[set]:
+    """Paths changed against each exported parent edge."""
+    found = []
+    for (repo, sha, _), p in s.of_index.items():
+        if (repo, sha) == node and (repo, p) in s.commits:
+            old, new = s.trees.get((repo, p), {}), s.trees.get(node, {})
+            found.append({x for x in {*old, *new} if old.get(x) != new.get(x)})
+    return found
+
+
+def unwatched_fork_edits(t: Tables) -> set:
+    s, out = Sides(t), set()
+    watched, policy = _policy(t)
+    for fork, repo, own, up in _tips(t):
+        touched = [set().union(*all_changes(s, n)) for n in s.forks[fork][2]]
+        for p, b, o, th in three_way(s, repo, own, up):
+            if o != b and (fork, p) not in watched:
+                edit = "added" if b is None else "deleted" if o is None else "modified"
+                out.add((fork, p, edit, sum(p in c for c in touched), clashes(b, o, th) and policy((fork, p)) == "theirs"))
+    return out
+
+
+def conflict_origins(t: Tables) -> set:
+    s, out = Sides(t), set()
+    authors = {(r, c): a for r, c, a in t.q("SELECT repo_id, sha, arg_min(author_name, seen_ts) FROM commits GROUP BY ALL")}
+    changes: dict = {}
+    for fork, repo, own, up in _tips(t):
+        clash = [(p, o, th) for p, b, o, th in three_way(s, repo, own, up) if clashes(b, o, th)]
+        for p, o, th in clash:
+            row = [fork, p]
+            for nodes, blob in ((s.forks[fork][1], o), (s.forks[fork][2], th)):
+                made = []
+                for n in nodes:
+                    if n not in changes:
+                        changes[n] = all_changes(s, n)
+                    tree = s.trees.get(n, {})
+                    if tree.get(p) == blob and (all(p in c for c in changes[n]) if changes[n] else p in tree):
+                        made.append((s.commits[n][0], n[1], n))
+                row += [max(made)[1], authors[max(made)[2]]] if made else [None, None]
+            out.add(tuple(row))
+    return out
+
+
+def release_options(t: Tables) -> set:
+    s, out = Sides(t), set()
+    _, policy = _policy(t)
+    hits = set(t.q(duckdb_sql._with("flags") + "SELECT fork_id, sha FROM flags WHERE hit"))
+    tags = t.q("SELECT DISTINCT repo_id, name, sha FROM refs WHERE kind = 'tag'")
+    for fork, repo, own, _ in _tips(t):
+        for trepo, name, sha in tags:
+            if trepo == repo and (repo, sha) in s.forks[fork][2]:
+                taken = ancestors(s.parents, (repo, sha)) & s.forks[fork][2]
+                clash = [p for p, b, o, th in three_way(s, repo, own, sha) if clashes(b, o, th)]
+                manual = sum(policy((fork, p)) == "manual" for p in clash)
+                out.add((fork, name, sha, len(taken), sum((fork, n[1]) in hits for n in taken), len(clash), manual))
+    return out
+
+
+def next_bisect_checks(t: Tables) -> set:
+    commits = t.commits()
+    parents = t.parents(commits)
+    repos = dict(t.q("SELECT fork_id, repo_id FROM forks"))
+    suspects: dict = {}
+    for fork, suite, failed, sha, pos in check_failure_suspects(t):
+        suspects.setdefault((fork, suite, failed), {})[repos[fork], sha] = pos
+    out = set()
+    for (fork, suite, failed), found in suspects.items():
+        if any((fork, suite, n[1]) in suspects for n in found if n[1] != failed):
+            continue
+        options = []
+        for n, pos in found.items():
+            reached = len(ancestors(parents, n) & found.keys())
+            if n[1] != failed:
+                options.append((max(reached, len(found) - reached), pos, n[1]))
+        out.add((fork, suite, failed, len(found), min(options)[2] if options else None, min(options)[0] if options else 1))
+    return out
+
+
+def fork_catch_up_forecast(t: Tables) -> dict:
+    s, out = Sides(t), {}
+    created = dict(t.q("SELECT fork_id, created_ts FROM forks"))
+    plan = t.q(duckdb_sql.MERGE_PLAN)
+    for fork, repo, own, up in _tips(t):
+        batches = [r for r in plan if r[0] == fork]
+        gates = sum(r[5] is not None for r in batches)
+        upstream = s.forks[fork][3]
+        merged = {c for (r, c, i), p in s.of_index.items() if i > 0 and (r, c) in s.forks[fork][1] and (r, p) in upstream}
+        times = [s.commits[repo, tip][0] for tip in (own, up) if (repo, tip) in s.commits]
+        days = (max(times) - created[fork]) / dt.timedelta(days=1) if times else 0
+        pace = days / len(merged) if merged and days > 0 else None
+        left = 0.0 if not batches else None if pace is None else len(batches) * pace
+        out[fork] = (len(batches), gates, len(merged), pace, left)
+    return out

@@ -155,9 +155,20 @@ def test_backlog_history(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-@pytest.mark.parametrize("job", [check_jobs.check_failure_signatures, merge_jobs.backported_commits, merge_jobs.merge_policy_backtest])
+@pytest.mark.parametrize("job", [
+    check_jobs.check_failure_signatures, check_jobs.next_bisect_checks, merge_jobs.backported_commits, merge_jobs.merge_policy_backtest,
+    merge_jobs.unwatched_fork_edits, merge_jobs.conflict_origins, merge_jobs.release_options,
+])
 def test_jobs_equal_loops(spark, which, job, request):
     folder = request.getfixturevalue(which)
     rows = [tuple(r) for r in job(spark, folder).collect()]
     expected = getattr(brute, job.__name__)(brute.Tables(folder))
     assert expected and set(rows) == expected and len(rows) == len(expected)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_fork_catch_up_forecast(spark, which, request):
+    folder = request.getfixturevalue(which)
+    found = {r[0]: tuple(r)[1:] for r in merge_jobs.fork_catch_up_forecast(spark, folder).collect()}
+    expected = brute.fork_catch_up_forecast(brute.Tables(folder))
+    assert found == {fork: pytest.approx(row) for fork, row in expected.items()} and any(row[3] for row in expected.values())
