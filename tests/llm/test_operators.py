@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forklens.llm import chat, contamination, language, mixing, near, nearest, pages, perplexity, repeats, sharding
+from forklens.session import cut_lineage
 
 DOCS = "doc_id bigint, text string, source string, lang string"
 
@@ -182,7 +183,7 @@ def test_language_of_held_out_texts(spark):
 
 
 def test_probabilities_after_each_word_add_up_to_one(spark):
-    model = perplexity.sample(perplexity.pair_counts(spark.createDataFrame(made_up(8), DOCS)).localCheckpoint())
+    model = perplexity.sample(cut_lineage(perplexity.pair_counts(spark.createDataFrame(made_up(8), DOCS))))
     alone = {r.w: r.alone for r in model.words.collect()}
     pairs = {(r.c, r.w): r.n - model.discount * r.tables for r in model.pairs.collect()}
     assert len(alone) == model.size and abs(sum(alone.values()) + model.unknown - 1) < 1e-9
