@@ -54,12 +54,14 @@ def differences(h: History, pairs: DataFrame, keys: list[str]) -> DataFrame:
     compared whole.
     """
     pairs = cut_lineage(pairs)
-    tips = pairs.where("base_sha IS NOT NULL").select("repo_id", "ours_sha", "theirs_sha").distinct()
+    based, unrelated = pairs.where("base_sha IS NOT NULL"), pairs.where("base_sha IS NULL")
+    tips = based.select("repo_id", "ours_sha", "theirs_sha").distinct()
     apart = graph.commits_between(h.index, tips)
     paths = cut_lineage(h.changes_of(apart).select("repo_id", "path").distinct())
-    related = merge.three_way(pairs.where("base_sha IS NOT NULL"), keys, h.trees.join(paths, ["repo_id", "path"], "left_semi"))
-    unrelated = merge.three_way(pairs.where("base_sha IS NULL"), keys, h.trees)
-    return related.unionByName(unrelated).where("outcome <> 'same'")
+    found = merge.three_way(based, keys, h.trees.join(paths, ["repo_id", "path"], "left_semi"))
+    if not unrelated.isEmpty():  # spares reading all snapshots again
+        found = found.unionByName(merge.three_way(unrelated, keys, h.trees))
+    return found.where("outcome <> 'same'")
 
 
 def three_way(h: History, kind: str) -> DataFrame:
