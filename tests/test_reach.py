@@ -13,6 +13,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from forklens.operators import merge
+from forklens.operators.changes import diff_edges
 from forklens.operators.reach import ReachIndex
 
 T0 = dt.datetime(2024, 1, 1)
@@ -138,6 +140,26 @@ def test_merge_bases(spark, case):
         assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_merge_bases_of_pending_commits(spark, case):
+    """Found from the edges that enter the fork's history, they are those of the ancestor sets."""
+    c, e, anc, parents, whole, banded = case
+    times = {(r.repo_id, r.sha): r.commit_ts for r in c.collect()}
+    pending, pairs, expected = [], [], []
+    for fork, (r, own, up) in enumerate([(1, "1-0060", "1-0119"), (1, "1-0090", "1-0110"), (2, "2-0030", "2-0060"), (2, "2-0075", "2-0118")]):
+        for _, sha in anc[(r, up)] - anc[(r, own)]:
+            pending.append((fork, r, sha))
+            pairs.append((fork, r, own, sha))
+            common = anc[(r, own)] & anc[(r, sha)]
+            best = common - {p for x in common for p in parents.get(x, ())}
+            expected.append((fork, sha, max(((times[x], x[1]) for x in best), default=(None, None))[1], len(best)))
+    pairs = spark.createDataFrame(pairs, "fork_id int, repo_id bigint, ours_sha string, theirs_sha string").withColumn("sha", F.col("theirs_sha"))
+    pending = spark.createDataFrame(pending, "fork_id int, repo_id bigint, sha string")
+    assert {n for *_, n in expected} >= {0, 1, 2}
+    for index in (whole, banded):
+        got = merge.pending_merge_base(index, pairs, ["fork_id", "sha"], pending, diff_edges(e, c), c)
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 HISTORY = "repo_id bigint, sha string, commit_ts timestamp_ntz, seen_ts timestamp_ntz"
 EDGES = "repo_id bigint, sha string, parent_idx int, parent_sha string"
 
