@@ -190,3 +190,21 @@ def test_a_cycle_is_an_error(spark, band):
     edges = [(1, c, 0, p) for c, p in ("ab", "bc", "cd", "da", "ea")]
     with pytest.raises(Exception, match="cycle of parents"):
         ReachIndex.build(spark.createDataFrame(commits, HISTORY), spark.createDataFrame(edges, EDGES), band=band)
+
+
+def test_many_bands_take_one_leap(spark):
+    """A line of 300 commits, every tenth merging a side commit made three before it, in bands of 16."""
+    commits, edges = [], []
+    for i in range(300):
+        commits.append((1, f"m{i:03d}", T0 + dt.timedelta(minutes=2 * i), T0))
+        if i:
+            edges.append((1, f"m{i:03d}", 0, f"m{i - 1:03d}"))
+        if i and i % 10 == 0:
+            commits.append((1, f"s{i:03d}", T0 + dt.timedelta(minutes=2 * i - 5), T0))
+            edges += [(1, f"s{i:03d}", 0, f"m{i - 3:03d}"), (1, f"m{i:03d}", 1, f"s{i:03d}")]
+    index = ReachIndex.build(spark.createDataFrame(commits, HISTORY), spark.createDataFrame(edges, EDGES), band=16)
+    assert index.rounds > 16 and index.hops == 1
+    anc, _ = closure_of(commits, edges)
+    tips = [(1, "m299"), (1, "s150"), (1, "m004")]
+    got = index.ancestors(spark.createDataFrame(tips, "repo_id bigint, tip string").withColumn("sha", F.col("tip")), "sha")
+    assert sorted((r.tip, r.sha) for r in got.collect()) == sorted((t, a) for r, t in tips for _, a in anc[(r, t)])
