@@ -25,3 +25,13 @@ def test_backlogs_are_kept_in_few_rows(spark, sf01):
     h = History(spark, sf01)
     kept, longest = h.backlog.count(), h.commits.groupBy("repo_id").count().agg({"count": "max"}).first()[0]
     assert 0 < kept <= h.forks.count() * (longest // blocks.BLOCK + 1) < h.pending.count()
+
+
+def test_entries_lead_from_pending_commits_to_known_ones(spark, sf01):
+    h = History(spark, sf01)
+    pending = {(r.fork_id, r.sha) for r in h.pending.collect()}
+    parents = {(r.repo_id, r.sha, r.parent_sha) for r in h.edges.collect()}
+    repos = {r.fork_id: r.repo_id for r in h.forks.collect()}
+    expected = {(f, s, p) for r, s, p in parents for f in repos if repos[f] == r and (f, s) in pending and (f, p) not in pending}
+    found = [(r.fork_id, r.last, r.base_sha) for r in h.entries.collect()]
+    assert expected and sorted(found) == sorted(expected)
