@@ -4,8 +4,8 @@ A fork's replay is a sequence of merges: the last clean commit before the next
 hit, then the hit itself.  Two observations keep it out of per-fork loops:
 
 - Which merge comes next depends only on the commits that the fork holds by then
-  and on recorded check results, not on file contents.  All forks take their
-  next turn in the same round, so rounds follow the longest replay.
+  and on recorded check results, not on file contents.  All merges of all forks are
+  supposed at once and put right in a few rounds, however long a replay is.
 - A merge that is accepted leaves theirs at every path where theirs differs from the
   base, and nothing else changes.  So the file that a merge finds at a path is that of the last merge
   that changed the path, or the fork's own.  Trees are never built on
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from forklens.operators.changes import compare_trees
 from forklens.operators.checks import latest_runs
 from forklens.operators.merge import best_base
+from forklens.operators.ordering import running_totals
 from forklens.operators.reach import ReachIndex
 from forklens.session import cut_lineage
 
@@ -31,58 +32,84 @@ def merges_in_turn(index: ReachIndex, flags: DataFrame, check_runs: DataFrame, s
 
     ``flags`` are the flagged pending commits.  ``checked`` is 'accepted', 'unchecked' or 'check_failed'; the
     last two end a fork's sequence.
+
+    A round supposes a whole sequence for every fork, looks up which merge takes each commit, and chooses all
+    merges again from what is left at their turn.  What a turn chooses depends on earlier turns only, so a
+    sequence that comes out unchanged is the right one.
     """
     runs = latest_runs(check_runs, suite).select("fork_id", F.col("gate_sha").alias("sha"), "run_id", "exit_code")
     checked = (
         F.when(~F.col("hit"), "accepted").when(F.col("run_id").isNull(), "unchecked")
         .when(F.coalesce(F.col("exit_code"), F.lit(1)) != 0, "check_failed").otherwise("accepted")
     )
-    left = cut_lineage(
+    backlog = (
         flags.join(index.members.select("repo_id", "sha", "seg", "rank"), ["repo_id", "sha"])
         .join(runs, ["fork_id", "sha"], "left")
-        .select("fork_id", "repo_id", F.struct("pos", "sha", checked.alias("checked")).alias("c"), "hit", "seg", "rank")
+        .select("fork_id", "repo_id", "pos", "sha", checked.alias("checked"), "hit", "seg", "rank")
     )
-    merges, turn = None, 0
+    # Commits between two hits have the same number of hits before them.
+    backlog = left = cut_lineage(running_totals(backlog, ["fork_id"], ["pos"], {"hits": F.col("hit")}, inclusive=False))
+    merges = flags.sparkSession.createDataFrame([], "fork_id bigint, repo_id bigint, step int, kind string, sha string, checked string")
+    found = None
     while True:
-        gates = left.groupBy("fork_id", "repo_id").agg(F.min(F.when(F.col("hit"), F.col("c"))).alias("gate"))
-        before = F.col("gate").isNull() | (F.col("c.pos") < F.col("gate.pos"))
-        bulks = left.where("NOT hit").join(gates, ["fork_id", "repo_id"]).where(before).groupBy("fork_id").agg(F.max("c").alias("bulk"))
-        next_ = cut_lineage(gates.join(bulks, "fork_id", "left"))
-        if next_.isEmpty():
-            break
-        tips = next_.select("fork_id", "repo_id", F.explode(F.array(
-            F.struct(F.lit("bulk").alias("kind"), F.col("bulk.sha").alias("sha")), F.struct(F.lit("gate").alias("kind"), F.col("gate.sha").alias("sha"))
-        )).alias("t")).select("fork_id", "repo_id", "t.*").where("sha IS NOT NULL")
-        reached = index.bounds(tips).groupBy("fork_id", "seg").agg(
-            *[F.max(F.when(F.col("kind") == k, F.col("hi"))).alias(k) for k in ("bulk", "gate")]
-        ).toDF("fork_id", "seg", "bulk_hi", "gate_hi")
-        in_bulk, in_gate = (F.coalesce(F.col("rank") <= F.col(k), F.lit(False)) for k in ("bulk_hi", "gate_hi"))
-        taken = F.when(in_bulk, "bulk").when(in_gate, "gate")
-        left = cut_lineage(left.join(reached, ["fork_id", "seg"], "left").withColumn("taken", taken).drop("bulk_hi", "gate_hi"))
-        counts = left.groupBy("fork_id").agg(*[F.count_if(F.col("taken") == k).alias(k) for k in ("bulk", "gate")])
-        # A gate that the clean commit brought along is not merged again, nor what only the gate reaches.
-        at_gate = left.join(next_.select("fork_id", "gate"), "fork_id").where("c.sha = gate.sha AND taken = 'gate'")
-        gated = at_gate.select("fork_id", F.lit(True).alias("gated"))
-        turns = next_.join(counts.toDF("fork_id", "bulk_new", "gate_new"), "fork_id").join(gated, "fork_id", "left").select(
-            "fork_id", "repo_id", F.explode(F.array(
-                F.struct(F.lit(2 * turn + 1).alias("step"), F.lit("bulk").alias("kind"), F.col("bulk").alias("c"), F.col("bulk_new").alias("n_new")),
-                F.struct(F.lit(2 * turn + 2).alias("step"), F.lit("gate").alias("kind"), F.when(F.col("gated"), F.col("gate")).alias("c"), F.col("gate_new").alias("n_new")),
-            )).alias("m"),
-        ).where("m.c IS NOT NULL").select("fork_id", "repo_id", "m.step", "m.kind", "m.c.sha", "m.n_new", "m.c.checked")
-        turns = cut_lineage(turns)
-        merges = turns if merges is None else cut_lineage(merges.unionByName(turns))
-        passed = turns.groupBy("fork_id").agg(
-            F.max((F.col("kind") == "gate").cast("int")).alias("gated"), F.bool_and(F.col("checked") == "accepted").alias("goes_on")
-        )
-        kept = F.col("taken").isNull() | ((F.col("taken") == "gate") & (F.col("gated") == 0))
-        left = left.join(passed, "fork_id").where(F.col("goes_on") & kept).drop("taken", "gated", "goes_on")
-        left = cut_lineage(left)
-        turn += 1
-    if merges is None:
-        return left.sparkSession.createDataFrame(
-            [], "fork_id bigint, repo_id bigint, step int, kind string, sha string, n_new bigint, checked string"
-        )
-    return merges
+        groups = _taken(index, left, merges)
+        chosen = cut_lineage(_choose(groups))
+        both = chosen.withColumn("n", F.lit(1)).unionByName(merges.withColumn("n", F.lit(-1)))
+        changed = cut_lineage(both.groupBy("fork_id", "step", "sha").agg(F.sum("n").alias("n")).where("n <> 0").select("fork_id").distinct())
+        n_new = groups.groupBy("fork_id", "step").agg(F.sum("n").alias("n_new"))
+        settled = merges.join(changed, "fork_id", "left_anti").join(n_new, ["fork_id", "step"])
+        settled = settled.select("fork_id", "repo_id", "step", "kind", "sha", "n_new", "checked")
+        found = settled if found is None else cut_lineage(found.unionByName(settled))
+        if changed.isEmpty():
+            return found
+        left = backlog.join(changed, "fork_id", "left_semi")
+        merges = chosen.join(changed, "fork_id", "left_semi")
+
+
+def _taken(index: ReachIndex, left: DataFrame, merges: DataFrame) -> DataFrame:
+    """(fork_id, repo_id, hit, hits, step, c, n): the commits of ``left`` by the first of ``merges`` that takes them, with the latest of them."""
+    earlier = Window.partitionBy("fork_id", "seg").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    reached = index.bounds(merges.select("fork_id", "repo_id", "step", "sha")).withColumn("lo", F.coalesce(F.max("hi").over(earlier), F.lit(-1)))
+    reached = reached.where("hi > lo").select(F.col("fork_id").alias("_fork"), F.col("seg").alias("_seg"), "step", "lo", "hi")
+    takes = (F.col("fork_id") == F.col("_fork")) & (F.col("seg") == F.col("_seg")) & (F.col("rank") > F.col("lo")) & (F.col("rank") <= F.col("hi"))
+    return cut_lineage(
+        left.join(reached, takes, "left").groupBy("fork_id", "repo_id", "hit", "hits", "step")
+        .agg(F.max(F.struct("pos", "sha", "checked")).alias("c"), F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _choose(groups: DataFrame) -> DataFrame:
+    """The merges (fork_id, repo_id, step, kind, sha, checked) of every turn, given what earlier turns take.
+
+    Turn t has steps 2t - 1 and 2t: the last clean commit before the first hit that is left, then that hit.
+    """
+    ends = groups.groupBy("fork_id").agg(
+        F.coalesce(F.ceil(F.max("step") / 2), F.lit(0)).alias("turns"), F.min(F.when(F.col("hit") & F.col("step").isNull(), F.col("hits"))).alias("next")
+    )
+    # What no merge takes yet is supposed to go hit by hit in the turns after the last.
+    after = F.col("turns") + 1 + F.greatest(F.col("hits") - F.coalesce("next", "hits"), F.lit(0))
+    until = F.coalesce(F.ceil(F.col("step") / 2), after).cast("int")
+    timed = cut_lineage(groups.join(ends, "fork_id").select("fork_id", "repo_id", "hit", "hits", "step", "c", until.alias("until")))
+
+    firsts = timed.where("hit").groupBy("fork_id", F.col("until").alias("turn")).agg(F.min(F.struct("c.pos", "c.sha", "c.checked", "hits", "step")).alias("gate"))
+    turns = timed.groupBy("fork_id", "repo_id").agg(F.max("until").alias("last")).select("fork_id", "repo_id", F.explode(F.sequence(F.lit(1), "last")).alias("turn"))
+    by_turn = Window.partitionBy("fork_id").orderBy("turn")
+    turns = turns.join(firsts, ["fork_id", "turn"], "left").withColumn("gate", F.min("gate").over(Window.partitionBy("fork_id").orderBy(F.desc("turn"))))
+    # A gate that the clean commit brought along is not merged again.
+    merged = F.col("gate").isNotNull() & (F.col("gate.step").isNull() | (F.col("gate.step") >= 2 * F.col("turn")))
+    turns = turns.withColumn("merged", merged).withColumn("stops", F.col("merged") & (F.col("gate.checked") != "accepted"))
+    stopped = F.max("stops").over(by_turn.rowsBetween(Window.unboundedPreceding, -1))
+    turns = cut_lineage(turns.withColumn("stopped", F.coalesce(stopped, F.lit(False))).where("NOT stopped"))
+
+    # A clean commit can be chosen from the first turn whose gate is later, until it is taken.
+    gates = turns.select("fork_id", "repo_id", F.coalesce("gate.hits", F.lit(2**62)).alias("hits"), "turn")
+    clean = timed.where("NOT hit").select("fork_id", "repo_id", "hits", "until", "c").unionByName(gates, allowMissingColumns=True)
+    clean = clean.withColumn("first", F.min("turn").over(Window.partitionBy("fork_id").orderBy(F.desc("hits"))))
+    clean = clean.withColumn("last", F.least("until", F.max("turn").over(Window.partitionBy("fork_id")))).where("c IS NOT NULL AND first <= last")
+    bulks = clean.select("fork_id", "repo_id", F.explode(F.sequence("first", "last")).alias("turn"), "c").groupBy("fork_id", "repo_id", "turn").agg(F.max("c").alias("c"))
+    return bulks.select("fork_id", "repo_id", (2 * F.col("turn") - 1).alias("step"), F.lit("bulk").alias("kind"), "c.sha", "c.checked").unionByName(
+        turns.where("merged").select("fork_id", "repo_id", (2 * F.col("turn")).alias("step"), F.lit("gate").alias("kind"), "gate.sha", "gate.checked")
+    )
 
 
 def bases(index: ReachIndex, forks: DataFrame, merges: DataFrame, commits: DataFrame) -> DataFrame:
